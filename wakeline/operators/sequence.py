@@ -107,12 +107,21 @@ def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
 
 
 def running_sum(df: DataFrame, value: Column, order: Sequence[str], out: str,
-                key: str = "mid", following: bool = False) -> DataFrame:
+                key: str = "mid", following: bool = False, peers: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the key up to and
-    including this row (or, with ``following``, from this row to the end)."""
+    including this row (or, with ``following``, from this row to the end).
+
+    With ``peers`` the sum also takes in every row equal to this one in all
+    ``order`` columns, so rows that tie completely get the same result
+    whichever way a sort happens to place them.
+    """
     w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
-    frame = (w.rowsBetween(Window.currentRow, Window.unboundedFollowing) if following
-             else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if peers:
+        frame = (w.rangeBetween(Window.currentRow, Window.unboundedFollowing) if following
+                 else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    else:
+        frame = (w.rowsBetween(Window.currentRow, Window.unboundedFollowing) if following
+                 else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_v", value).withColumn(out, F.sum("_v").over(frame))
 
     totals = local.groupBy(key, CHUNK).agg(F.sum("_v").alias("_tot"))

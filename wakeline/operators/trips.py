@@ -67,7 +67,10 @@ def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chu
     boundary = (F.col("_in") & F.coalesce(F.col("_prev._in"), F.lit(False))
                 & F.col("_next").isNotNull() & ~F.coalesce(F.col("_next._in"), F.lit(True)))
     df = df.withColumn("_boundary", boundary.cast("long")).drop("_prev", "_next")
-    out = running_sum(df, F.col("_boundary"), ROW_ORDER, "trip", following=True)
+    # Completely equal rows (a fix inside two same-named polygons, or rows
+    # made equal by speed capping) may sort either way round; counting
+    # boundaries over peers too gives them the same trip.
+    out = running_sum(df, F.col("_boundary"), ROW_ORDER, "trip", following=True, peers=True)
     out = out.withColumn("trip", F.col("trip").cast("long")).drop("_in", "_boundary")
     return out if keep_chunk else out.drop(CHUNK)
 
