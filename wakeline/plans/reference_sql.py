@@ -438,6 +438,30 @@ SELECT 'last', vessel, NULL, vid, time, speed, heading, round_even(lon, 2), roun
 FROM sel WHERE time = max_time
 """
 
+# ---------------------------------------------------------------- streaming
+
+APPEND_PING_HISTORY = """
+SELECT mid, time, rectime,
+       CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon, CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+       CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed,
+       CASE WHEN isnan(heading) THEN NULL ELSE heading END AS heading,
+       hid, io, CAST(rectime AS DATE) AS rec_date
+FROM pings
+"""
+
+STREAM_LATEST_FIX = f"""
+SELECT {PING_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid ORDER BY {TRACK.replace('NULLS FIRST', 'DESC NULLS LAST')}) AS rn
+  FROM pings WHERE {IN_AREA})
+WHERE rn = 1
+"""
+
+STREAM_FEED_VOLUME = """
+SELECT date_trunc('hour', rectime) AS hour, count(*) AS n_rows, count(DISTINCT mid) AS n_transponders,
+       max((epoch_us(rectime) - epoch_us(time)) / 1e6) AS max_delay_s
+FROM pings GROUP BY 1
+"""
+
 REFERENCE_SQL = {
     "dedupe_pings": DEDUPE_PINGS,
     "filter_area": FILTER_AREA,
@@ -484,4 +508,9 @@ REFERENCE_SQL = {
     "last_positions": LAST_POSITIONS,
     "last_positions_recomputed": LAST_POSITIONS_RECOMPUTED,
     "map_layers": MAP_LAYERS,
+    "refresh_snapshot": BUILD_TRAIL,
+    "refresh_trail_stream": BUILD_TRAIL,
+    "append_ping_history": APPEND_PING_HISTORY,
+    "stream_latest_fix": STREAM_LATEST_FIX,
+    "stream_feed_volume": STREAM_FEED_VOLUME,
 }
