@@ -62,6 +62,25 @@ def active_vessels(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = con
                         | F.coalesce(F.col("last_seen") >= F.lit(cutoff), F.lit(False))))
 
 
+def rebase_and_drop_stale(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = config.STALE_DAYS) -> DataFrame:
+    """``rebase_trips`` then ``drop_stale_vessels`` from one per-vessel
+    aggregation (lowest trip, last seen) and one join.
+
+    The foreign flag is a function of the vessel id, so the staleness groups
+    by vessel id alone equal the groups by (vid, is_foreign).
+    """
+    cutoff = days_before(as_of, days)
+    per_vid = trail.groupBy("vid").agg(
+        F.min("trip").alias("_min_trip"), F.max("time").alias("_last_seen"),
+        F.max(F.coalesce(~F.col("is_foreign"), F.lit(False)).cast("int")).alias("_domestic"))
+    keep = (F.col("_domestic") == 1) | F.coalesce(F.col("_last_seen") >= F.lit(cutoff), F.lit(False))
+    per_vid = bounded_broadcast(per_vid.filter(keep).select(F.col("vid").alias("_k_vid"), "_min_trip"),
+                                "vessel_trip_base")
+    return (trail.join(per_vid, F.col("vid").eqNullSafe(F.col("_k_vid")), "inner")
+            .withColumn("trip", F.when(F.col("vid").isNotNull(), F.col("trip") - F.col("_min_trip")))
+            .select(*trail.columns))
+
+
 def drop_stale_vessels(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = config.STALE_DAYS) -> DataFrame:
     """Keep the rows of vessels that ``active_vessels`` keeps; the null-vid
     rows stay or go together."""

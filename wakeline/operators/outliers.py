@@ -32,17 +32,25 @@ from pyspark.sql import types as T
 
 from wakeline import config
 from wakeline.functions.geo import too_fast
-from wakeline.operators.sequence import CHUNK, add_chunks, with_neighbours
+from wakeline.operators.sequence import CHUNK, add_chunks, chunk_rows, with_neighbours
 from wakeline.operators.sizing import materialize
 from wakeline.schemas import TRACK_ORDER
 
 
 def flag_speed_outliers(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
-                        rows_per_chunk: int | None = None, name: str = "is_outlier") -> DataFrame:
-    """Add ``is_outlier`` by the spike rule. Input rows must be distinct."""
-    df = pings if CHUNK in pings.columns else add_chunks(
-        pings, **({} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}))
-    df = with_neighbours(df, TRACK_ORDER, ["lon", "lat", "time"])
+                        rows_per_chunk: int | None = None, name: str = "is_outlier",
+                        stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+    """Add ``is_outlier`` by the spike rule.
+
+    Completely equal rows are neighbours at zero distance and time, so none
+    of them is a spike, whichever way they sort.
+    """
+    if CHUNK in pings.columns:
+        df, split = pings, True if split is None else split
+    else:
+        c = chunk_rows(pings, stats=stats, **({} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}))
+        df, split = c.df, c.split
+    df = with_neighbours(df, TRACK_ORDER, ["lon", "lat", "time"], split=split)
     p, n = F.col("_prev"), F.col("_next")
     here = (F.col("lon"), F.col("lat"), F.col("time"))
     incoming = too_fast(p["lon"], p["lat"], p["time"], *here, max_knots)

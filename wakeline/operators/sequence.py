@@ -23,6 +23,7 @@ equal in every column that is compared.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,18 +61,39 @@ def chunk_table(stats: DataFrame, key: str = "mid", rows_per_chunk: int = DEFAUL
     )
 
 
-def add_chunks(df: DataFrame, key: str = "mid", time_col: str = "time",
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, stats: DataFrame | None = None) -> DataFrame:
-    """Add ``_chunk``: the index of the time range of the row within its key."""
+@dataclass(frozen=True)
+class Chunked:
+    """Rows with a ``_chunk`` column, and whether any key spans several chunks."""
+
+    df: DataFrame
+    split: bool
+
+
+def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
+               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, stats: DataFrame | None = None) -> Chunked:
+    """Add ``_chunk``: the index of the time range of the row within its key.
+
+    ``stats`` (per key ``_n``, ``_t0``, ``_t1``) may come from a cheaper
+    superset of the rows, such as the raw feed before cleaning: chunks only
+    need to grow with time and hold about ``rows_per_chunk`` rows.
+    """
     if stats is None:
         stats = track_stats(df, key, time_col)
-    chunks = bounded_broadcast(chunk_table(stats, key, rows_per_chunk), "chunks")
+    table = bounded_broadcast(chunk_table(stats, key, rows_per_chunk), "chunks")
+    split = table.filter(F.col("_chunk_width").isNotNull()).limit(1).count() > 0
     chunk = F.coalesce(
         F.floor((F.unix_micros(time_col) - F.col("_chunk_t0")) / F.col("_chunk_width")),
         F.lit(0)).cast("long")
-    return (df.join(chunks, key, "left")
-            .withColumn(CHUNK, chunk)
-            .drop("_chunk_t0", "_chunk_width"))
+    out = (df.join(table, key, "left")
+           .withColumn(CHUNK, chunk)
+           .drop("_chunk_t0", "_chunk_width"))
+    return Chunked(out, split)
+
+
+def add_chunks(df: DataFrame, key: str = "mid", time_col: str = "time",
+               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, stats: DataFrame | None = None) -> DataFrame:
+    """``chunk_rows`` without the split flag."""
+    return chunk_rows(df, key, time_col, rows_per_chunk, stats).df
 
 
 def _sort(order: Sequence[str]) -> list[Column]:
@@ -85,12 +107,19 @@ def _order_key(order: Sequence[str], payload: Column) -> Column:
 
 
 def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
-                    key: str = "mid", prev: str = "_prev", next_: str = "_next") -> DataFrame:
+                    key: str = "mid", prev: str = "_prev", next_: str = "_next",
+                    split: bool = True) -> DataFrame:
     """Add structs ``prev`` and ``next_`` of the ``payload`` columns of the row
-    before and after each row of its key, in ``order``; null at the ends."""
+    before and after each row of its key, in ``order``; null at the ends.
+
+    ``split=False`` promises that every key is one chunk, so no chunk edge
+    needs patching.
+    """
     body = F.struct(*[F.col(c) for c in payload])
     w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
     local = df.withColumn(prev, F.lag(body).over(w)).withColumn(next_, F.lead(body).over(w))
+    if not split:
+        return local
 
     okey = _order_key(order, body)
     edges = df.groupBy(key, CHUNK).agg(F.min(okey).alias("_lo"), F.max(okey).alias("_hi"))
@@ -106,28 +135,35 @@ def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
             .drop("_edge_prev", "_edge_next"))
 
 
+def _reverse(order: Sequence[str]) -> list[Column]:
+    # The exact reverse of _sort: descending with nulls last.
+    return [F.col(c).desc_nulls_last() for c in order]
+
+
 def running_sum(df: DataFrame, value: Column, order: Sequence[str], out: str,
-                key: str = "mid", following: bool = False, peers: bool = False) -> DataFrame:
+                key: str = "mid", following: bool = False, peers: bool = False,
+                split: bool = True) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the key up to and
     including this row (or, with ``following``, from this row to the end).
 
     With ``peers`` the sum also takes in every row equal to this one in all
     ``order`` columns, so rows that tie completely get the same result
     whichever way a sort happens to place them.
+
+    Sums always run from the start of a frame (a suffix sum runs over the
+    reversed order): Spark updates such frames row by row, whereas a frame
+    ending at the last row would be re-aggregated for every row.
     """
-    w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
-    if peers:
-        frame = (w.rangeBetween(Window.currentRow, Window.unboundedFollowing) if following
-                 else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        frame = (w.rowsBetween(Window.currentRow, Window.unboundedFollowing) if following
-                 else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w = Window.partitionBy(key, CHUNK).orderBy(*(_reverse(order) if following else _sort(order)))
+    frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
+             else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_v", value).withColumn(out, F.sum("_v").over(frame))
+    if not split:
+        return local.drop("_v")
 
     totals = local.groupBy(key, CHUNK).agg(F.sum("_v").alias("_tot"))
-    tw = Window.partitionBy(key).orderBy(CHUNK)
-    tframe = (tw.rowsBetween(1, Window.unboundedFollowing) if following
-              else tw.rowsBetween(Window.unboundedPreceding, -1))
+    tw = Window.partitionBy(key).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK).asc())
+    tframe = tw.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, CHUNK, F.coalesce(F.sum("_tot").over(tframe), F.lit(0)).alias("_carry"))
     return (local.join(totals, [key, CHUNK], "left")
             .withColumn(out, F.col(out) + F.col("_carry"))

@@ -12,6 +12,7 @@ relation and Spark plans a shuffled join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS,
-                      already_materialized: bool = False) -> DataFrame:
-    """``df`` written once, counted, and hinted for broadcast if small enough."""
-    small = df if already_materialized else materialize(df, name)
+def bounded_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` computed once, counted, and hinted for broadcast if small enough.
+
+    Within the limit the table is cached (it is small, and its inputs are
+    written files or a pruned scan, so a lost block is cheap to recompute);
+    above it the table is written under the checkpoint folder and joined
+    without a broadcast.
+    """
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return F.broadcast(small)
-    return small
+    small.unpersist()
+    return materialize(df, name)
 
 
 def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

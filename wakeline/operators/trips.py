@@ -23,17 +23,24 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.geo import haversine_m
-from wakeline.operators.sequence import CHUNK, add_chunks, running_sum, with_neighbours
+from wakeline.operators.sequence import CHUNK, chunk_rows, running_sum, with_neighbours
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 
 ROW_ORDER = TRACK_ORDER + ("harbour",)
 
 
-def _ensure_chunks(df: DataFrame, rows_per_chunk: int | None) -> DataFrame:
+def chunked(df: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
+            split: bool | None = None) -> tuple[DataFrame, bool]:
+    """``df`` with track chunks, and whether any transponder spans several.
+
+    Rows that already carry ``_chunk`` keep it; without a ``split`` flag they
+    are treated as split, which is always correct.
+    """
     if CHUNK in df.columns:
-        return df
+        return df, True if split is None else split
     kwargs = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
-    return add_chunks(df, **kwargs)
+    c = chunk_rows(df, stats=stats, **kwargs)
+    return c.df, c.split
 
 
 def _event(before_in, after_in):
@@ -43,17 +50,18 @@ def _event(before_in, after_in):
             .when(before_in & after_in, "in"))
 
 
-def _with_in_neighbours(tagged: DataFrame, rows_per_chunk: int | None) -> DataFrame:
-    df = _ensure_chunks(tagged, rows_per_chunk).withColumn("_in", F.col("harbour").isNotNull())
-    return with_neighbours(df, ROW_ORDER, ["_in"])
+def _with_in_neighbours(df: DataFrame, split: bool) -> DataFrame:
+    return with_neighbours(df.withColumn("_in", F.col("harbour").isNotNull()), ROW_ORDER, ["_in"], split=split)
 
 
-def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False) -> DataFrame:
+def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
+                stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
     """Add ``event``, the harbour transition from the row before to this row:
     ``outto`` (in, then out), ``atsea`` (out, out), ``into`` (out, in) or
     ``in`` (in, in). A transponder's first row takes its second row's event; a
     transponder with one row gets null."""
-    df = _with_in_neighbours(tagged, rows_per_chunk)
+    df, split = chunked(tagged, rows_per_chunk, stats, split)
+    df = _with_in_neighbours(df, split)
     here = F.col("_in")
     event = F.when(F.col("_prev").isNotNull(), _event(F.col("_prev._in"), here)).when(
         F.col("_next").isNotNull(), _event(here, F.col("_next._in")))
@@ -61,16 +69,18 @@ def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk
     return out if keep_chunk else out.drop(CHUNK)
 
 
-def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False) -> DataFrame:
+def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
+                  stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
     """Add ``trip`` (BIGINT) to harbour-tagged rows; one row per input row."""
-    df = _with_in_neighbours(tagged, rows_per_chunk)
+    df, split = chunked(tagged, rows_per_chunk, stats, split)
+    df = _with_in_neighbours(df, split)
     boundary = (F.col("_in") & F.coalesce(F.col("_prev._in"), F.lit(False))
                 & F.col("_next").isNotNull() & ~F.coalesce(F.col("_next._in"), F.lit(True)))
     df = df.withColumn("_boundary", boundary.cast("long")).drop("_prev", "_next")
     # Completely equal rows (a fix inside two same-named polygons, or rows
     # made equal by speed capping) may sort either way round; counting
     # boundaries over peers too gives them the same trip.
-    out = running_sum(df, F.col("_boundary"), ROW_ORDER, "trip", following=True, peers=True)
+    out = running_sum(df, F.col("_boundary"), ROW_ORDER, "trip", following=True, peers=True, split=split)
     out = out.withColumn("trip", F.col("trip").cast("long")).drop("_in", "_boundary")
     return out if keep_chunk else out.drop(CHUNK)
 
@@ -80,17 +90,18 @@ def keep_recent_trips(trips: DataFrame, n: int = config.KEEP_TRIPS) -> DataFrame
     return trips.filter(F.col("trip").between(0, n - 1))
 
 
-def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
+                   split: bool | None = None) -> DataFrame:
     """One row per (mid, trip): start and end time, number of fixes, distance
     sailed between consecutive fixes (km), top speed and the harbour where the
     trip ends (the least name of its last fix, null if that fix is at sea).
 
     Rows of one fix (a fix inside overlapping polygons) count as one fix.
     """
-    df = _ensure_chunks(trips, rows_per_chunk)
+    df, split = chunked(trips, rows_per_chunk, stats, split)
     fixes = (df.groupBy(*PING_COLUMNS, "trip", CHUNK)
              .agg(F.min("harbour").alias("harbour")))
-    fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "trip"])
+    fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "trip"], split=split)
     same_trip = F.col("_prev").isNotNull() & (F.col("_prev.trip") == F.col("trip"))
     leg_km = F.when(same_trip, haversine_m(F.col("_prev.lon"), F.col("_prev.lat"), F.col("lon"), F.col("lat"),
                                            radius_m=config.EARTH_RADIUS_M) / 1000.0).otherwise(0.0)
@@ -105,7 +116,8 @@ def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None) -> DataF
                  F.max_by("harbour", order_key).alias("end_harbour")))
 
 
-def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
+                   split: bool | None = None) -> DataFrame:
     """Harbour visits: each maximal run of a transponder's consecutive fixes
     that are all inside the same named harbour.
 
@@ -116,11 +128,11 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None) -> Data
     pairs with its k-th end, and ``n_fixes`` is the distance in sequence
     numbers, so no run is ever gathered into one task.
     """
-    df = _ensure_chunks(tagged, rows_per_chunk)
+    df, split = chunked(tagged, rows_per_chunk, stats, split)
     fixes = (df.groupBy(*PING_COLUMNS, CHUNK)
              .agg(F.array_sort(F.collect_set("harbour")).alias("_hs")))
-    fixes = running_sum(fixes, F.lit(1).cast("long"), TRACK_ORDER, "_seq")
-    fixes = with_neighbours(fixes, TRACK_ORDER, ["_hs"])
+    fixes = running_sum(fixes, F.lit(1).cast("long"), TRACK_ORDER, "_seq", split=split)
+    fixes = with_neighbours(fixes, TRACK_ORDER, ["_hs"], split=split)
     per_h = fixes.select(
         "mid", "time", "_seq",
         F.col("_prev._hs").alias("_prev_hs"), F.col("_next._hs").alias("_next_hs"),

@@ -14,8 +14,8 @@ from wakeline import config
 from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
-from wakeline.operators.sequence import add_chunks, running_sum
-from wakeline.operators.sizing import broadcast_if_at_most
+from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
+from wakeline.operators.sizing import broadcast_if_at_most, materialize
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 from wakeline.sources.tables import TableSet, harbour_polygon_report, route_report
 
@@ -49,14 +49,32 @@ def zoned_clean_fixes(tables: TableSet) -> DataFrame:
     return harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean_pings(tables.pings()), tables.harbours()))
 
 
+def feed_track_stats(tables: TableSet) -> DataFrame:
+    """Per transponder row count and time extent of the raw feed, the basis of
+    track chunking (reads only ``mid`` and ``time``)."""
+    return track_stats(tables.pings().select("mid", "time"))
+
+
+def chunked_track(tables: TableSet, rows: DataFrame) -> Chunked:
+    """``rows`` (derived from the feed) cut into track chunks."""
+    return chunk_rows(rows, stats=feed_track_stats(tables))
+
+
 def trip_events(spark: SparkSession, root: str) -> DataFrame:
     """Clean fixes labelled with their harbour transition event."""
-    return trips.trip_events(zoned_clean_fixes(TableSet(spark, root)))
+    t = TableSet(spark, root)
+    c = chunked_track(t, zoned_clean_fixes(t))
+    return trips.trip_events(c.df, split=c.split)
+
+
+def segmented(tables: TableSet, keep_chunk: bool = False) -> tuple[DataFrame, bool]:
+    c = chunked_track(tables, zoned_clean_fixes(tables))
+    return trips.segment_trips(c.df, split=c.split, keep_chunk=keep_chunk), c.split
 
 
 def segment_trips(spark: SparkSession, root: str) -> DataFrame:
     """Clean fixes with their trip number, 0 being the newest trip."""
-    return trips.segment_trips(zoned_clean_fixes(TableSet(spark, root)))
+    return segmented(TableSet(spark, root))[0]
 
 
 def keep_recent_trips(spark: SparkSession, root: str, n: int = config.KEEP_TRIPS) -> DataFrame:
@@ -66,19 +84,21 @@ def keep_recent_trips(spark: SparkSession, root: str, n: int = config.KEEP_TRIPS
 
 def trip_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One row per trip: times, fixes, distance, top speed and end harbour."""
-    segmented = trips.segment_trips(zoned_clean_fixes(TableSet(spark, root)), keep_chunk=True)
-    return trips.trip_summaries(segmented)
+    rows, split = segmented(TableSet(spark, root), keep_chunk=True)
+    return trips.trip_summaries(rows, split=split)
 
 
 def harbour_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each unbroken run of a transponder's fixes inside one named harbour."""
-    return trips.harbour_visits(zoned_clean_fixes(TableSet(spark, root)))
+    t = TableSet(spark, root)
+    c = chunked_track(t, zoned_clean_fixes(t))
+    return trips.harbour_visits(c.df, split=c.split)
 
 
 def vessel_harbour_visits(spark: SparkSession, root: str) -> DataFrame:
     """Harbour visits with the vessel that carried the transponder on arrival."""
     t = TableSet(spark, root)
-    visits = trips.harbour_visits(zoned_clean_fixes(t))
+    visits = harbour_visits(spark, root)
     with_vid = identity.join_valid_at(visits, t.assignments(), time_col="arrival", link_cols=("vid",))
     reg = broadcast_if_at_most(t.registry().select("vid", "vessel"))
     return with_vid.join(reg, "vid", "left").select(
@@ -94,19 +114,24 @@ def harbour_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
 def order_track(spark: SparkSession, root: str, descending: bool = False) -> DataFrame:
     """Clean fixes numbered per transponder in track order (``seq`` from 1),
     or from the newest with ``descending``."""
-    clean = add_chunks(clean_pings(TableSet(spark, root).pings()))
-    numbered = running_sum(clean, F.lit(1).cast("long"), TRACK_ORDER, "seq", following=descending)
+    t = TableSet(spark, root)
+    c = chunked_track(t, clean_pings(t.pings()))
+    numbered = running_sum(c.df, F.lit(1).cast("long"), TRACK_ORDER, "seq", following=descending, split=c.split)
     return numbered.select(*PING_COLUMNS, F.col("seq").cast("long").alias("seq"))
 
 
 def flag_speed_outliers(spark: SparkSession, root: str, max_knots: float = config.MAX_KNOTS) -> DataFrame:
     """Clean fixes flagged by the speed-spike rule."""
-    return outliers.flag_speed_outliers(clean_pings(TableSet(spark, root).pings()), max_knots)
+    t = TableSet(spark, root)
+    c = chunked_track(t, clean_pings(t.pings()))
+    return outliers.flag_speed_outliers(c.df, max_knots, split=c.split).drop(CHUNK)
 
 
 def flag_speed_outliers_sequential(spark: SparkSession, root: str, max_knots: float = config.MAX_KNOTS) -> DataFrame:
     """Clean fixes flagged by the sequential last-accepted-fix rule."""
-    return outliers.flag_speed_outliers_sequential(clean_pings(TableSet(spark, root).pings()), max_knots)
+    t = TableSet(spark, root)
+    c = chunked_track(t, clean_pings(t.pings()))
+    return outliers.flag_speed_outliers_sequential(c.df, max_knots).drop(CHUNK)
 
 
 def join_valid_at(spark: SparkSession, root: str) -> DataFrame:
@@ -118,8 +143,6 @@ def join_valid_at(spark: SparkSession, root: str) -> DataFrame:
 def vessel_trips(spark: SparkSession, root: str) -> DataFrame:
     """Segmented fixes with their vessel and trips renumbered per vessel."""
     t = TableSet(spark, root)
-    segmented = trips.segment_trips(zoned_clean_fixes(t))
-    linked = identity.join_valid_at(segmented, t.assignments())
-    rebased = identity.rebase_trips(linked)
+    linked = identity.join_valid_at(segmented(t)[0], t.assignments())
+    rebased = identity.rebase_trips(materialize(linked, "vessel_trips"))
     return rebased.select(*PING_COLUMNS, "harbour", "vid", "d1", "d2", "trip")
-

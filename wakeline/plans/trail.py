@@ -38,7 +38,7 @@ from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, layers, trips
 from wakeline.operators.fleet import valid_transponders
 from wakeline.operators.outliers import flag_speed_outliers
-from wakeline.operators.sequence import CHUNK, DEFAULT_ROWS_PER_CHUNK, chunk_table, track_stats
+from wakeline.operators.sequence import CHUNK, DEFAULT_ROWS_PER_CHUNK, Chunked, chunk_table, track_stats
 from wakeline.operators.sizing import bounded_broadcast, materialize
 from wakeline.plans.fleet import clean_fixes, fetch_fleet_pings, fleet_of
 from wakeline.schemas import PING_COLUMNS, TRAIL_COLUMNS
@@ -58,18 +58,20 @@ class TrailRun:
     trail: DataFrame
 
 
-def clean_with_extent(clean: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def clean_with_extent(clean: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunked:
     """Add ``min_time``, ``max_time`` and the track ``_chunk`` from one
     per-transponder aggregation, joined back as a counted broadcast."""
     stats = track_stats(clean)
     per_mid = chunk_table(stats, rows_per_chunk=rows_per_chunk).join(
         stats.select("mid", F.col("_t0").alias("min_time"), F.col("_t1").alias("max_time")), "mid")
     per_mid = bounded_broadcast(per_mid, "track_extent")
+    split = per_mid.filter(F.col("_chunk_width").isNotNull()).limit(1).count() > 0
     chunk = F.coalesce(
         F.floor((F.unix_micros("time") - F.col("_chunk_t0")) / F.col("_chunk_width")), F.lit(0)).cast("long")
-    return (clean.join(per_mid, "mid", "left")
+    rows = (clean.join(per_mid, "mid", "left")
             .withColumn(CHUNK, chunk)
             .drop("_chunk_t0", "_chunk_width"))
+    return Chunked(rows, split)
 
 
 def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
@@ -86,11 +88,12 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
                           .filter(F.col("rectime") >= F.lit(lookback_cutoff(as_of, months)))
                           .join(F.broadcast(valid_transponders(fleet)), "mid", "left_semi"))
     clean = materialize(clean_fixes(raw, as_of), "clean_fixes")
-    clean = clean_with_extent(clean, rows_per_chunk)
+    chunked = clean_with_extent(clean, rows_per_chunk)
+    clean = chunked.df
 
-    flagged = flag_speed_outliers(clean, max_knots)
+    flagged = flag_speed_outliers(clean, max_knots, split=chunked.split)
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(flagged, tables.harbours()))
-    segmented = trips.segment_trips(zoned)
+    segmented = trips.segment_trips(zoned, split=chunked.split)
     kept = trips.keep_recent_trips(segmented.filter(~F.col("is_outlier")), keep_trips)
     linked = identity.join_valid_at(kept, fleet, link_cols=("vid", "vessel", "is_foreign", "d1", "d2"))
     linked = materialize(linked.select(
@@ -98,7 +101,7 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
         "trail_linked")
 
     rebased = identity.rebase_trips(linked)
-    trail = identity.drop_stale_vessels(rebased, as_of, stale_days)
+    trail = identity.rebase_and_drop_stale(linked, as_of, stale_days)
     trail = trail.select(*[c for c in TRAIL_COLUMNS if c != "geometry"], make_point().alias("geometry"))
     clean_out = clean.select(*PING_COLUMNS, "in_harbour_reported", "min_time", "max_time", "days")
     return TrailRun(fleet=fleet, clean=clean_out, linked=linked, rebased=rebased, trail=trail)
