@@ -14,12 +14,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "wakeline", extra: dict | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC clock, AQE on."""
+    """A session configured the way the library expects: UTC clock, adaptive
+    execution with partition coalescing and skew-join splitting.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster (e.g.
+    ``spark-submit``) when not given; on a cluster set the shuffle partitions
+    to a few times the total core count and let adaptive execution coalesce.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
