@@ -34,7 +34,16 @@ CHUNK = "_chunk"
 
 # Rows per chunk of a transponder's track: large enough that an ordinary
 # transponder is one chunk, small enough that a chunk sorts in one task.
+# A session can change it with the setting below.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+ROWS_PER_CHUNK_SETTING = "wakeline.rowsPerChunk"
+
+
+def resolve_rows_per_chunk(spark, rows_per_chunk: int | None = None) -> int:
+    """The chunk size to use: the argument, else the session setting, else the default."""
+    if rows_per_chunk is not None:
+        return int(rows_per_chunk)
+    return int(spark.conf.get(ROWS_PER_CHUNK_SETTING, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
 def track_stats(df: DataFrame, key: str = "mid", time_col: str = "time") -> DataFrame:
@@ -70,7 +79,7 @@ class Chunked:
 
 
 def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, stats: DataFrame | None = None) -> Chunked:
+               rows_per_chunk: int | None = None, stats: DataFrame | None = None) -> Chunked:
     """Add ``_chunk``: the index of the time range of the row within its key.
 
     ``stats`` (per key ``_n``, ``_t0``, ``_t1``) may come from a cheaper
@@ -79,6 +88,7 @@ def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
     """
     if stats is None:
         stats = track_stats(df, key, time_col)
+    rows_per_chunk = resolve_rows_per_chunk(df.sparkSession, rows_per_chunk)
     table = bounded_broadcast(chunk_table(stats, key, rows_per_chunk), "chunks")
     split = table.filter(F.col("_chunk_width").isNotNull()).limit(1).count() > 0
     chunk = F.coalesce(
@@ -91,7 +101,7 @@ def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
 
 
 def add_chunks(df: DataFrame, key: str = "mid", time_col: str = "time",
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, stats: DataFrame | None = None) -> DataFrame:
+               rows_per_chunk: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """``chunk_rows`` without the split flag."""
     return chunk_rows(df, key, time_col, rows_per_chunk, stats).df
 

@@ -38,7 +38,7 @@ from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, layers, trips
 from wakeline.operators.fleet import valid_transponders
 from wakeline.operators.outliers import flag_speed_outliers
-from wakeline.operators.sequence import CHUNK, DEFAULT_ROWS_PER_CHUNK, Chunked, chunk_table, track_stats
+from wakeline.operators.sequence import CHUNK, Chunked, chunk_table, resolve_rows_per_chunk, track_stats
 from wakeline.operators.sizing import bounded_broadcast, materialize
 from wakeline.plans.fleet import clean_fixes, fetch_fleet_pings, fleet_of
 from wakeline.schemas import PING_COLUMNS, TRAIL_COLUMNS
@@ -58,9 +58,10 @@ class TrailRun:
     trail: DataFrame
 
 
-def clean_with_extent(clean: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunked:
+def clean_with_extent(clean: DataFrame, rows_per_chunk: int | None = None) -> Chunked:
     """Add ``min_time``, ``max_time`` and the track ``_chunk`` from one
     per-transponder aggregation, joined back as a counted broadcast."""
+    rows_per_chunk = resolve_rows_per_chunk(clean.sparkSession, rows_per_chunk)
     stats = track_stats(clean)
     per_mid = chunk_table(stats, rows_per_chunk=rows_per_chunk).join(
         stats.select("mid", F.col("_t0").alias("min_time"), F.col("_t1").alias("max_time")), "mid")
@@ -76,7 +77,7 @@ def clean_with_extent(clean: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_C
 
 def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
               keep_trips: int = config.KEEP_TRIPS, stale_days: int = config.STALE_DAYS,
-              max_knots: float = config.MAX_KNOTS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+              max_knots: float = config.MAX_KNOTS, rows_per_chunk: int | None = None,
               pings: DataFrame | None = None) -> TrailRun:
     """Compute the trail for one run clock. ``pings`` replaces the ping table
     (the streaming refresh passes its history)."""
