@@ -69,12 +69,11 @@ def test_latest_fix_and_volume_streams_resume(spark, scratch):
         feed_dir = os.path.join(scratch, job, "feed")
         out, checkpoint = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "checkpoint")
         os.makedirs(feed_dir)
-        transform = ping_streams.feed_volume if job == "volume" else None
         # one restart from the checkpoint per newly arrived file
         for f in files:
             shutil.copy(f, feed_dir)
             stream = state(ping_streams.ping_stream(spark, feed_dir))
-            ping_streams._run(ping_streams.run_published_stream(stream, out, checkpoint, transform=transform))
+            ping_streams._run(ping_streams.run_published_stream(stream, out, checkpoint))
         got = spark_rows(ping_streams.read_published(spark, out))
         want, _ = duck_rows(duck_over(folder), sql)
         assert got == want, job

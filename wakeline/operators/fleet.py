@@ -6,8 +6,8 @@ transponder each vessel carried (with its validity period) and to the vessel
 register for its name and foreign flag.
 
 Stations and catches grow with the data and meet in a semi join on the
-landing id. The register is a fixed-size dimension and is broadcast after a
-row count.
+landing id. The register is a fixed-size dimension, broadcast by Spark from
+its size on disk.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import config
-from wakeline.operators.sizing import broadcast_if_at_most
 
 
 def filter_landings(stations: DataFrame, since: str = config.LANDINGS_SINCE,
@@ -67,8 +66,7 @@ def attach_transponders(vessels: DataFrame, assignments: DataFrame) -> DataFrame
 
 def attach_registry(fleet: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the register name and foreign flag; both null for unregistered ids."""
-    reg = broadcast_if_at_most(flag_foreign(registry))
-    return fleet.join(reg, "vid", "left")
+    return fleet.join(flag_foreign(registry), "vid", "left")
 
 
 def build_fleet(stations: DataFrame, catches: DataFrame, assignments: DataFrame, registry: DataFrame,
@@ -90,7 +88,7 @@ def fleet_identity_gaps(vessels: DataFrame, assignments: DataFrame, registry: Da
     per_vid = assignments.groupBy("vid").agg(
         F.count(F.lit(1)).alias("n_assignments"),
         F.countDistinct(F.when(F.col("mid") > 0, F.col("mid"))).alias("n_transponders"))
-    reg = broadcast_if_at_most(registry.select("vid", "vessel", F.lit(True).alias("in_registry")))
+    reg = registry.select("vid", "vessel", F.lit(True).alias("in_registry"))
     return (vessels.filter(F.col("vid").isNotNull())
             .join(per_vid, "vid", "left")
             .join(reg, "vid", "left")

@@ -3,8 +3,10 @@
 The link table holds closed validity intervals ``[d1, d2]`` per transponder.
 ``join_valid_at`` is a left interval join: equal ``mid`` and ``d1 <= time <=
 d2``. Spark plans it as a hash join on ``mid`` with the range as a residual
-condition; the link table is small and broadcast after a count, otherwise the
-join is a sort-merge join whose hot keys adaptive execution splits.
+condition. The link table is small: a fleet table arrives already counted
+and hinted, a link table read from files is broadcast by Spark from its size;
+otherwise the join is a sort-merge join whose hot keys adaptive execution
+splits.
 
 Per-vessel steps (trip rebasing, stale-vessel removal) aggregate to one row
 per vessel and join back, never windowing the fixes by vessel: all fixes
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.timefn import days_before
-from wakeline.operators.sizing import bounded_broadcast, broadcast_if_at_most
+from wakeline.operators.sizing import bounded_broadcast
 
 
 def join_valid_at(pings: DataFrame, links: DataFrame, time_col: str = "time",
@@ -31,7 +33,6 @@ def join_valid_at(pings: DataFrame, links: DataFrame, time_col: str = "time",
     """
     cols = list(dict.fromkeys(["mid", "d1", "d2", *link_cols]))
     right = links.select(*[F.col(c).alias(f"_l_{c}") for c in cols])
-    right = broadcast_if_at_most(right)
     cond = ((F.col("mid") == F.col("_l_mid"))
             & (F.col(time_col) >= F.col("_l_d1")) & (F.col(time_col) <= F.col("_l_d2")))
     joined = pings.join(right, cond, "left")

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from wakeline import config
 from wakeline.functions.geo import too_fast
-from wakeline.operators.sequence import CHUNK, add_chunks, chunk_rows, with_neighbours
+from wakeline.operators.sequence import CHUNK, chunk_rows, with_neighbours
 from wakeline.operators.sizing import materialize
 from wakeline.schemas import TRACK_ORDER
 
@@ -136,12 +136,19 @@ def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHU
 
 def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
                                    rows_per_chunk: int | None = None, max_rounds: int = 1000,
-                                   name: str = "is_outlier") -> DataFrame:
-    """Add ``is_outlier`` by the sequential rule. Input rows must be distinct."""
+                                   name: str = "is_outlier", stats: DataFrame | None = None,
+                                   split: bool | None = None) -> DataFrame:
+    """Add ``is_outlier`` by the sequential rule. Input rows must be distinct.
+
+    When no track is split, every chunk starts a track and one pass is final.
+    """
     limit = _knots_limit_m_per_us(max_knots)
-    kwargs = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
     had_chunk = CHUNK in pings.columns
-    df = pings if had_chunk else add_chunks(pings, **kwargs)
+    if had_chunk:
+        df, split = pings, True if split is None else split
+    else:
+        c = chunk_rows(pings, stats=stats, rows_per_chunk=rows_per_chunk)
+        df, split = c.df, c.split
     w = Window.partitionBy("mid", CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in TRACK_ORDER])
     rows = materialize(df.withColumn("_pos", F.row_number().over(w).cast("long")), "sequential_rows")
     pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
@@ -157,7 +164,7 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     )
     entries = materialize(entries, "sequential_entries")
     exit_runner = _chunk_runner(limit, config.EARTH_RADIUS_M, "exit")
-    for _ in range(max_rounds):
+    for _ in range(max_rounds if split else 0):
         exits = (pts.join(entries, ["mid", CHUNK])
                  .groupBy("mid", CHUNK).applyInPandas(exit_runner, _EXIT_SCHEMA))
         implied = exits.select(

@@ -52,3 +52,9 @@ def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Dimension tables read straight from files (register, link table) carry no
+# hint: Spark plans a broadcast from their size on disk when it is under
+# spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-plans from
+# the measured size at run time, so no extra counting job is needed.

@@ -15,7 +15,7 @@ from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
-from wakeline.operators.sizing import broadcast_if_at_most, materialize
+from wakeline.operators.sizing import materialize
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 from wakeline.sources.tables import TableSet, harbour_polygon_report, route_report
 
@@ -100,8 +100,7 @@ def vessel_harbour_visits(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     visits = harbour_visits(spark, root)
     with_vid = identity.join_valid_at(visits, t.assignments(), time_col="arrival", link_cols=("vid",))
-    reg = broadcast_if_at_most(t.registry().select("vid", "vessel"))
-    return with_vid.join(reg, "vid", "left").select(
+    return with_vid.join(t.registry().select("vid", "vessel"), "vid", "left").select(
         "mid", "harbour", "arrival", "departure", "n_fixes", "vid", "vessel")
 
 
@@ -131,7 +130,7 @@ def flag_speed_outliers_sequential(spark: SparkSession, root: str, max_knots: fl
     """Clean fixes flagged by the sequential last-accepted-fix rule."""
     t = TableSet(spark, root)
     c = chunked_track(t, clean_pings(t.pings()))
-    return outliers.flag_speed_outliers_sequential(c.df, max_knots).drop(CHUNK)
+    return outliers.flag_speed_outliers_sequential(c.df, max_knots, split=c.split).drop(CHUNK)
 
 
 def join_valid_at(spark: SparkSession, root: str) -> DataFrame:

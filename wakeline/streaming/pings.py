@@ -7,12 +7,13 @@
 * ``latest_fix_stream`` keeps each transponder's newest clean fix as
   streaming state (one ``max`` over a struct per transponder) and publishes
   the whole state as a new version after every micro-batch.
-* ``feed_volume_stream`` keeps per (hour, transponder) row counts and worst
-  delays as streaming state and publishes per-hour volume after every
-  micro-batch.
+* ``feed_volume_state`` keeps per record hour the row count, the set of
+  transponders seen and the worst delay as streaming state, and publishes
+  one row per hour after every micro-batch.
 
-No watermark is used anywhere: the feed's late rows must still count, and the
-state is bounded by the number of transponders (times hours for the volume).
+No watermark is used anywhere: the feed's late rows must still count. The
+state is one row per transponder (latest fix) or per hour (volume, holding
+that hour's transponder ids); on a cluster use the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -131,19 +132,15 @@ def stream_latest_fix(spark: SparkSession, root: str, out: str | None = None,
 
 
 def feed_volume_state(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation per (record hour, transponder)."""
+    """Streaming aggregation per record hour: rows, the set of transponders
+    seen (kept as state, emitted as its size) and the worst delay. A
+    micro-batch emits one small row per hour."""
     return (stream.select(utc_hour(F.col("rectime")).alias("hour"), "mid",
                           seconds_between(F.col("time"), F.col("rectime")).alias("delay_s"))
-            .groupBy("hour", "mid")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("delay_s").alias("max_delay_s")))
-
-
-def feed_volume(per_hour_mid: DataFrame) -> DataFrame:
-    """Per-hour volume from the per (hour, transponder) state."""
-    return per_hour_mid.groupBy("hour").agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_transponders"),
-        F.max("max_delay_s").alias("max_delay_s"))
+            .groupBy("hour")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
+                 F.size(F.collect_set("mid")).cast("long").alias("n_transponders"),
+                 F.max("delay_s").alias("max_delay_s")))
 
 
 def stream_feed_volume(spark: SparkSession, root: str, out: str | None = None,
@@ -154,5 +151,5 @@ def stream_feed_volume(spark: SparkSession, root: str, out: str | None = None,
     out = out or f"{base}/out"
     checkpoint = checkpoint or f"{base}/checkpoint"
     state = feed_volume_state(ping_stream(spark, f"{root.rstrip('/')}/pings.parquet"))
-    _run(run_published_stream(state, out, checkpoint, transform=feed_volume))
+    _run(run_published_stream(state, out, checkpoint))
     return read_published(spark, out)
