@@ -164,3 +164,22 @@ def harbour_traffic_daily(tagged: DataFrame) -> DataFrame:
     return inside.groupBy("harbour", "day").agg(
         F.countDistinct("mid").alias("n_transponders"),
         F.count(F.lit(1)).alias("n_fixes"))
+
+
+def harbour_routes(summaries: DataFrame) -> DataFrame:
+    """Trips counted per (departure harbour, arrival harbour).
+
+    A trip departs from the harbour where the transponder's previous (older)
+    trip ended and arrives where it ends itself; trips with either end
+    unknown (at sea, or the oldest trip seen) are left out. Both sides of the
+    self-join are per-trip summaries, one row per (mid, trip).
+    """
+    arrive = summaries.select("mid", "trip", F.col("end_harbour").alias("to_harbour"), "distance_km")
+    depart = summaries.select("mid", (F.col("trip") - 1).alias("trip"), F.col("end_harbour").alias("from_harbour"))
+    pairs = arrive.join(depart, ["mid", "trip"]).filter(
+        F.col("from_harbour").isNotNull() & F.col("to_harbour").isNotNull())
+    return pairs.groupBy("from_harbour", "to_harbour").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.countDistinct("mid").alias("n_transponders"),
+        F.sum("distance_km").alias("total_distance_km"))
+

@@ -277,6 +277,15 @@ SELECT mid, trip, min(time) AS start_time, max(time) AS end_time, count(*) AS n_
 FROM legs GROUP BY mid, trip
 """
 
+HARBOUR_ROUTES = TRIP_SUMMARIES.replace(
+    "SELECT mid, trip, min(time) AS start_time", ", summ AS (SELECT mid, trip, min(time) AS start_time") + """)
+SELECT d.end_harbour AS from_harbour, a.end_harbour AS to_harbour, count(*) AS n_trips,
+       count(DISTINCT a.mid) AS n_transponders, sum(a.distance_km) AS total_distance_km
+FROM summ a JOIN summ d ON d.mid = a.mid AND d.trip = a.trip + 1
+WHERE a.end_harbour IS NOT NULL AND d.end_harbour IS NOT NULL
+GROUP BY 1, 2
+"""
+
 HARBOUR_VISITS = _with(*ZONED_CLEAN,
                        f"fix AS (SELECT {PING_COLS}, list_sort(list(DISTINCT harbour) FILTER (WHERE harbour IS NOT NULL)) AS hs "
                        f"FROM zoned GROUP BY ALL)",
@@ -481,6 +490,7 @@ REFERENCE_SQL = {
     "segment_trips": SEGMENT_TRIPS,
     "keep_recent_trips": KEEP_RECENT_TRIPS,
     "trip_summaries": TRIP_SUMMARIES,
+    "harbour_routes": HARBOUR_ROUTES,
     "harbour_visits": HARBOUR_VISITS,
     "vessel_harbour_visits": VESSEL_HARBOUR_VISITS,
     "order_track": ORDER_TRACK,

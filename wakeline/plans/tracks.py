@@ -88,6 +88,12 @@ def trip_summaries(spark: SparkSession, root: str) -> DataFrame:
     return trips.trip_summaries(rows, split=split)
 
 
+def harbour_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Trips counted per departure and arrival harbour, with distance sailed."""
+    rows, split = segmented(TableSet(spark, root), keep_chunk=True)
+    return trips.harbour_routes(trips.trip_summaries(rows, split=split))
+
+
 def harbour_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each unbroken run of a transponder's fixes inside one named harbour."""
     t = TableSet(spark, root)
