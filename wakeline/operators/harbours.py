@@ -2,10 +2,20 @@
 
 Spark has no spatial index, and a bare point-in-polygon condition would plan
 as a nested-loop join. Each polygon is therefore exploded to the grid cells its
-bounding box covers; a fix lies in exactly one cell, so an equi-join on the
-cell finds its candidate polygons without duplicates. The box test and the
-exact test (ray crossings over all rings, plus an on-edge test) sit in the
-join condition, so a fix at sea keeps one row with a null harbour.
+bounding box covers, and every (polygon, cell) is classified once, on the
+small side:
+
+* no edge comes near the cell: the whole cell is inside the polygon (kept,
+  marked ``_h_all_in``, no test per fix) or outside it (dropped);
+* otherwise the cell is a boundary cell and keeps only the edges whose
+  latitude range meets the cell's band, the only edges a ray from a fix in
+  the cell towards increasing longitude can cross or a fix can lie on.
+
+A fix lies in exactly one cell, so an equi-join on the cell finds its
+candidate polygons without duplicates; the exact test (ray crossings over the
+band's edges, plus an on-edge test) sits in the join condition, so a fix at
+sea keeps one row with a null harbour. Detailed polygons thus cost each fix a
+handful of edges rather than the whole outline.
 
 The cell table is small (polygons x covered cells) and is broadcast after a
 row count, so the join is map-side: the fixes are never shuffled.
@@ -13,7 +23,7 @@ row count, so the join is map-side: the fixes are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline import config
@@ -21,10 +31,19 @@ from wakeline.functions.geo import grid_cell, point_in_polygon, ring_edges
 from wakeline.operators.sizing import broadcast_if_at_most
 
 DEFAULT_CELL_DEG = 0.1
+EDGES = "array<struct<ax:double,ay:double,bx:double,by:double>>"
+
+
+def _meets(e: Column, x0: Column, x1: Column, y0: Column, y1: Column) -> Column:
+    """Whether an edge's bounding box meets the closed box [x0, x1] x [y0, y1]."""
+    return ((F.least(e["ax"], e["bx"]) <= x1) & (F.greatest(e["ax"], e["bx"]) >= x0)
+            & (F.least(e["ay"], e["by"]) <= y1) & (F.greatest(e["ay"], e["by"]) >= y0))
 
 
 def harbour_cells(harbours: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """One row per (polygon, covered grid cell) with the polygon's box and edges."""
+    """One row per (polygon, grid cell) that can hold a fix inside it: the
+    polygon's name and box, ``_h_all_in`` for cells wholly inside, and the
+    edges a fix in a boundary cell must be tested against."""
     pts = F.flatten(F.col("rings"))
     lons = F.transform(pts, lambda p: p["lon"])
     lats = F.transform(pts, lambda p: p["lat"])
@@ -32,13 +51,31 @@ def harbour_cells(harbours: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> Da
         F.col("harbour").alias("_h_name"),
         F.array_min(lons).alias("_h_x0"), F.array_max(lons).alias("_h_x1"),
         F.array_min(lats).alias("_h_y0"), F.array_max(lats).alias("_h_y1"),
-        ring_edges(F.col("rings")).alias("_h_edges"),
+        ring_edges(F.col("rings")).alias("_edges"),
     ).filter(F.col("_h_x0").isNotNull() & F.col("_h_y0").isNotNull())
-    return (polys
-            .withColumn("_h_cx", F.explode(F.sequence(grid_cell(F.col("_h_x0"), cell_deg),
-                                                      grid_cell(F.col("_h_x1"), cell_deg))))
-            .withColumn("_h_cy", F.explode(F.sequence(grid_cell(F.col("_h_y0"), cell_deg),
-                                                      grid_cell(F.col("_h_y1"), cell_deg)))))
+    cells = (polys
+             .withColumn("_h_cx", F.explode(F.sequence(grid_cell(F.col("_h_x0"), cell_deg),
+                                                       grid_cell(F.col("_h_x1"), cell_deg))))
+             .withColumn("_h_cy", F.explode(F.sequence(grid_cell(F.col("_h_y0"), cell_deg),
+                                                       grid_cell(F.col("_h_y1"), cell_deg)))))
+    # The cell's box, widened a little so that every fix the grid assigns to
+    # the cell lies within it despite rounding in the division.
+    margin = cell_deg * 1e-6
+    x0 = F.col("_h_cx") * F.lit(cell_deg) - F.lit(margin)
+    x1 = (F.col("_h_cx") + 1) * F.lit(cell_deg) + F.lit(margin)
+    y0 = F.col("_h_cy") * F.lit(cell_deg) - F.lit(margin)
+    y1 = (F.col("_h_cy") + 1) * F.lit(cell_deg) + F.lit(margin)
+    boundary = F.exists(F.col("_edges"), lambda e: _meets(e, x0, x1, y0, y1))
+    centre_in = point_in_polygon((F.col("_h_cx") + 0.5) * F.lit(cell_deg),
+                                 (F.col("_h_cy") + 0.5) * F.lit(cell_deg), F.col("_edges"))
+    band = F.filter(F.col("_edges"), lambda e: (F.least(e["ay"], e["by"]) <= y1)
+                    & (F.greatest(e["ay"], e["by"]) >= y0))
+    return (cells
+            .withColumn("_boundary", boundary)
+            .filter(F.col("_boundary") | centre_in)
+            .select("_h_name", "_h_x0", "_h_x1", "_h_y0", "_h_y1", "_h_cx", "_h_cy",
+                    (~F.col("_boundary")).alias("_h_all_in"),
+                    F.when(F.col("_boundary"), band).otherwise(F.array().cast(EDGES)).alias("_h_edges")))
 
 
 def tag_harbour(pings: DataFrame, harbours: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
@@ -50,11 +87,10 @@ def tag_harbour(pings: DataFrame, harbours: DataFrame, cell_deg: float = DEFAULT
     """
     cells = broadcast_if_at_most(harbour_cells(harbours, cell_deg))
     x, y = F.col("lon"), F.col("lat")
-    cond = (
-        (grid_cell(x, cell_deg) == F.col("_h_cx")) & (grid_cell(y, cell_deg) == F.col("_h_cy"))
-        & (x >= F.col("_h_x0")) & (x <= F.col("_h_x1")) & (y >= F.col("_h_y0")) & (y <= F.col("_h_y1"))
-        & point_in_polygon(x, y, F.col("_h_edges"))
-    )
+    exact = ((x >= F.col("_h_x0")) & (x <= F.col("_h_x1")) & (y >= F.col("_h_y0")) & (y <= F.col("_h_y1"))
+             & point_in_polygon(x, y, F.col("_h_edges")))
+    cond = ((grid_cell(x, cell_deg) == F.col("_h_cx")) & (grid_cell(y, cell_deg) == F.col("_h_cy"))
+            & (F.col("_h_all_in") | exact))
     cols = [F.col(c) for c in pings.columns]
     return (pings.join(cells, cond, "left")
             .select(*cols, F.col("_h_name").alias(name)))
