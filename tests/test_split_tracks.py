@@ -48,3 +48,16 @@ def test_small_chunks_odd_tables(spark, small_chunks, name):
     got = spark_rows(SEQUENCE_JOBS[name](spark, folder))
     want, _ = duck_rows(duck_over(folder), REFERENCE_SQL[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overlapping_assignments_with_one_row_chunks(spark, folder):
+    from wakeline.plans import fleet
+    spark.conf.set(ROWS_PER_CHUNK_SETTING, "1")
+    try:
+        path = data_dir(folder)
+        got = spark_rows(fleet.overlapping_assignments(spark, path))
+        want, _ = duck_rows(duck_over(path), REFERENCE_SQL["overlapping_assignments"])
+        assert got == want, diff(got, want)
+    finally:
+        spark.conf.unset(ROWS_PER_CHUNK_SETTING)

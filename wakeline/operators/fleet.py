@@ -12,10 +12,11 @@ its size on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline import config
+from wakeline.operators.sequence import CHUNK, chunk_rows, running_sum
 
 
 def filter_landings(stations: DataFrame, since: str = config.LANDINGS_SINCE,
@@ -103,27 +104,33 @@ def overlapping_assignments(assignments: DataFrame) -> DataFrame:
     """Pairs of a transponder's assignments whose closed validity intervals
     share an instant (one ping would go to both vessels).
 
-    Distinct rows with a non-null ``mid``, ``d1`` and ``d2`` are ordered per
+    Distinct rows with a non-null ``mid``, ``d1`` and ``d2`` are ranked per
     transponder by ``(d1, d2, vid)``. Row ``a`` overlaps exactly the rows after
-    it whose ``d1`` is at or before ``a.d2``; they are contiguous, so each row
-    lists the ranks of its partners and an equi-join on rank fetches them.
-    Only overlapping pairs are ever formed.
+    it whose ``d1`` is at or before ``a.d2``; they are contiguous in rank, so
+    a running count of starts up to ``a.d2`` gives the last partner's rank,
+    each row lists its partners' ranks, and an equi-join on rank fetches
+    them. Only overlapping pairs are ever formed, and both running counts go
+    through the chunked sequences, so a transponder with a huge share of the
+    table is split over many tasks.
     """
     rows = (assignments.filter(F.col("mid").isNotNull() & F.col("d1").isNotNull() & F.col("d2").isNotNull())
             .select("mid", "vid", "d1", "d2").distinct()
             .filter(F.col("d1") <= F.col("d2")))
-    w = Window.partitionBy("mid").orderBy("d1", "d2", "vid")
-    ranked = rows.withColumn("_r", F.row_number().over(w))
-    # For each row, how many rows of its transponder start at or before its end:
-    # a running count over starts and ends merged in time order (starts first).
-    events = (ranked.select("mid", F.col("d1").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_r"))
-              .unionByName(ranked.select("mid", F.col("d2").alias("_t"), F.lit(1).alias("_kind"), "_r")))
-    ew = Window.partitionBy("mid").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = (events.withColumn("_starts", F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(ew))
-             .filter(F.col("_kind") == 1).select("mid", "_r", "_starts"))
+    c = chunk_rows(rows, time_col="d1")
+    ranked = running_sum(c.df, F.lit(1).cast("long"), ("d1", "d2", "vid"), "_r", split=c.split).drop(CHUNK)
+    # For each row, how many rows of its transponder start at or before its
+    # end: a running count over starts and ends merged in time order, starts
+    # first at equal times.
+    events = (ranked.select("mid", F.col("d1").alias("_t"), F.lit(0).alias("_kind"),
+                            F.lit(None).cast("long").alias("_end_of"))
+              .unionByName(ranked.select("mid", F.col("d2").alias("_t"), F.lit(1).alias("_kind"),
+                                         F.col("_r").alias("_end_of"))))
+    e = chunk_rows(events, time_col="_t")
+    counted = running_sum(e.df, (F.col("_kind") == 0).cast("long"), ("_t", "_kind"), "_starts", split=e.split)
+    reach = counted.filter(F.col("_kind") == 1).select("mid", F.col("_end_of").alias("_r"), "_starts")
     a = (ranked.join(reach, ["mid", "_r"])
          .filter(F.col("_starts") > F.col("_r"))
-         .withColumn("_rb", F.explode(F.sequence(F.col("_r") + 1, F.col("_starts").cast("int")))))
+         .withColumn("_rb", F.explode(F.sequence(F.col("_r") + 1, F.col("_starts")))))
     b = ranked.select("mid", F.col("_r").alias("_rb"), F.col("vid").alias("vid_b"),
                       F.col("d1").alias("d1_b"), F.col("d2").alias("d2_b"))
     return (a.join(b, ["mid", "_rb"])
