@@ -156,11 +156,21 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
             .drop("_pid", "_offset"))
 
 
+def directory_rows(trail: DataFrame) -> DataFrame:
+    """The distinct (mid, vessel, is_foreign) of a trail without nulls."""
+    return trail.select("mid", "vessel", "is_foreign").dropna().distinct()
+
+
+def directory_mids(trail: DataFrame) -> DataFrame:
+    """The transponders listed in a trail's vessel directory."""
+    return directory_rows(trail).select("mid").distinct()
+
+
 def vessel_directory(trail: DataFrame, locale: str = config.DIRECTORY_COLLATION) -> DataFrame:
     """The vessel picker: distinct (mid, vessel, is_foreign) without nulls,
     numbered domestic first, then by vessel name in the locale's collation,
     then mid, then name by code points."""
-    rows = trail.select("mid", "vessel", "is_foreign").dropna().distinct()
+    rows = directory_rows(trail)
     order = [F.col("is_foreign").asc(), F.collate(F.col("vessel"), locale).asc(),
              F.col("mid").asc(), F.col("vessel").asc()]
     return global_positions(rows, order).select("position", "mid", "vessel", "is_foreign")

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.sizing import bounded_broadcast
+from wakeline.operators.sizing import bounded_broadcast_with
 
 CHUNK = "_chunk"
 
@@ -89,8 +89,9 @@ def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
     if stats is None:
         stats = track_stats(df, key, time_col)
     rows_per_chunk = resolve_rows_per_chunk(df.sparkSession, rows_per_chunk)
-    table = bounded_broadcast(chunk_table(stats, key, rows_per_chunk), "chunks")
-    split = table.filter(F.col("_chunk_width").isNotNull()).limit(1).count() > 0
+    table, seen = bounded_broadcast_with(chunk_table(stats, key, rows_per_chunk), "chunks",
+                                         also={"split": F.max(F.col("_chunk_width").isNotNull().cast("int"))})
+    split = bool(seen["split"])
     chunk = F.coalesce(
         F.floor((F.unix_micros(time_col) - F.col("_chunk_t0")) / F.col("_chunk_width")),
         F.lit(0)).cast("long")

@@ -40,11 +40,21 @@ def bounded_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_RO
     above it the table is written under the checkpoint folder and joined
     without a broadcast.
     """
+    return bounded_broadcast_with(df, name, max_rows)[0]
+
+
+def bounded_broadcast_with(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS,
+                           also: dict | None = None) -> tuple[DataFrame, dict]:
+    """``bounded_broadcast`` that also evaluates the aggregates in ``also``
+    (name to aggregate column) in the same pass as the count."""
     small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [c.alias(k) for k, c in (also or {}).items()]
+    row = small.agg(*aggs).first()
+    values = {k: row[k] for k in (also or {})}
+    if row["_rows"] <= max_rows:
+        return F.broadcast(small), values
     small.unpersist()
-    return materialize(df, name)
+    return materialize(df, name), values
 
 
 def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

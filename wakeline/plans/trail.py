@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ from wakeline.operators import identity, layers, trips
 from wakeline.operators.fleet import valid_transponders
 from wakeline.operators.outliers import flag_speed_outliers
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_table, resolve_rows_per_chunk, track_stats
-from wakeline.operators.sizing import bounded_broadcast, materialize
+from wakeline.operators.sizing import bounded_broadcast, bounded_broadcast_with, materialize
 from wakeline.plans.fleet import clean_fixes, fetch_fleet_pings, fleet_of
 from wakeline.schemas import PING_COLUMNS, TRAIL_COLUMNS
 from wakeline.sources.tables import TableSet, nan_to_null
@@ -65,8 +66,9 @@ def clean_with_extent(clean: DataFrame, rows_per_chunk: int | None = None) -> Ch
     stats = track_stats(clean)
     per_mid = chunk_table(stats, rows_per_chunk=rows_per_chunk).join(
         stats.select("mid", F.col("_t0").alias("min_time"), F.col("_t1").alias("max_time")), "mid")
-    per_mid = bounded_broadcast(per_mid, "track_extent")
-    split = per_mid.filter(F.col("_chunk_width").isNotNull()).limit(1).count() > 0
+    per_mid, seen = bounded_broadcast_with(per_mid, "track_extent",
+                                           also={"split": F.max(F.col("_chunk_width").isNotNull().cast("int"))})
+    split = bool(seen["split"])
     chunk = F.coalesce(
         F.floor((F.unix_micros("time") - F.col("_chunk_t0")) / F.col("_chunk_width")), F.lit(0)).cast("long")
     rows = (clean.join(per_mid, "mid", "left")
@@ -129,9 +131,7 @@ def default_selection(trail: DataFrame, mids: Iterable[int] | DataFrame | None =
     """The dashboard selection; without ``mids``, every transponder of the
     vessel directory."""
     if mids is None:
-        if directory is None:
-            directory = layers.vessel_directory(trail)
-        mids = directory.select("mid")
+        mids = layers.directory_mids(trail) if directory is None else directory.select("mid")
     return layers.select_trail(trail, mids, max_trip)
 
 
@@ -179,5 +179,7 @@ def last_positions_recomputed(spark: SparkSession, root: str, mids=None, max_tri
 def map_layers(spark: SparkSession, root: str, mids=None, max_trip: int = 0,
                as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Paths, points and last positions of one selection, as one table."""
-    selection = materialize(select_trail(spark, root, mids, max_trip, as_of), "selection")
+    # The selection feeds three layers and the speed range; its inputs are
+    # written files, so caching it is enough.
+    selection = select_trail(spark, root, mids, max_trip, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     return layers.map_layers(selection)
