@@ -9,7 +9,7 @@ from compare import diff, duck_rows, spark_rows
 from conftest import data_dir, duck_over
 
 from wakeline.operators.sequence import ROWS_PER_CHUNK_SETTING
-from wakeline.plans import feed, tracks, trail
+from wakeline.plans import feed, fleet, tracks, trail
 from wakeline.plans.reference_sql import REFERENCE_SQL
 
 SEQUENCE_JOBS = {
@@ -52,7 +52,6 @@ def test_small_chunks_odd_tables(spark, small_chunks, name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_overlapping_assignments_with_one_row_chunks(spark, folder):
-    from wakeline.plans import fleet
     spark.conf.set(ROWS_PER_CHUNK_SETTING, "1")
     try:
         path = data_dir(folder)
