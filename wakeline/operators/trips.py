@@ -18,7 +18,7 @@ transponder with a huge track is split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline import config
@@ -124,9 +124,12 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
     A fix is in harbour H when one of its rows names H; a fix in two harbours
     belongs to a visit of each. Visits are found from their first and last
     fix only: a fix starts a visit of H when the fix before it is not in H and
-    ends one when the fix after it is not in H. The k-th start of (mid, H)
-    pairs with its k-th end, and ``n_fixes`` is the distance in sequence
-    numbers, so no run is ever gathered into one task.
+    ends one when the fix after it is not in H. Starts and ends of (mid, H)
+    alternate, so a running count of starts numbers the visit of every start
+    and every end alike; an equi-join on (mid, H, number) pairs them, and
+    ``n_fixes`` is the distance in sequence numbers. The running count goes
+    through the chunked sequences keyed by (mid, H), so no run and no
+    transponder is ever gathered into one task.
     """
     df, split = chunked(tagged, rows_per_chunk, stats, split)
     fixes = (df.groupBy(*PING_COLUMNS, CHUNK)
@@ -139,19 +142,16 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
         F.explode("_hs").alias("harbour"))
     prev_has = F.coalesce(F.array_contains(F.col("_prev_hs"), F.col("harbour")), F.lit(False))
     next_has = F.coalesce(F.array_contains(F.col("_next_hs"), F.col("harbour")), F.lit(False))
-    marks = per_h.select("mid", "harbour", "time", "_seq",
-                         (~prev_has).alias("_start"), (~next_has).alias("_end")) \
-        .filter(F.col("_start") | F.col("_end"))
-    kw = Window.partitionBy("mid", "harbour").orderBy("_seq")
-    starts = (marks.filter("_start")
-              .select("mid", "harbour", F.col("time").alias("arrival"), F.col("_seq").alias("_s"))
-              .withColumn("_k", F.row_number().over(kw.orderBy("_s"))))
-    ends = (marks.filter("_end")
-            .select("mid", "harbour", F.col("time").alias("departure"), F.col("_seq").alias("_e"))
-            .withColumn("_k", F.row_number().over(kw.orderBy("_e"))))
-    return (starts.join(ends, ["mid", "harbour", "_k"])
-            .select("mid", "harbour", "arrival", "departure",
-                    (F.col("_e") - F.col("_s") + 1).cast("long").alias("n_fixes")))
+    marks = (per_h.select(F.struct("mid", "harbour").alias("_visit_key"), "time", "_seq",
+                          (~prev_has).alias("_start"), (~next_has).alias("_end"))
+             .filter(F.col("_start") | F.col("_end")))
+    m = chunk_rows(marks, key="_visit_key", rows_per_chunk=rows_per_chunk)
+    numbered = running_sum(m.df, F.col("_start").cast("long"), ("_seq",), "_k", key="_visit_key", split=m.split)
+    starts = numbered.filter("_start").select("_visit_key", "_k", F.col("time").alias("arrival"), F.col("_seq").alias("_s"))
+    ends = numbered.filter("_end").select("_visit_key", "_k", F.col("time").alias("departure"), F.col("_seq").alias("_e"))
+    return (starts.join(ends, ["_visit_key", "_k"])
+            .select(F.col("_visit_key.mid").alias("mid"), F.col("_visit_key.harbour").alias("harbour"),
+                    "arrival", "departure", (F.col("_e") - F.col("_s") + 1).cast("long").alias("n_fixes")))
 
 
 def harbour_traffic_daily(tagged: DataFrame) -> DataFrame:
