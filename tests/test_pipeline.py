@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.plans import feed, fleet, snapshots, tracks, trail
 from wakeline.plans.reference_sql import APPEND_PING_HISTORY, BUILD_TRAIL, STREAM_FEED_VOLUME, STREAM_LATEST_FIX
 from wakeline.sources.publish import committed_versions, latest_version
-from wakeline.sources.tables import MissingColumnsError, TableSet
+from wakeline.sources.tables import MissingColumnsError, TableSet, read_harbours, read_routes
 from wakeline.streaming import pings as ping_streams
 from wakeline.streaming import refresh
 
@@ -220,3 +220,29 @@ def test_every_ping_column_survives_the_scan(spark):
     df = TableSet(spark, data_dir("sf0.001")).pings().select("mid", "time")
     scan = [line for line in _plan(df.filter(F.col("mid") > 0)).splitlines() if "pings.parquet" in line][0]
     assert "ReadSchema: struct<mid:bigint,time:timestamp>" in scan
+
+
+def test_geojson_harbours_and_routes_round_trip(spark, scratch):
+    folder = data_dir("sf0.001")
+    tables = TableSet(spark, folder)
+    harbours = tables.harbours().collect()
+    routes = tables.routes().collect()
+    polygons = [[[[p.lon, p.lat] for p in ring] for ring in row.rings] for row in harbours]
+    collection = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "geometry": {"type": "Polygon", "coordinates": coords},
+         "properties": {"harbour": row.harbour}} for row, coords in zip(harbours, polygons)]}
+    # one made-up two-part harbour, which must come back as two rows
+    collection["features"].append({"type": "Feature", "geometry": {"type": "MultiPolygon",
+                                   "coordinates": polygons[:2]}, "properties": {"harbour": "Two parts"}})
+    with open(os.path.join(scratch, "harbours.geojson"), "w") as f:
+        json.dump(collection, f)
+    with open(os.path.join(scratch, "routes.geojsonl"), "w") as f:
+        for row in routes:
+            f.write(json.dumps({"type": "Feature", "properties": {"route_id": row.route_id},
+                                "geometry": {"type": "LineString",
+                                             "coordinates": [[p.lon, p.lat] for p in row.path]}}) + "\n")
+    got = read_harbours(spark, os.path.join(scratch, "harbours.geojson")).collect()
+    want = [(r.harbour, r.rings) for r in harbours] + [("Two parts", harbours[0].rings), ("Two parts", harbours[1].rings)]
+    assert sorted((r.harbour, str(r.rings)) for r in got) == sorted((h, str(rings)) for h, rings in want)
+    got = read_routes(spark, os.path.join(scratch, "routes.geojsonl")).collect()
+    assert sorted((r.route_id, str(r.path)) for r in got) == sorted((r.route_id, str(r.path)) for r in routes)

@@ -94,14 +94,70 @@ def _coordinate_ok(point: Column) -> Column:
             & ~F.isnan(point["lon"]) & ~F.isnan(point["lat"]))
 
 
-def read_harbours(spark: SparkSession, path: str) -> DataFrame:
-    """Harbour polygons: ``harbour`` name and ``rings`` (outline, then holes)."""
-    return read_table(spark, path, schemas.HARBOURS)
-
-
-def read_routes(spark: SparkSession, path: str) -> DataFrame:
-    """Static overlay lines: ``route_id`` and ``path`` with vertices in order."""
-    return read_table(spark, path, schemas.ROUTES)
+_GEOJSON_FEATURE = T.StructType([
+    T.StructField("type", T.StringType()),
+    T.StructField("geometry", T.StructType([
+        T.StructField("type", T.StringType()),
+        # kept as raw JSON text, parsed below by geometry type
+        T.StructField("coordinates", T.StringType()),
+    ])),
+    T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def _geojson_features(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON features from newline-delimited Feature objects or from
+    FeatureCollection documents, with coordinates kept as JSON text."""
+    text = spark.read.text(path, wholetext=True).select(F.trim("value").alias("doc"))
+    docs = text.select(F.from_json("doc", T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("features", T.ArrayType(_GEOJSON_FEATURE))])).alias("d"), "doc")
+    collections = docs.filter(F.col("d.type") == "FeatureCollection").select(F.explode("d.features").alias("f"))
+    lines = (spark.read.text(path).select(F.trim("value").alias("line"))
+             .filter(F.col("line").startswith("{") & F.col("line").contains('"Feature"')
+                     & ~F.col("line").contains('"FeatureCollection"'))
+             .select(F.from_json("line", _GEOJSON_FEATURE).alias("f")))
+    return collections.unionByName(lines).select("f.*")
+
+
+def _is_geojson(path: str) -> bool:
+    return path.rstrip("/").lower().endswith((".geojson", ".json", ".geojsonl", ".jsonl"))
+
+
+def read_harbours(spark: SparkSession, path: str, name_property: str = "harbour") -> DataFrame:
+    """Harbour polygons: ``harbour`` name and ``rings`` (outline, then holes).
+
+    Parquet with the declared schema, or GeoJSON (a ``.geojson``/``.json``
+    file or folder of them): every Polygon feature, and every part of a
+    MultiPolygon feature, becomes one row named by the ``name_property``
+    property.
+    """
+    if not _is_geojson(path):
+        return read_table(spark, path, schemas.HARBOURS)
+    feats = _geojson_features(spark, path)
+    name = F.col("properties")[name_property].alias("harbour")
+    polygon = (feats.filter(F.col("geometry.type") == "Polygon")
+               .select(name, F.from_json("geometry.coordinates", "array<array<array<double>>>").alias("c")))
+    multi = (feats.filter(F.col("geometry.type") == "MultiPolygon")
+             .select(name, F.explode(F.from_json("geometry.coordinates", "array<array<array<array<double>>>>")).alias("c")))
+    to_rings = F.transform(F.col("c"), lambda ring: F.transform(
+        ring, lambda xy: F.struct(xy[0].alias("lon"), xy[1].alias("lat"))))
+    return polygon.unionByName(multi).select("harbour", to_rings.cast(schemas.POLYGON).alias("rings"))
+
+
+def read_routes(spark: SparkSession, path: str, id_property: str = "route_id") -> DataFrame:
+    """Static overlay lines: ``route_id`` and ``path`` with vertices in order.
+
+    Parquet with the declared schema, or GeoJSON LineString features whose
+    ``id_property`` property holds the id.
+    """
+    if not _is_geojson(path):
+        return read_table(spark, path, schemas.ROUTES)
+    feats = _geojson_features(spark, path).filter(F.col("geometry.type") == "LineString")
+    coords = F.from_json("geometry.coordinates", "array<array<double>>")
+    line = F.transform(coords, lambda xy: F.struct(xy[0].alias("lon"), xy[1].alias("lat")))
+    return feats.select(F.col("properties")[id_property].cast("long").alias("route_id"),
+                        line.cast(schemas.RING).alias("path"))
 
 
 def harbour_polygon_report(harbours: DataFrame) -> DataFrame:
