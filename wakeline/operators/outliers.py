@@ -64,13 +64,6 @@ def _knots_limit_m_per_us(max_knots: float) -> float:
     return max_knots * config.METRES_PER_NAUTICAL_MILE / 3_600_000_000
 
 
-_FLAG_SCHEMA = T.StructType([
-    T.StructField("mid", T.LongType()),
-    T.StructField(CHUNK, T.LongType()),
-    T.StructField("_pos", T.LongType()),
-    T.StructField("is_outlier", T.BooleanType()),
-])
-
 _EXIT_SCHEMA = T.StructType([
     T.StructField("mid", T.LongType()),
     T.StructField(CHUNK, T.LongType()),
@@ -80,7 +73,7 @@ _EXIT_SCHEMA = T.StructType([
 ])
 
 
-def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHUNK):
+def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHUNK, flag_col: str = "is_outlier"):
     """A pandas function scanning one chunk from its entry fix.
 
     Everything it uses is defined inside it (or is numpy/pandas), so it is
@@ -125,9 +118,10 @@ def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHU
             entry = (float(first["_e_lon"]), float(first["_e_lat"]), int(first["_e_us"]))
         flags, exit_state = scan(pdf["lon"].to_numpy(float).tolist(), pdf["lat"].to_numpy(float).tolist(),
                                  pdf["_us"].to_numpy(np.int64).tolist(), entry)
-        if want == "flags":
-            return pd.DataFrame({"mid": pdf["mid"].to_numpy(), chunk_col: pdf[chunk_col].to_numpy(),
-                                 "_pos": pdf["_pos"].to_numpy(), "is_outlier": flags})
+        if want == "rows":
+            out = pdf.drop(columns=["_e_lon", "_e_lat", "_e_us", "_us", "_pos"])
+            out[flag_col] = flags
+            return out
         return pd.DataFrame({"mid": [first["mid"]], chunk_col: [first[chunk_col]],
                              "_x_lon": [exit_state[0]], "_x_lat": [exit_state[1]],
                              "_x_us": [exit_state[2]]})
@@ -141,6 +135,8 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     """Add ``is_outlier`` by the sequential rule. Input rows must be distinct.
 
     When no track is split, every chunk starts a track and one pass is final.
+    The pandas function returns the chunk's rows with their flag, so no join
+    back is needed.
     """
     limit = _knots_limit_m_per_us(max_knots)
     had_chunk = CHUNK in pings.columns
@@ -150,21 +146,47 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
         c = chunk_rows(pings, stats=stats, rows_per_chunk=rows_per_chunk)
         df, split = c.df, c.split
     w = Window.partitionBy("mid", CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in TRACK_ORDER])
-    rows = materialize(df.withColumn("_pos", F.row_number().over(w).cast("long")), "sequential_rows")
-    pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
+    numbered = df.withColumn("_pos", F.row_number().over(w).cast("long"))
+    entry_cols = [F.lit(None).cast("double").alias("_e_lon"), F.lit(None).cast("double").alias("_e_lat"),
+                  F.lit(None).cast("long").alias("_e_us")]
+    if split:
+        numbered = materialize(numbered, "sequential_rows")
+        entries = _settle_entries(numbered, limit, max_rounds)
+        source = numbered.join(entries, ["mid", CHUNK], "left")
+    else:
+        # every chunk opens its track, so no entry fix is needed
+        source = numbered.select("*", *entry_cols)
+    # pandas reads NaN as missing, so NaN in a double column travels as a
+    # separate marker and is put back afterwards
+    doubles = [f.name for f in numbered.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    marks = {c: f"_nan_{c}" for c in doubles}
+    source = source.withColumn("_us", F.unix_micros("time")).select(
+        "*", *[F.coalesce(F.isnan(c), F.lit(False)).alias(m) for c, m in marks.items()])
+    fields = [f for f in numbered.schema.fields if f.name != "_pos"]
+    out_schema = T.StructType([*fields, *[T.StructField(m, T.BooleanType()) for m in marks.values()],
+                               T.StructField(name, T.BooleanType())])
+    out = source.groupBy("mid", CHUNK).applyInPandas(
+        _chunk_runner(limit, config.EARTH_RADIUS_M, "rows", flag_col=name), out_schema)
+    out = out.select(*[F.when(F.col(marks[f.name]), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
+                       if f.name in marks else F.col(f.name) for f in fields], name)
+    return out if had_chunk else out.drop(CHUNK)
+
 
-    chunks = rows.groupBy("mid", CHUNK).agg(F.max(F.struct("_pos", "lon", "lat", F.unix_micros("time").alias("us"))).alias("_last"))
+def _settle_entries(rows: DataFrame, limit: float, max_rounds: int) -> DataFrame:
+    """Per chunk, the last fix accepted before it, found by guessing the
+    previous chunk's last fix and rerunning chunks until the guesses hold."""
+    pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
+    chunks = rows.groupBy("mid", CHUNK).agg(
+        F.max(F.struct("_pos", "lon", "lat", F.unix_micros("time").alias("us"))).alias("_last"))
     cw = Window.partitionBy("mid").orderBy(CHUNK)
-    # Guess: each chunk starts from the previous chunk's last fix.
-    entries = chunks.select(
+    entries = materialize(chunks.select(
         "mid", CHUNK,
         F.lag(F.col("_last.lon")).over(cw).alias("_e_lon"),
         F.lag(F.col("_last.lat")).over(cw).alias("_e_lat"),
         F.lag(F.col("_last.us")).over(cw).alias("_e_us"),
-    )
-    entries = materialize(entries, "sequential_entries")
+    ), "sequential_entries")
     exit_runner = _chunk_runner(limit, config.EARTH_RADIUS_M, "exit")
-    for _ in range(max_rounds if split else 0):
+    for _ in range(max_rounds):
         exits = (pts.join(entries, ["mid", CHUNK])
                  .groupBy("mid", CHUNK).applyInPandas(exit_runner, _EXIT_SCHEMA))
         implied = exits.select(
@@ -182,8 +204,4 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
         entries = materialize(joined.select("mid", CHUNK, F.col("_n_lon").alias("_e_lon"),
                                             F.col("_n_lat").alias("_e_lat"), F.col("_n_us").alias("_e_us")),
                               "sequential_entries")
-    flags = (pts.join(entries, ["mid", CHUNK])
-             .groupBy("mid", CHUNK).applyInPandas(_chunk_runner(limit, config.EARTH_RADIUS_M, "flags"), _FLAG_SCHEMA))
-    out = (rows.join(flags, ["mid", CHUNK, "_pos"], "left")
-           .withColumnRenamed("is_outlier", name).drop("_pos"))
-    return out if had_chunk else out.drop(CHUNK)
+    return entries
