@@ -15,6 +15,7 @@ from wakeline import config
 from wakeline.functions.timefn import lookback_cutoff, seconds_between, utc_date
 from wakeline.operators import cleaning
 from wakeline.operators.outliers import flag_speed_outliers
+from wakeline.operators.sequence import track_stats
 from wakeline.schemas import PING_COLUMNS
 from wakeline.sources.tables import TableSet
 
@@ -113,7 +114,10 @@ def ping_cleaning_report(spark: SparkSession, root: str, as_of=config.DEFAULT_AS
     distinct_rows = recent.groupBy(*PING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     inside = F.coalesce(cleaning.in_area(F.col("lon"), F.col("lat")), F.lit(False))
     flagged_outside = distinct_rows.withColumn("_inside", inside)
-    remaining = flag_speed_outliers(flagged_outside.filter("_inside").select(*PING_COLUMNS), max_knots)
+    # chunk statistics from a scan of two columns, a superset of these rows
+    stats = track_stats(pings.select("mid", "time"))
+    remaining = flag_speed_outliers(flagged_outside.filter("_inside").select(*PING_COLUMNS), max_knots,
+                                    stats=stats)
     capped = (F.col("speed") > F.lit(cap)) & ~F.isnan("speed")
     rem_rows = remaining.select("mid", zero.alias("r"), zero.alias("b"), zero.alias("rep"), zero.alias("out"),
                                 one.alias("rem"), F.coalesce(capped, F.lit(False)).cast("long").alias("cap"),
