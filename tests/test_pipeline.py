@@ -15,7 +15,8 @@ from conftest import data_dir, duck_over
 from pyspark.sql import functions as F
 
 from wakeline.plans import feed, fleet, snapshots, tracks, trail
-from wakeline.plans.reference_sql import APPEND_PING_HISTORY, BUILD_TRAIL, STREAM_FEED_VOLUME, STREAM_LATEST_FIX
+from wakeline.plans.reference_sql import (APPEND_PING_HISTORY, BUILD_TRAIL, MAP_LAYERS, STREAM_FEED_VOLUME,
+                                          STREAM_LATEST_FIX)
 from wakeline.sources.publish import committed_versions, latest_version
 from wakeline.sources.tables import MissingColumnsError, TableSet, read_harbours, read_routes
 from wakeline.streaming import pings as ping_streams
@@ -246,3 +247,23 @@ def test_geojson_harbours_and_routes_round_trip(spark, scratch):
     assert sorted((r.harbour, str(r.rings)) for r in got) == sorted((h, str(rings)) for h, rings in want)
     got = read_routes(spark, os.path.join(scratch, "routes.geojsonl")).collect()
     assert sorted((r.route_id, str(r.path)) for r in got) == sorted((r.route_id, str(r.path)) for r in routes)
+
+
+def test_live_layers_resume_and_never_go_back(spark, scratch):
+    folder = data_dir("sf0.001")
+    tables = TableSet(spark, folder)
+    snaps = os.path.join(scratch, "snapshots")
+    base = os.path.join(scratch, "live")
+    snapshots.publish_trail_snapshot(tables, snaps, "2024-11-03 00:00:00")
+    snapshots.publish_trail_snapshot(tables, snaps, "2024-11-10 00:00:00")
+    first = spark_rows(refresh.live_map_layers_over(spark, snaps, base))
+    want, _ = duck_rows(duck_over(folder), MAP_LAYERS)
+    assert first == want
+    # an older version appearing later is not published over the newer one
+    snapshots.publish_trail_snapshot(tables, snaps, "2024-11-01 00:00:00")
+    assert spark_rows(refresh.live_map_layers_over(spark, snaps, base)) == want
+    assert latest_version(spark, os.path.join(base, "out")).key == "20241110T000000Z"
+    # a newer version is picked up after the restart
+    snapshots.publish_trail_snapshot(tables, snaps, "2024-11-17 00:00:00")
+    refresh.live_map_layers_over(spark, snaps, base)
+    assert latest_version(spark, os.path.join(base, "out")).key == "20241117T000000Z"
