@@ -226,3 +226,43 @@ def test_chunks_grow_with_time(spark):
     chunks = [r["_chunk"] for r in rows if r.mid == 1]
     assert chunks == sorted(chunks) and len(set(chunks)) >= 7
     assert {r["_chunk"] for r in rows if r.mid == 2} == {0}
+
+
+def test_exclusions_keep_nulls_and_repeats_then_inclusions_win(spark):
+    ids = spark.createDataFrame([(5,), (5,), (1972,), (1131,), (None,)], "vid bigint")
+    got = sorted((r.vid for r in fleet.include_ids(fleet.exclude_ids(ids)).collect()), key=lambda v: (v is None, v))
+    assert got == [5, 5, 1131, 1131, 2350, None]
+    got = sorted((r.vid for r in fleet.distinct_keys(fleet.include_ids(fleet.exclude_ids(ids)), ["vid"]).collect()),
+                 key=lambda v: (v is None, v))
+    assert got == [5, 1131, 2350, None]
+
+
+def test_landings_join_adds_no_rows_for_repeated_catch_lines(spark):
+    stations = spark.createDataFrame([(1, 5, dt.date(2021, 1, 1), 9), (2, 6, dt.date(2021, 1, 1), 9)], schemas.STATIONS)
+    catches = spark.createDataFrame([(1, 30), (1, 31), (1, 30), (3, 30)], schemas.CATCHES)
+    assert [r.station_id for r in fleet.join_landings(stations, catches).collect()] == [1]
+
+
+def test_restrict_to_keys_matches_null_to_null(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,), (None,)], "vid bigint")
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "vid bigint")
+    got = sorted((r.vid for r in identity.restrict_to_keys(df, keys, "vid").collect()), key=lambda v: (v is None, v))
+    assert got == [1, None, None]
+
+
+def test_trip_remapping_equals_rebasing(spark):
+    df = spark.createDataFrame([(1, 10, 1), (1, 10, 3), (2, 10, 3), (3, 20, 2), (4, None, 2)],
+                               "mid bigint, vid bigint, trip bigint")
+    remapped = identity.remap_trips(df, identity.trip_mapping(df))
+    assert sorted(map(tuple, remapped.collect()), key=repr) == sorted(map(tuple, identity.rebase_trips(df).collect()), key=repr)
+
+
+def test_drop_outliers_removes_flagged_and_unknown(spark):
+    df = spark.createDataFrame([(1, False), (2, True), (3, None)], "mid bigint, is_outlier boolean")
+    assert [r.mid for r in outliers.drop_outliers(df).collect()] == [1]
+
+
+def test_display_names_of_last_positions(spark):
+    df = spark.createDataFrame([("Örn", 1, dt.datetime(2024, 1, 1), 5.0, 90.0, -20.0, 64.0)],
+                               "vessel string, vid bigint, time timestamp, speed double, heading double, lon double, lat double")
+    assert layers.display_last_positions(df).columns == ["Skip", "Nr", "Tími", "Hraði", "Stefna", "lon", "lat"]

@@ -41,6 +41,28 @@ def flag_foreign(registry: DataFrame, lo: int = config.FOREIGN_VID_RANGE[0],
     return registry.select("vid", "vessel", foreign_flag(F.col("vid"), lo, hi).alias("is_foreign"))
 
 
+def join_landings(stations: DataFrame, catches: DataFrame, on=("station_id",)) -> DataFrame:
+    """Landings that have a catch line, once each (a semi join on the landing
+    key: repeated catch lines add no rows)."""
+    return stations.join(catches.select(*on), list(on), "left_semi")
+
+
+def exclude_ids(ids: DataFrame, exclude=config.EXCLUDED_VIDS, col: str = "vid") -> DataFrame:
+    """Remove listed ids; null ids and repeats stay."""
+    return ids.filter(F.col(col).isNull() | ~F.col(col).isin(list(exclude)))
+
+
+def include_ids(ids: DataFrame, include=config.INCLUDED_VIDS, col: str = "vid") -> DataFrame:
+    """Append listed ids (whether or not they are already there)."""
+    extra = ids.sparkSession.createDataFrame([(int(v),) for v in include], f"{col} bigint")
+    return ids.unionByName(extra)
+
+
+def distinct_keys(df: DataFrame, cols) -> DataFrame:
+    """Distinct combinations of the given columns."""
+    return df.select(*cols).distinct()
+
+
 def select_fleet_vessels(stations: DataFrame, catches: DataFrame, since: str = config.LANDINGS_SINCE,
                          gears=config.PELAGIC_GEARS, species=config.PELAGIC_SPECIES,
                          exclude=config.EXCLUDED_VIDS, include=config.INCLUDED_VIDS) -> DataFrame:
@@ -52,11 +74,9 @@ def select_fleet_vessels(stations: DataFrame, catches: DataFrame, since: str = c
     landing without a vessel id gives one null row.
     """
     landed = filter_landings(stations, since, gears).select("station_id", "vid")
-    caught = filter_species(catches, species).select("station_id")
-    ids = landed.join(caught, "station_id", "left_semi").select("vid")
-    ids = ids.filter(F.col("vid").isNull() | ~F.col("vid").isin(list(exclude)))
-    extra = ids.sparkSession.createDataFrame([(int(v),) for v in include], "vid bigint")
-    return ids.unionByName(extra).distinct()
+    caught = filter_species(catches, species)
+    ids = join_landings(landed, caught).select("vid")
+    return distinct_keys(include_ids(exclude_ids(ids, exclude), include), ["vid"])
 
 
 def attach_transponders(vessels: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -40,6 +40,28 @@ def join_valid_at(pings: DataFrame, links: DataFrame, time_col: str = "time",
                          *[F.col(f"_l_{c}").alias(c) for c in link_cols])
 
 
+def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows whose ``on`` value is among ``keys`` (a one-column table), null
+    matching null; repeated keys add no rows. A counted broadcast semi join."""
+    k = bounded_broadcast(keys.select(F.col(keys.columns[0]).alias("_key")).distinct(), "keys")
+    return df.join(k, F.col(on).eqNullSafe(F.col("_key")), "left_semi")
+
+
+def remap_trips(trail: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace ``trip`` through a (trip, vid) -> new trip mapping; rows without
+    a mapping (a null vid among them) get a null trip."""
+    m = bounded_broadcast(mapping.select("trip", "vid", F.col("new_trip").alias("_new_trip")), "trip_mapping")
+    return (trail.join(m, ["trip", "vid"], "left")
+            .withColumn("trip", F.col("_new_trip")).drop("_new_trip").select(*trail.columns))
+
+
+def trip_mapping(trail: DataFrame) -> DataFrame:
+    """Per vessel and trip, the trip rebased on the vessel's lowest trip."""
+    pairs = trail.filter(F.col("vid").isNotNull()).select("vid", "trip").distinct()
+    lowest = pairs.groupBy("vid").agg(F.min("trip").alias("_min"))
+    return pairs.join(lowest, "vid").select("trip", "vid", (F.col("trip") - F.col("_min")).alias("new_trip"))
+
+
 def rebase_trips(trail: DataFrame) -> DataFrame:
     """Renumber trips per vessel: ``trip`` minus the vessel's smallest trip
     over all its rows (all its transponders). Gaps stay; a null ``vid`` gives
@@ -85,7 +107,5 @@ def rebase_and_drop_stale(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: in
 def drop_stale_vessels(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = config.STALE_DAYS) -> DataFrame:
     """Keep the rows of vessels that ``active_vessels`` keeps; the null-vid
     rows stay or go together."""
-    keep = bounded_broadcast(
-        active_vessels(trail, as_of, days).filter("keep").select(F.col("vid").alias("_keep_vid")).distinct(),
-        "active_vessels")
-    return trail.join(keep, F.col("vid").eqNullSafe(F.col("_keep_vid")), "left_semi")
+    keep = active_vessels(trail, as_of, days).filter("keep").select("vid")
+    return restrict_to_keys(trail, keep, "vid")

@@ -113,6 +113,18 @@ def last_positions_recomputed(selection: DataFrame) -> DataFrame:
                     make_point().alias("geometry")))
 
 
+def project_columns(df: DataFrame, keep=None, drop=(), rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep some columns (default all), drop helpers, apply display names."""
+    out = df.select(*keep) if keep is not None else df
+    out = out.drop(*drop) if drop else out
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def display_last_positions(last: DataFrame) -> DataFrame:
+    """The last-position layer under its display names."""
+    return project_columns(last, rename=dict(config.LAST_POSITION_LABELS))
+
+
 def row_label(fields: dict[str, Column | str], sep: str = "<br>") -> Column:
     """Popup text ``name: value`` for each chosen field, in the given order.
 

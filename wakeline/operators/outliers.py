@@ -60,6 +60,11 @@ def flag_speed_outliers(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
     return out if CHUNK in pings.columns else out.drop(CHUNK)
 
 
+def drop_outliers(pings: DataFrame, flag: str = "is_outlier") -> DataFrame:
+    """Remove the rows whose outlier flag is true or null."""
+    return pings.filter(F.coalesce(~F.col(flag), F.lit(False))).drop(flag)
+
+
 def _knots_limit_m_per_us(max_knots: float) -> float:
     return max_knots * config.METRES_PER_NAUTICAL_MILE / 3_600_000_000
 

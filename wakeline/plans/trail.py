@@ -38,7 +38,7 @@ from wakeline.functions.timefn import lookback_cutoff
 from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, layers, trips
 from wakeline.operators.fleet import valid_transponders
-from wakeline.operators.outliers import flag_speed_outliers
+from wakeline.operators.outliers import drop_outliers, flag_speed_outliers
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_table, resolve_rows_per_chunk, track_stats
 from wakeline.operators.sizing import bounded_broadcast, bounded_broadcast_with, materialize
 from wakeline.plans.fleet import clean_fixes, fetch_fleet_pings, fleet_of
@@ -97,7 +97,7 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
     flagged = flag_speed_outliers(clean, max_knots, split=chunked.split)
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(flagged, tables.harbours()))
     segmented = trips.segment_trips(zoned, split=chunked.split)
-    kept = trips.keep_recent_trips(segmented.filter(~F.col("is_outlier")), keep_trips)
+    kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
     linked = identity.join_valid_at(kept, fleet, link_cols=("vid", "vessel", "is_foreign", "d1", "d2"))
     linked = materialize(linked.select(
         *PING_COLUMNS, "max_time", "min_time", "days", "trip", "vid", "vessel", "is_foreign", "d1", "d2"),
