@@ -6,16 +6,20 @@ counts. A window partitioned by transponder alone would put all fixes of a
 high-rate reporter in one task. Instead every transponder's track is cut into
 **chunks** of consecutive time ranges holding about ``rows_per_chunk`` fixes each:
 
-* ``add_chunks`` computes per-transponder row counts and time extents (a
+* ``chunk_rows`` computes per-transponder row counts and time extents (a
   partial aggregation, safe under skew) and gives every row a ``_chunk``
   number that grows with time, so ordering by (chunk, track order) is the
-  track order.
+  track order. It also reports whether any transponder spans several chunks.
 * ``with_neighbours`` takes the previous and next row with a window over
   (transponder, chunk) and patches the first and last row of each chunk from
   a small table of chunk edges (the min and max row of each chunk).
 * ``running_sum`` adds a running or suffix sum the same way: a window inside
   each chunk plus the totals of the earlier or later chunks.
 
+When no transponder spans several chunks (``split=False``) the patching and
+the carried totals are skipped: the chunk window is then the transponder
+window. The key may be any column, a struct of columns included.
+
 Rows of a transponder must be totally ordered by ``order`` up to rows that are
 equal in every column that is compared.
 """
