@@ -8,17 +8,19 @@ import math
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from compare import duck_rows, spark_rows
 from conftest import data_dir, duck_over
 from pyspark.sql import functions as F
 
+from wakeline import schemas
 from wakeline.plans import feed, fleet, snapshots, tracks, trail
 from wakeline.plans.reference_sql import (APPEND_PING_HISTORY, BUILD_TRAIL, MAP_LAYERS, STREAM_FEED_VOLUME,
                                           STREAM_LATEST_FIX)
 from wakeline.sources.publish import committed_versions, latest_version
-from wakeline.sources.tables import MissingColumnsError, TableSet, read_harbours, read_routes
+from wakeline.sources.tables import MissingColumnsError, TableSet, read_harbours, read_routes, read_table
 from wakeline.streaming import pings as ping_streams
 from wakeline.streaming import refresh
 
@@ -267,3 +269,12 @@ def test_live_layers_resume_and_never_go_back(spark, scratch):
     snapshots.publish_trail_snapshot(tables, snaps, "2024-11-17 00:00:00")
     refresh.live_map_layers_over(spark, snaps, base)
     assert latest_version(spark, os.path.join(base, "out")).key == "20241117T000000Z"
+
+
+def test_declared_schema_casts_stored_types_and_ignores_extra_columns(spark, scratch):
+    path = os.path.join(scratch, "registry.parquet")
+    # made-up register rows with a narrower id type and an extra column
+    pq.write_table(pa.table({"vid": pa.array([1, 2], pa.int32()), "vessel": ["A", None], "extra": [1.0, 2.0]}), path)
+    df = read_table(spark, path, schemas.REGISTRY)
+    assert df.schema == schemas.REGISTRY
+    assert sorted((r.vid, r.vessel) for r in df.collect()) == [(1, "A"), (2, None)]
