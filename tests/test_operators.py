@@ -266,3 +266,21 @@ def test_display_names_of_last_positions(spark):
     df = spark.createDataFrame([("Örn", 1, dt.datetime(2024, 1, 1), 5.0, 90.0, -20.0, 64.0)],
                                "vessel string, vid bigint, time timestamp, speed double, heading double, lon double, lat double")
     assert layers.display_last_positions(df).columns == ["Skip", "Nr", "Tími", "Hraði", "Stefna", "lon", "lat"]
+
+
+def test_utc_text_and_dates_ignore_the_session_time_zone(spark):
+    from wakeline.functions.timefn import age_days, iso_utc, utc_date, utc_hour
+    instant = dt.datetime(2024, 11, 9, 23, 58, 12, 145206, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(instant,)], "t timestamp")
+        row = df.select(iso_utc(F.col("t")).alias("text"), utc_date(F.col("t")).alias("day"),
+                        age_days(F.col("t"), "2024-11-10 00:00:00").alias("age"),
+                        F.unix_micros(utc_hour(F.col("t"))).alias("hour_us")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.text == "2024-11-09T23:58:12.145206Z"
+    assert row.day == dt.date(2024, 11, 9)
+    assert row.age == 1
+    assert row.hour_us == int(dt.datetime(2024, 11, 9, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000

@@ -77,6 +77,15 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def iso_utc(ts: Column) -> Column:
-    """ISO 8601 UTC text with microseconds, e.g. ``2024-11-09T23:58:12.145206Z``."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit("UTC"), ts.cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    """ISO 8601 UTC text with microseconds, e.g. ``2024-11-09T23:58:12.145206Z``,
+    built from epoch microseconds so the session time zone plays no part."""
+    us = F.unix_micros(ts)
+    day = F.floor(us / F.lit(MICROS_PER_DAY))
+    rest = us - day * F.lit(MICROS_PER_DAY)
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ",
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.floor(rest / F.lit(MICROS_PER_HOUR)).cast("int"),
+        F.floor((rest % F.lit(MICROS_PER_HOUR)) / F.lit(60 * MICROS_PER_SECOND)).cast("int"),
+        F.floor((rest % F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)).cast("int"),
+        (rest % F.lit(MICROS_PER_SECOND)).cast("int"))
