@@ -19,6 +19,7 @@ from wakeline import schemas
 from wakeline.plans import feed, fleet, snapshots, tracks, trail
 from wakeline.plans.reference_sql import (APPEND_PING_HISTORY, BUILD_TRAIL, MAP_LAYERS, STREAM_FEED_VOLUME,
                                           STREAM_LATEST_FIX)
+from wakeline.plans.trail import run_trail
 from wakeline.sources.publish import committed_versions, latest_version
 from wakeline.sources.tables import MissingColumnsError, TableSet, read_harbours, read_routes, read_table
 from wakeline.streaming import pings as ping_streams
@@ -278,3 +279,17 @@ def test_declared_schema_casts_stored_types_and_ignores_extra_columns(spark, scr
     df = read_table(spark, path, schemas.REGISTRY)
     assert df.schema == schemas.REGISTRY
     assert sorted((r.vid, r.vessel) for r in df.collect()) == [(1, "A"), (2, None)]
+
+
+def test_history_reads_prune_record_dates_before_the_lookback(spark, scratch):
+    folder = data_dir("sf0.001")
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    shutil.copy(f"{folder}/pings.parquet", feed_dir)
+    history, checkpoint = os.path.join(scratch, "history"), os.path.join(scratch, "checkpoint")
+    ping_streams._run(ping_streams.ingest_pings(ping_streams.ping_stream(spark, feed_dir), history, checkpoint))
+    run = run_trail(TableSet(spark, folder), pings=ping_streams.read_history(spark, history))
+    want, _ = duck_rows(duck_over(folder), BUILD_TRAIL)
+    assert spark_rows(run.trail) == want
+    scan = ping_streams.read_history(spark, history).filter(F.col("rec_date") >= F.lit("2024-09-10").cast("date"))
+    assert "PartitionFilters: [isnotnull(rec_date" in _plan(scan)

@@ -87,8 +87,13 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
     if pings is None:
         raw = fetch_fleet_pings(tables, fleet, as_of, months)
     else:
+        cutoff = lookback_cutoff(as_of, months)
+        if "rec_date" in pings.columns:
+            # a history partitioned by the record date: the implied date
+            # filter lets Spark skip every partition before the lookback
+            pings = pings.filter(F.col("rec_date") >= F.lit(cutoff.date()))
         raw = nan_to_null(pings.select(*PING_COLUMNS)
-                          .filter(F.col("rectime") >= F.lit(lookback_cutoff(as_of, months)))
+                          .filter(F.col("rectime") >= F.lit(cutoff))
                           .join(F.broadcast(valid_transponders(fleet)), "mid", "left_semi"))
     clean = materialize(clean_fixes(raw, as_of), "clean_fixes")
     chunked = clean_with_extent(clean, rows_per_chunk)
