@@ -60,3 +60,17 @@ def test_overlapping_assignments_with_one_row_chunks(spark, folder):
         assert got == want, diff(got, want)
     finally:
         spark.conf.unset(ROWS_PER_CHUNK_SETTING)
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "17"])
+def test_results_do_not_depend_on_partition_count(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        folder = data_dir("sf0.001")
+        for name in ("build_trail", "harbour_visits"):
+            got = spark_rows(SEQUENCE_JOBS[name](spark, folder))
+            want, _ = duck_rows(duck_over(folder), REFERENCE_SQL[name])
+            assert got == want, (name, diff(got, want))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
