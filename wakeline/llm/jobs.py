@@ -4,8 +4,10 @@ operator and returns its result as a table of ids and figures."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.llm.near_duplicates import near_duplicates
+from wakeline.llm.repeated_passages import remove_repeated_passages
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -15,3 +17,10 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the documents, on shingles of four words."""
     return near_duplicates(_read(spark, root, "documents"), shingle_words=4)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document keeps once passages of 13 words or more
+    that an earlier document holds are gone, with a digest of what is left."""
+    left = remove_repeated_passages(_read(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

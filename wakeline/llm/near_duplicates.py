@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.components import connected_components
 from wakeline.llm.words import hashed_texts, mixed
-from wakeline.operators.sizing import materialize
+from wakeline.operators.sizing import bounded_broadcast, materialize
 
 #: Words in a shingle, and the least similarity (Jaccard, in hundredths) of a link.
 SHINGLE_WORDS = 5
@@ -134,7 +134,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     members = materialize(members.select("bucket", "doc_id").join(reach, "doc_id"), "members")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    candidates = bounded_broadcast(members.select("doc_id").distinct(), "candidate-ids")
+    texts = materialize(texts.join(candidates, "doc_id", "left_semi"), "candidates")
 
     links, groups = None, None
     for turn in count():
