@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_duplicates import near_duplicates
 from wakeline.llm.repeated_passages import remove_repeated_passages
 
@@ -24,3 +25,8 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     that an earlier document holds are gone, with a digest of what is left."""
     left = remove_repeated_passages(_read(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return mix_sources(_read(spark, root, "documents")).drop("copies")
