@@ -84,11 +84,7 @@ def shared_hashes(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterabl
         if not known.all():
             mask, _ = _repeats(hashes, ids, smaller)
             hashes, ids = hashes[mask], ids[mask]
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.empty(0, np.int64)
-        return pa.table({"doc_id": pa.array(ids[starts]), "hashes": pa.ListArray.from_arrays(
-            np.append(starts, len(ids)).astype(np.int32), pa.array(hashes.view(np.int64)))})
-
-    met = docs.mapInArrow(pack, _PACKED).groupBy("slice").applyInArrow(meet, "doc_id long, hashes array<long>")
-    return met.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        return pa.table({"doc_id": ids, "hash": hashes.view(np.int64)})
+
+    met = docs.mapInArrow(pack, _PACKED).groupBy("slice").applyInArrow(meet, "doc_id long, hash long")
+    return met.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
