@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.decontamination import find_benchmark_passages
+from wakeline.llm.licences import find_licences
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_duplicates import near_duplicates
+from wakeline.llm.pseudonyms import pseudonymize
 from wakeline.llm.repeated_passages import remove_repeated_passages
 
 
@@ -30,3 +33,19 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mix_sources(_read(spark, root, "documents")).drop("copies")
+
+
+def documents_with_pseudonyms(spark: SparkSession, root: str, key: str = "wakeline") -> DataFrame:
+    """Every document with its private data replaced. A real corpus needs its own secret key."""
+    out = pseudonymize(_read(spark, root, "documents").select("doc_id", "text"), key, count_column="n_replaced")
+    return out.select("doc_id", "n_replaced", "text")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states."""
+    return find_licences(_read(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    return find_benchmark_passages(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
