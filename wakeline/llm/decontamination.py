@@ -21,19 +21,23 @@ OVERLAP_WORDS, AGREEMENT = 13, 80
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    bare = F.btrim(F.lower(text), F.lit(" \t\n\v\f\r"))
+    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
 
 
-def _seeds(table: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """A row for each place of ``words`` and each mask: ``at`` (from 0) and ``seed``."""
+def _seeds(table: DataFrame, masks: tuple[str, ...], *keep: str) -> DataFrame:
+    """``keep``, ``at`` (a place in ``words``, from 0) and ``seed`` for each place and mask."""
+    hashed = table.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashed"))
 
     def seed(at: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(n), *[F.get("words", at + k) for k, mark in enumerate(mask) if mark == "1"])
+        return F.array(*[F.xxhash64(F.lit(n), *[F.get("hashed", at + k) for k, mark in enumerate(mask) if mark == "1"])
                          for n, mask in enumerate(masks)])
 
-    places = F.size("words") - len(masks[0])
-    seeds = F.when(places >= 0, F.transform(F.sequence(F.lit(0), F.greatest(places, F.lit(0))), seed))
-    return table.select("*", F.posexplode(seeds).alias("at", "both")).select("*", F.explode("both").alias("seed")).drop("both")
+    places = F.size("hashed") - len(masks[0])
+    seeds = F.when(places >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(places, F.lit(0))), seed)))
+    # Only short columns may pass through here: each is copied for every seed.
+    return hashed.select(*keep, F.posexplode(seeds).alias("place", "seed")).select(
+        *keep, F.floor(F.col("place") / len(masks)).cast("int").alias("at"), "seed")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -48,16 +52,22 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     and items that are null or have fewer words than a mask match nothing, and
     neither do rows with a null id. Other columns are not read.
     """
-    items = benchmark.select(F.col(item_column).cast("long").alias("item_id"), _words(F.col(item_text_column)).alias("words"))
-    items = _seeds(items.filter("item_id IS NOT NULL"), masks)
-    start = F.greatest(F.least(F.col("at"), F.size("words") - overlap_words), F.lit(0))
-    items = items.select("item_id", "seed", (F.col("at") - start).alias("back"),
-                         F.slice("words", start + 1, overlap_words).alias("passage")).dropDuplicates(["item_id", "seed", "back"])
-    items = bounded_broadcast(items, "benchmark-seeds", max_rows=1_000_000)
-
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _words(F.col(text_column)).alias("words"))
-    hits = _seeds(texts.filter("doc_id IS NOT NULL"), masks).join(items, "seed").filter(F.col("at") >= F.col("back"))
-    aligned = F.slice("words", F.col("at") - F.col("back") + 1, overlap_words)
-    equal = F.size(F.filter(F.zip_with("passage", aligned, lambda a, b: a == b), lambda same: same))
-    return (hits.filter(100 * equal >= agreement * F.size("passage"))
-            .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("hits")))
+    items = benchmark.select(F.col(item_column).cast("long").alias("item_id"), _words(F.col(item_text_column)).alias("item_words"))
+    items = items.filter("item_id IS NOT NULL")
+    seeds = _seeds(items.withColumnRenamed("item_words", "words"), masks, "item_id").withColumnRenamed("at", "item_at").distinct()
+    seeds = bounded_broadcast(seeds, "benchmark-seeds", max_rows=1_000_000)
+
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _words(F.col(text_column)).alias("words")).filter("doc_id IS NOT NULL")
+    # One row for each way in which a document and an item line up.
+    lined_up = (_seeds(texts, masks, "doc_id").join(seeds, "seed")
+                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+                .agg(F.collect_set("item_at").alias("places")))
+
+    def agrees(at: Column) -> Column:
+        start = F.greatest(F.least(at, F.size("item_words") - overlap_words), -F.col("shift"), F.lit(0)) + 1
+        passage = F.slice("item_words", start, overlap_words)
+        pairs = F.zip_with(passage, F.slice("words", start + F.col("shift"), overlap_words), lambda a, b: a == b)
+        return 100 * F.size(F.filter(pairs, lambda same: same)) >= agreement * F.least(F.size("item_words"), F.lit(overlap_words))
+
+    return (lined_up.join(items, "item_id").join(texts, "doc_id").filter(F.exists("places", agrees))
+            .groupBy("doc_id", "item_id").agg(F.sum(F.size("places")).alias("hits")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.decontamination import find_benchmark_passages
+from wakeline.llm.languages import fit_languages, label_languages
 from wakeline.llm.licences import find_licences
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_duplicates import near_duplicates
@@ -49,3 +50,12 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     return find_benchmark_passages(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document. A third of the documents, picked by a
+    checksum of their id, is held out from what the labels are learned from."""
+    docs = _read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_languages(docs.filter(~held_out))
+    return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
