@@ -11,8 +11,10 @@ from wakeline.llm.languages import fit_languages, label_languages
 from wakeline.llm.licences import find_licences
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_duplicates import near_duplicates
+from wakeline.llm.neighbours import nearest_neighbours
 from wakeline.llm.pseudonyms import pseudonymize
 from wakeline.llm.repeated_passages import remove_repeated_passages
+from wakeline.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -59,3 +61,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = fit_languages(docs.filter(~held_out))
     return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+#: Toxicity categories in the order of the chain, as conditions on the labels.
+CATEGORIES = {"p_low_quality": "quality = 0", "p_toxic": "toxic = 1"}
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of low quality and toxic, learned from the labelled ones."""
+    docs = _read(spark, root, "documents")
+    chain = fit_toxicity(docs, _read(spark, root, "labels"), CATEGORIES)
+    return score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(_read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     A document's size is its number of words (runs of characters other than
     ASCII white space; null text: 0). Returns one row per input row:
-    ``doc_id``, ``size``, ``source_size``, ``target`` (its source's, see
+    ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (its source's, see
     ``source_targets``), ``copies`` and ``taken`` (size times copies). A
     source's taken words differ from its target by at most half its largest
     document. Documents without a source form one of their own. The choice
@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.xxhash64(id_column).alias("key"))
     sized = materialize(sized, "document-sizes")
     sources = bounded_broadcast(source_targets(sized, weights, share, most), "source-targets")
-    sized = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
+    sized = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
     open_to = sources.filter("source_size > 0").select(
         "number", (F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")).alias("left"))
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     extra = (F.col("key") < F.col("edge_key")) | (F.col("key") == F.col("edge_key")) & F.col("edge_in")
     copies = F.when(F.col("source_size") > 0, whole + F.coalesce(extra, F.lit(False)).cast("int")).otherwise(0).cast("int")
     return (sized.join(last, "number", "left").withColumn("copies", F.least(copies, F.lit(most)))
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def _boundary(rows: DataFrame, shift: int) -> DataFrame:
