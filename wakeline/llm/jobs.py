@@ -14,6 +14,7 @@ from wakeline.llm.near_duplicates import near_duplicates
 from wakeline.llm.neighbours import nearest_neighbours
 from wakeline.llm.pseudonyms import pseudonymize
 from wakeline.llm.repeated_passages import remove_repeated_passages
+from wakeline.llm.repeated_strings import remove_repeated_strings
 from wakeline.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -77,3 +78,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_neighbours(_read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document keeps once strings of 400 bytes or more
+    that occur again anywhere are gone, with a digest of what is left."""
+    left = remove_repeated_strings(_read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))

@@ -28,17 +28,15 @@ def slice_count(docs: DataFrame, text: str) -> int:
 
 
 def _repeats(hashes: np.ndarray, ids: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the entries that another document (``smaller``: one with a
-    smaller id) holds too, and of one entry with the smallest id for each hash."""
+    """Masks of the entries whose hash occurs again (``smaller``: with a smaller
+    id), and of one entry with the smallest id for each hash."""
     order = np.lexsort((ids, hashes))
     h, d = hashes[order], ids[order]
     new = np.ones(len(h), bool)
     new[1:] = h[1:] != h[:-1]
     group = np.cumsum(new) - 1
     firsts = np.flatnonzero(new)
-    found = d > d[firsts][group]
-    if not smaller and len(h):
-        found = np.logical_or.reduceat(found, firsts)[group]
+    found = d > d[firsts][group] if smaller else np.bincount(group, minlength=1)[group] > 1
     repeated, first = np.empty(len(h), bool), np.empty(len(h), bool)
     repeated[order], first[order] = found, new
     return repeated, first
@@ -46,10 +44,11 @@ def _repeats(hashes: np.ndarray, ids: np.ndarray, smaller: bool) -> tuple[np.nda
 
 def shared_hashes(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
                   slices: int, smaller: bool) -> DataFrame:
-    """For each document the hashes that another document holds too.
+    """For each document the hashes that occur again.
 
-    ``hashes_of`` yields (id, distinct hashes) for the documents of a batch.
-    With ``smaller``, only a document with a smaller id counts. Returns
+    ``hashes_of`` yields (id, hashes) for the documents of a batch; a hash that
+    it yields twice for one document occurs again. With ``smaller``, only
+    documents with a smaller id count. Returns
     ``doc_id`` and ``hashes``; documents without any are left out.
     """
 
