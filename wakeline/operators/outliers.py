@@ -134,7 +134,7 @@ def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHU
 
 
 def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
-                                   rows_per_chunk: int | None = None, max_rounds: int = 1000,
+                                   rows_per_chunk: int | None = None,
                                    name: str = "is_outlier", stats: DataFrame | None = None,
                                    split: bool | None = None) -> DataFrame:
     """Add ``is_outlier`` by the sequential rule. Input rows must be distinct.
@@ -156,7 +156,7 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
                   F.lit(None).cast("long").alias("_e_us")]
     if split:
         numbered = materialize(numbered, "sequential_rows")
-        entries = _settle_entries(numbered, limit, max_rounds)
+        entries = _settle_entries(numbered, limit)
         source = numbered.join(entries, ["mid", CHUNK], "left")
     else:
         # every chunk opens its track, so no entry fix is needed
@@ -177,9 +177,11 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     return out if had_chunk else out.drop(CHUNK)
 
 
-def _settle_entries(rows: DataFrame, limit: float, max_rounds: int) -> DataFrame:
+def _settle_entries(rows: DataFrame, limit: float) -> DataFrame:
     """Per chunk, the last fix accepted before it, found by guessing the
-    previous chunk's last fix and rerunning chunks until the guesses hold."""
+    previous chunk's last fix and rerunning chunks until the guesses hold.
+
+    Every round settles at least one more chunk of each track, so this ends."""
     pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
     chunks = rows.groupBy("mid", CHUNK).agg(
         F.max(F.struct("_pos", "lon", "lat", F.unix_micros("time").alias("us"))).alias("_last"))
@@ -191,7 +193,7 @@ def _settle_entries(rows: DataFrame, limit: float, max_rounds: int) -> DataFrame
         F.lag(F.col("_last.us")).over(cw).alias("_e_us"),
     ), "sequential_entries")
     exit_runner = _chunk_runner(limit, config.EARTH_RADIUS_M, "exit")
-    for _ in range(max_rounds):
+    while True:
         exits = (pts.join(entries, ["mid", CHUNK])
                  .groupBy("mid", CHUNK).applyInPandas(exit_runner, _EXIT_SCHEMA))
         implied = exits.select(

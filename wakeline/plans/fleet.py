@@ -13,10 +13,6 @@ from wakeline.operators.sizing import bounded_broadcast
 from wakeline.schemas import PING_COLUMNS
 from wakeline.sources.tables import TableSet, read_pings
 
-# Up to this many fleet transponders are pushed to the ping source as a
-# literal IN list; more become a semi join.
-ISIN_LIMIT = 1000
-
 
 def select_fleet_vessels(spark: SparkSession, root: str) -> DataFrame:
     """Vessel ids to track, from landings of pelagic catch with pelagic gear."""
@@ -58,19 +54,14 @@ def overlapping_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_fleet_pings(tables: TableSet, fleet: DataFrame, as_of=config.DEFAULT_AS_OF,
-                      months: int = config.LOOKBACK_MONTHS, isin_limit: int = ISIN_LIMIT) -> DataFrame:
+                      months: int = config.LOOKBACK_MONTHS) -> DataFrame:
     """Raw fixes of the fleet's transponders recorded in the lookback.
 
-    The transponder list is small (one entry per fleet transponder); when it
-    has at most ``isin_limit`` ids it is sent to the Parquet scan as an IN
-    filter, otherwise it becomes a semi join. The record-time filter always
-    reaches the scan. NaN is read as null.
+    The range of transponder ids and the record-time filter reach the scan; a
+    semi join then keeps the fleet's own. NaN is read as null.
     """
-    mids = fleet_ops.valid_transponders(fleet)
-    sample = [r["mid"] for r in mids.limit(isin_limit + 1).collect()]
-    source = mids if len(sample) > isin_limit else sample
-    return read_pings(tables.spark, tables.path("pings"), mids=source,
-                      since=lookback_cutoff(as_of, months), isin_limit=isin_limit)
+    mids = bounded_broadcast(fleet_ops.valid_transponders(fleet), "fleet_transponders")
+    return read_pings(tables.spark, tables.path("pings"), mids=mids, since=lookback_cutoff(as_of, months))
 
 
 def load_fleet_pings(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF,

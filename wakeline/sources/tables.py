@@ -57,15 +57,13 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 def read_pings(spark: SparkSession, source: str | dict, mids: DataFrame | Iterable[int] | None = None,
-               since=None, normalize_nan: bool = True, isin_limit: int = 1000) -> DataFrame:
+               since=None, normalize_nan: bool = True) -> DataFrame:
     """Read position fixes, restricted at the source to some transponders and
     to fixes recorded at or after ``since``.
 
     ``source`` is a Parquet path or a dict of JDBC options (``url``,
-    ``dbtable``, ...). A short literal id list becomes an ``IN`` filter that the
-    source evaluates; a DataFrame of ids (or a long list) becomes a left semi
-    join, which Spark plans as a broadcast or shuffled semi join by the size of
-    the id table. The record-time filter always reaches the source.
+    ``dbtable``, ...). The range of the ids and the record-time filter reach the
+    source, however many ids there are; a left semi join keeps the wanted ones.
     """
     if isinstance(source, dict):
         df = spark.read.format("jdbc").options(**source).load()
@@ -75,15 +73,12 @@ def read_pings(spark: SparkSession, source: str | dict, mids: DataFrame | Iterab
     if since is not None:
         df = df.filter(F.col("rectime") >= F.lit(since))
     if mids is not None:
-        if isinstance(mids, DataFrame):
-            df = df.join(mids.select(F.col(mids.columns[0]).alias("mid")).distinct(), "mid", "left_semi")
-        else:
-            ids = sorted({int(m) for m in mids})
-            if len(ids) <= isin_limit:
-                df = df.filter(F.col("mid").isin(ids))
-            else:
-                id_df = spark.createDataFrame([(i,) for i in ids], "mid bigint")
-                df = df.join(id_df, "mid", "left_semi")
+        if not isinstance(mids, DataFrame):
+            mids = spark.createDataFrame([(i,) for i in sorted({int(m) for m in mids})], "mid bigint")
+        mids = mids.select(F.col(mids.columns[0]).alias("mid"))
+        low, high = mids.agg(F.min("mid"), F.max("mid")).first()
+        in_range = F.lit(False) if low is None else F.col("mid").between(low, high)
+        df = df.filter(in_range).join(mids, "mid", "left_semi")
     if normalize_nan:
         df = nan_to_null(df)
     return df
@@ -106,18 +101,19 @@ _GEOJSON_FEATURE = T.StructType([
 
 
 def _geojson_features(spark: SparkSession, path: str) -> DataFrame:
-    """GeoJSON features from newline-delimited Feature objects or from
-    FeatureCollection documents, with coordinates kept as JSON text."""
+    """The features of GeoJSON files, each once, with coordinates kept as JSON
+    text. A file holds a FeatureCollection or a Feature, in any layout, or one
+    Feature on each line."""
     text = spark.read.text(path, wholetext=True).select(F.trim("value").alias("doc"))
-    docs = text.select(F.from_json("doc", T.StructType([
+    collection = F.from_json("doc", T.StructType([
         T.StructField("type", T.StringType()),
-        T.StructField("features", T.ArrayType(_GEOJSON_FEATURE))])).alias("d"), "doc")
-    collections = docs.filter(F.col("d.type") == "FeatureCollection").select(F.explode("d.features").alias("f"))
-    lines = (spark.read.text(path).select(F.trim("value").alias("line"))
-             .filter(F.col("line").startswith("{") & F.col("line").contains('"Feature"')
-                     & ~F.col("line").contains('"FeatureCollection"'))
-             .select(F.from_json("line", _GEOJSON_FEATURE).alias("f")))
-    return collections.unionByName(lines).select("f.*")
+        T.StructField("features", T.ArrayType(_GEOJSON_FEATURE))]))
+    lines = F.filter(F.transform(F.split("doc", "\r?\n"), F.trim), lambda line: line != "")
+    parsed = F.transform(lines, lambda line: F.from_json(line, _GEOJSON_FEATURE))
+    by_line = F.forall(parsed, lambda f: F.coalesce(f["type"] == "Feature", F.lit(False)))
+    features = (F.when(F.col("c.type") == "FeatureCollection", F.col("c.features"))
+                .when(by_line, parsed).otherwise(F.array(F.from_json("doc", _GEOJSON_FEATURE))))
+    return text.select("doc", collection.alias("c")).select(F.explode(features).alias("f")).select("f.*")
 
 
 def _is_geojson(path: str) -> bool:

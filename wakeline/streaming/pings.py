@@ -39,9 +39,13 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
+#: Files are taken in whatever their modification time: backfills bring old ones.
+ANY_AGE = "36500d"
+
+
 def ping_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ping feed read as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.PINGS)
+    reader = spark.readStream.schema(schemas.PINGS).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, path))

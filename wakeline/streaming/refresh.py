@@ -28,7 +28,7 @@ from wakeline.plans.trail import default_selection
 from wakeline.session import work_dir
 from wakeline.sources.publish import MANIFESTS, latest_version, parse_manifest, publish, read_part
 from wakeline.sources.tables import TableSet
-from wakeline.streaming.pings import _run, ingest_pings, ping_stream, read_history
+from wakeline.streaming.pings import ANY_AGE, _run, ingest_pings, ping_stream, read_history
 
 
 def refresh_from_stream(tables: TableSet, stream: DataFrame, history: str, checkpoint: str,
@@ -63,7 +63,9 @@ def _layers_publisher(spark: SparkSession, snapshots: str, out: str, mids, max_t
             return
         newest = max((parse_manifest(t) for t in texts), key=lambda v: (v.key, v.committed_us))
         done = latest_version(spark, out)
-        if done is not None and done.key >= newest.key:
+        # Each manifest arrives once, so one with the key of the current layers
+        # is that version published again.
+        if done is not None and done.key > newest.key:
             return
         trail = read_part(spark, newest, "trail")
         directory = read_part(spark, newest, "directory")
@@ -76,7 +78,7 @@ def watch_snapshots(spark: SparkSession, snapshots: str, out: str, checkpoint: s
                     max_trip: int = 0, available_now: bool = True, processing_time: str | None = None):
     """Start the stream that keeps ``out`` equal to the map layers of the
     newest complete snapshot version."""
-    manifests = (spark.readStream.schema(MANIFEST_SCHEMA).option("wholetext", "true")
+    manifests = (spark.readStream.schema(MANIFEST_SCHEMA).option("wholetext", "true").option("maxFileAge", ANY_AGE)
                  .text(f"{snapshots.rstrip('/')}/{MANIFESTS}"))
     writer = (manifests.writeStream.foreachBatch(_layers_publisher(spark, snapshots, out, mids, max_trip))
               .option("checkpointLocation", checkpoint))
