@@ -284,3 +284,21 @@ def test_utc_text_and_dates_ignore_the_session_time_zone(spark):
     assert row.day == dt.date(2024, 11, 9)
     assert row.age == 1
     assert row.hour_us == int(dt.datetime(2024, 11, 9, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_assignment_gaps(spark):
+    fixes = [ping(1, h) for h in (0, 24, 25, 48, 49, 49)] + [ping(2, 5), ping(9, 5)]
+    links = [(1, hours(24), hours(30)), (1, hours(40), hours(48)), (1, None, hours(900)), (1, hours(90), hours(80)), (2, hours(0), None)]
+    got = fleet.assignment_gaps(spark.createDataFrame([(1,), (2,), (3,)], "mid long"),
+                                spark.createDataFrame(links, "mid long, d1 timestamp, d2 timestamp"), pings_df(spark, fixes))
+    rows = {r.mid: (r.n_before, r.n_after, r.n_unbounded, r.first_time is None) for r in got.collect()}
+    assert rows == {1: (1, 1, 0, False), 2: (0, 0, 1, False), 3: (0, 0, 0, True)}
+
+
+def test_last_position_labels_escape_names_and_keep_nulls(spark):
+    rows = [("<b>Ægir & Co</b>", 7, hours(0), 5.5, None, -20.25, 64.0), (None, None, hours(0), None, 1.0, None, None)]
+    last = spark.createDataFrame(rows, "vessel string, vid long, time timestamp, speed double, heading double, lon double, lat double")
+    one, two = (r.label for r in layers.last_position_labels(last).collect())
+    assert one == ("Skip: &lt;b&gt;Ægir &amp; Co&lt;/b&gt;<br>Nr: 7<br>Tími: 2024-10-01T00:00:00.000000Z<br>Hraði: 5.5<br>Stefna: "
+                   "<br>lon: -20.25<br>lat: 64.0")
+    assert [part.split(":")[0] for part in two.split("<br>")] == ["Skip", "Nr", "Tími", "Hraði", "Stefna", "lon", "lat"]

@@ -158,3 +158,28 @@ def overlapping_assignments(assignments: DataFrame) -> DataFrame:
                     "vid_b", "d1_b", "d2_b",
                     F.greatest("d1", "d1_b").alias("overlap_start"),
                     F.least("d2", "d2_b").alias("overlap_end")))
+
+
+def assignment_gaps(transponders: DataFrame, assignments: DataFrame, pings: DataFrame) -> DataFrame:
+    """Per transponder, its fixes before the first assignment began and after
+    the last one ended, to find links that the register must extend.
+
+    Assignments with a missing bound, or that end before they begin, cover no
+    fix. A transponder without any other has all its fixes in ``n_unbounded``.
+    Repeated rows count once.
+    """
+    bounds = (assignments.filter("d1 <= d2").groupBy("mid")
+              .agg(F.min("d1").alias("first_d1"), F.max("d2").alias("last_d2")))
+    bounds = transponders.select("mid").distinct().join(bounds, "mid", "left")
+    fixes = pings.join(transponders.select("mid"), "mid", "left_semi").distinct().select("mid", "time")
+    # One row for each transponder and time first, so the join does not carry every fix of a busy one.
+    times = fixes.groupBy("mid", "time").count()
+
+    def fixes_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0)).cast("long")
+
+    return (bounds.join(times, "mid", "left").groupBy("mid", "first_d1", "last_d2").agg(
+        fixes_where(F.col("time") < F.col("first_d1")).alias("n_before"),
+        fixes_where(F.col("time") > F.col("last_d2")).alias("n_after"),
+        fixes_where(F.col("first_d1").isNull()).alias("n_unbounded"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time")))

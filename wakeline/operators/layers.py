@@ -125,15 +125,23 @@ def display_last_positions(last: DataFrame) -> DataFrame:
     return project_columns(last, rename=dict(config.LAST_POSITION_LABELS))
 
 
+def escape_html(text: Column) -> Column:
+    """Text whose characters show as they are in HTML."""
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
 def row_label(fields: dict[str, Column | str], sep: str = "<br>") -> Column:
     """Popup text ``name: value`` for each chosen field, in the given order.
 
     Times print as ISO 8601 UTC; doubles as written; nulls as empty text.
+    Values are escaped for HTML.
     """
     parts = []
     for name, value in fields.items():
         col = F.col(value) if isinstance(value, str) else value
-        parts.append(F.concat(F.lit(f"{name}: "), F.coalesce(col.cast("string"), F.lit(""))))
+        parts.append(F.concat(F.lit(f"{name}: "), F.coalesce(escape_html(col.cast("string")), F.lit(""))))
     return F.concat_ws(sep, *parts)
 
 
@@ -147,6 +155,13 @@ def point_labels(points: DataFrame, fields: dict[str, Column | str] | None = Non
     return points.withColumn("label", row_label(fields))
 
 
+def last_position_labels(last: DataFrame) -> DataFrame:
+    """``vessel``, ``vid``, ``time`` and popup ``label`` of each last position."""
+    fields = {caption: column for column, caption in config.LAST_POSITION_LABELS.items()} | {"lon": "lon", "lat": "lat"}
+    fields[config.LAST_POSITION_LABELS["time"]] = iso_utc(F.col("time"))
+    return last.select("vessel", "vid", "time", row_label(fields).alias("label"))
+
+
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, 3, ... in a total order without one-task windows.
 

@@ -119,3 +119,10 @@ def unmatched_fleet_pings(spark: SparkSession, root: str, as_of=config.DEFAULT_A
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((F.col("_matches") == 0).cast("long")).alias("n_unmatched"),
         F.sum((F.col("_matches") >= 2).cast("long")).alias("n_multi"))
+
+
+def assignment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet transponders' fixes outside the span of their assignments."""
+    t = TableSet(spark, root)
+    mids = bounded_broadcast(fleet_ops.valid_transponders(fleet_of(t)), "fleet_transponders")
+    return fleet_ops.assignment_gaps(mids, t.assignments(), t.pings())

@@ -175,6 +175,12 @@ def last_positions(spark: SparkSession, root: str, mids=None, max_trip: int = 0,
     return layers.last_positions(select_trail(spark, root, mids, max_trip, as_of))
 
 
+def last_position_labels(spark: SparkSession, root: str, mids=None, max_trip: int = 0,
+                         as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Popup label text for each last position."""
+    return layers.last_position_labels(last_positions(spark, root, mids, max_trip, as_of))
+
+
 def last_positions_recomputed(spark: SparkSession, root: str, mids=None, max_trip: int = 0,
                               as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Each selected transponder's latest surviving fix."""
