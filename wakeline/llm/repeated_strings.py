@@ -81,9 +81,11 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                                               anchor.view(np.int64), whole.view(np.int64))], ["key", "first", "last", "anchor", "whole"])
 
     runs = docs.select("key", "text").mapInArrow(find_runs, "key long, first int, last int, anchor long, whole long")
+    runs = runs.filter("anchor IS NOT NULL AND whole IS NOT NULL")  # always so; the joins below would add it to some uses only
     # Counting comes first, so a run that a third of all texts hold is one row for each task.
     kinds = runs.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first")).alias("example"))
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("all")).filter("all > 1")
+    # Counting the examples, never null, keeps both uses of the counts alike, so Spark computes and shuffles them once.
+    mixed = kinds.groupBy("anchor").agg(F.count("example").alias("kinds"), F.sum("copies").alias("all")).filter("all > 1")
     kinds = kinds.join(mixed, "anchor").select("anchor", "whole", "copies", "example", "kinds")
     told = runs.join(kinds, ["anchor", "whole"]).select(
         "key", "first", "last", (F.col("copies") > 1).alias("repeated"),
