@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from wakeline.llm.components import connected_components
-from wakeline.llm.near_duplicates import near_duplicates
+from wakeline.llm.near_duplicates import near_duplicates, parity_sketch
 
 
 def expected(rows, size):
@@ -45,6 +47,35 @@ def test_groups_equal_those_of_all_pairs(documents, prose):
     assert got == expected(rows, 4)
 
 
+def test_similar_pairs_among_many_looser_copies_are_linked(documents, prose):
+    """Copies too far apart to link share buckets with a few that are close."""
+    rng = random.Random(8)
+    base, rows = prose(1, 200).split(), []
+    for k in range(300):
+        words = list(base)
+        for at in rng.sample(range(200), 6):
+            words[at] = f"own{k}x{at}"
+        rows.append((2 * k, " ".join(words)))
+        if k % 10 == 0:
+            words[rng.randrange(200)] = f"more{k}"
+            rows.append((2 * k + 1, " ".join(words)))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(rows), shingle_words=4).collect()}
+    want = expected(rows, 4)
+    assert got == want
+    assert len({group for _, group, _ in want.values()}) > 150
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_the_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 40, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[size // 3:], rng.integers(0, 1 << 63, size // 5, dtype=np.uint64)]))
+        apart = len(np.setxor1d(one, other))
+        bits = np.unpackbits((parity_sketch(one) ^ parity_sketch(other)).view(np.uint8)).sum()
+        assert bits <= apart
+        assert (bits > 0) == (apart > 0)
+
+
 def test_odd_tables(documents, spark):
     assert near_duplicates(documents([])).count() == 0
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")]

@@ -11,7 +11,10 @@ centre. Documents with equal sets are one member from the start. The first
 centre is the member that shares most buckets with others, which is the one
 nearest to all of them. Later passes take other centres in buckets whose
 members are not all connected yet, and end when a pass finds no further link.
-Every link is confirmed on the full shingle sets.
+By then nearly all members of a bucket are one group. The few outside it are
+compared with every member of another group, so no link depends on which
+members were centres. A parity sketch rules out most of these pairs inside the
+join, and never a link. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.components import connected_components
@@ -37,6 +40,9 @@ SIMILARITY = 80
 #: probability over 0.9999.
 BANDS, BAND_BINS = 25, 5
 
+#: Bits of a parity sketch, and the pairs that one task's share of a bucket compares by it.
+SKETCH_BITS, SHARE_PAIRS = 1024, 4_000_000
+
 
 @lru_cache
 def _lenders(bins: int) -> np.ndarray:
@@ -66,31 +72,48 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(windows)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` bits in 64-bit words, each telling whether an odd number of shingles falls on it.
+
+    A shingle in only one of two sets flips one bit, so two sketches never
+    differ in more bits than the sets differ in shingles.
+    """
+    hits = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((hits & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(filled: np.ndarray, rows: list[np.ndarray]) -> pa.Array:
+    """A list column of ``rows``, all of one length, at the ``filled`` places; empty lists elsewhere."""
+    ends = np.cumsum(filled) * (len(rows[0]) if rows else 0)
+    values = np.concatenate(rows).view(np.int64) if rows else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values))
+
+
 def signatures(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
                bands: int = BANDS, band_bins: int = BAND_BINS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_a`` and ``set_b`` (equal for equal sets) and ``bands``, one hash for each."""
+    """``doc_id``, ``n_shingles``, ``set_a`` and ``set_b`` (equal for equal sets), ``bands``, one hash for each, and ``sketch``."""
 
     def sign(batches):
         weights = np.random.Generator(np.random.PCG64(6)).integers(1, 1 << 63, (bands, band_bins), dtype=np.uint64) | np.uint64(1)
         for batch in batches:
-            sizes, a, b, keys = [], [], [], []
+            sizes, a, b, keys, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
                 a.append(shingles.sum(dtype=np.uint64))
                 b.append(mixed(shingles ^ np.uint64(7)).sum(dtype=np.uint64))
                 if len(shingles):
+                    sketches.append(parity_sketch(shingles))
                     bins = signature(shingles, bands * band_bins).reshape(bands, band_bins)
                     keys.append(mixed((bins * weights).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)))
-            lengths = np.where(np.array(sizes) > 0, bands, 0)
-            values = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+            filled = np.array(sizes) > 0
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(np.array(a, np.uint64).view(np.int64)), pa.array(np.array(b, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(values.view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                _lists(filled, keys), _lists(filled, sketches)],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
@@ -126,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = materialize(signatures(docs, id_column, text_column, shingle_words), "signatures")
     named = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "sets")
-    firsts = named.join(sets.withColumnRenamed("first_id", "doc_id"), ["set_a", "set_b", "doc_id"]).select("doc_id", "bands")
+    firsts = named.join(sets.withColumnRenamed("first_id", "doc_id"), ["set_a", "set_b", "doc_id"]).select("doc_id", "n_shingles", "bands", "sketch")
 
     in_bands = firsts.select("doc_id", F.explode("bands").alias("bucket")).distinct()
     shared = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -146,11 +169,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         links = found if links is None else links.union(found)
         groups = connected_components(links, "member", "centre")
 
+    pairs = _outside(members, groups, firsts.select("doc_id", "n_shingles", "sketch"), similarity)
+    found = materialize(_confirmed(pairs, texts, shingle_words, similarity), "links")
+    if not found.isEmpty():
+        groups = connected_components(links.union(found), "member", "centre")
+
     groups = groups.withColumnRenamed("node", "first_id")
     of_set = sets.join(groups, "first_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (signed.drop("bands").join(of_set, ["set_a", "set_b"], "left")
+    return (signed.drop("bands", "sketch").join(of_set, ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), own))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
@@ -169,3 +197,35 @@ def _stars(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame
                .filter("low != high").select("bucket", (-F.col("best.id")).alias("centre"), F.col("best.component").alias("of_centre")))
     return (grouped.join(centres, "bucket").filter("component != of_centre")
             .select(F.col("doc_id").alias("member"), "centre").distinct())
+
+
+def _outside(members: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of different groups that share a bucket and may be similar enough.
+
+    In each bucket the members outside its largest group are compared with all
+    members, so the work grows with those left outside; many of them are dealt
+    to several shares. Pairs are dropped here only when the sizes of the sets
+    or the sketches prove them too different.
+    """
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = (grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
+               .withColumn("outside", F.col("n") - F.col("top.n")).filter("outside > 0")
+               .select("bucket", F.col("top.component").alias("largest"),
+                       F.least("outside", F.ceil(F.col("outside") * F.col("n") / SHARE_PAIRS)).alias("shares")))
+    unsettled = materialize(grouped.join(largest, "bucket").join(sketches, "doc_id"), "unsettled")
+
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outside = unsettled.filter("component != largest").select(
+        "bucket", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"), F.col("doc_id").alias("member"),
+        F.col("component").alias("of_member"), F.col("n_shingles").alias("size"), F.col("sketch").alias("of_one"))
+    everyone = unsettled.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    differing = sum((F.bit_count(F.col("of_one")[k].bitwiseXOR(F.col("sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    alike = ((F.col("component") != F.col("of_member"))
+             & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("member")))
+             & (100 * F.least("size", "n_shingles") >= similarity * F.greatest("size", "n_shingles"))
+             & ((100 + similarity) * differing <= (100 - similarity) * (F.col("size") + F.col("n_shingles"))))
+    # The tables are small and the comparisons many: a fixed number of partitions keeps them spread.
+    return (outside.repartition(tasks, "bucket", "share").join(everyone.repartition(tasks, "bucket", "share"), ["bucket", "share"])
+            .filter(alike).select("member", F.col("doc_id").alias("centre")).distinct())
