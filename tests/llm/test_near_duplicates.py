@@ -48,21 +48,28 @@ def test_groups_equal_those_of_all_pairs(documents, prose):
 
 
 def test_similar_pairs_among_many_looser_copies_are_linked(documents, prose):
-    """Copies too far apart to link share buckets with a few that are close."""
+    """Copies of one text that are too far apart to link share buckets with a few pairs that are just close enough."""
     rng = random.Random(8)
     base, rows = prose(1, 200).split(), []
-    for k in range(300):
+
+    def copy(k, places, shared=None):
         words = list(base)
-        for at in rng.sample(range(200), 6):
+        for at in places:
             words[at] = f"own{k}x{at}"
-        rows.append((2 * k, " ".join(words)))
-        if k % 10 == 0:
-            words[rng.randrange(200)] = f"more{k}"
-            rows.append((2 * k + 1, " ".join(words)))
+        if shared:
+            words[shared] = f"shared{shared}"
+        rows.append((k, " ".join(words)))
+
+    for k in range(200):
+        copy(k, rng.sample(range(10, 195, 5), 4))
+    for k in range(400, 412, 2):
+        places = rng.sample(range(10, 195, 5), 6)
+        copy(k, places[:3], places[5])
+        copy(k + 1, places[3:5], places[5])
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(rows), shingle_words=4).collect()}
     want = expected(rows, 4)
     assert got == want
-    assert len({group for _, group, _ in want.values()}) > 150
+    assert len({group for _, group, _ in want.values()}) > 100
 
 
 def test_parity_sketches_differ_in_no_more_bits_than_the_sets():

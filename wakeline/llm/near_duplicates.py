@@ -10,7 +10,7 @@ A bucket yields a star, not all its pairs: each member is compared with one
 centre. Documents with equal sets are one member from the start. The first
 centre is the member that shares most buckets with others, which is the one
 nearest to all of them. Later passes take other centres in buckets whose
-members are not all connected yet, and end when a pass finds no further link.
+members are not all connected yet, and end when a pass adds hardly any link.
 By then nearly all members of a bucket are one group. The few outside it are
 compared with every member of another group, so no link depends on which
 members were centres. A parity sketch rules out most of these pairs inside the
@@ -160,14 +160,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = bounded_broadcast(members.select("doc_id").distinct(), "candidate-ids")
     texts = materialize(texts.join(candidates, "doc_id", "left_semi"), "candidates")
 
-    links, groups = None, None
+    links, groups, total = None, None, 0
     for turn in count():
         pairs = _stars(members, groups, turn)
         found = materialize(_confirmed(pairs, texts, shingle_words, similarity), "links")
-        if turn and found.isEmpty():
-            break
         links = found if links is None else links.union(found)
         groups = connected_components(links, "member", "centre")
+        added = found.count()
+        total += added
+        if 100 * added <= total:
+            break
 
     pairs = _outside(members, groups, firsts.select("doc_id", "n_shingles", "sketch"), similarity)
     found = materialize(_confirmed(pairs, texts, shingle_words, similarity), "links")
