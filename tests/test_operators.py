@@ -228,6 +228,23 @@ def test_chunks_grow_with_time(spark):
     assert {r["_chunk"] for r in rows if r.mid == 2} == {0}
 
 
+def test_a_stray_old_fix_leaves_chunks_even(spark):
+    start = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    times = [dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)] + [start + dt.timedelta(seconds=8 * i) for i in range(10_000)]
+    c = chunk_rows(spark.createDataFrame([(1, t) for t in times], "mid bigint, time timestamp"), rows_per_chunk=100)
+    sizes = [r["count"] for r in c.df.groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 10_001 and max(sizes) <= 200
+
+
+def test_bad_run_over_many_chunks_is_flagged_and_large_codes_stay(spark):
+    code = 9_007_199_254_740_993
+    lats = [64.0] + [70.0] * 6 + [64.1]
+    df = pings_df(spark, [ping(1, i * 0.5, -20.0, lat, hid=code if i % 2 else None) for i, lat in enumerate(lats)])
+    got = outliers.flag_speed_outliers_sequential(df, rows_per_chunk=1).orderBy("time").collect()
+    assert [r.is_outlier for r in got] == [False] + [True] * 6 + [False]
+    assert [r.hid for r in got] == [code if i % 2 else None for i in range(8)]
+
+
 def test_exclusions_keep_nulls_and_repeats_then_inclusions_win(spark):
     ids = spark.createDataFrame([(5,), (5,), (1972,), (1131,), (None,)], "vid bigint")
     got = sorted((r.vid for r in fleet.include_ids(fleet.exclude_ids(ids)).collect()), key=lambda v: (v is None, v))

@@ -68,8 +68,8 @@ def test_latest_fix_and_volume_streams_resume(spark, scratch):
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
     files = split_feed(f"{folder}/pings.parquet", staged)
-    for job, sql, state in [("latest", STREAM_LATEST_FIX, ping_streams.latest_fix_state),
-                            ("volume", STREAM_FEED_VOLUME, ping_streams.feed_volume_state)]:
+    for job, sql, state, shape in [("latest", STREAM_LATEST_FIX, ping_streams.latest_fix_state, None),
+                                   ("volume", STREAM_FEED_VOLUME, ping_streams.feed_volume_state, ping_streams.hourly_volume)]:
         feed_dir = os.path.join(scratch, job, "feed")
         out, checkpoint = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "checkpoint")
         os.makedirs(feed_dir)
@@ -77,7 +77,7 @@ def test_latest_fix_and_volume_streams_resume(spark, scratch):
         for f in files:
             shutil.copy(f, feed_dir)
             stream = state(ping_streams.ping_stream(spark, feed_dir))
-            ping_streams._run(ping_streams.run_published_stream(stream, out, checkpoint))
+            ping_streams._run(ping_streams.run_published_stream(stream, out, checkpoint, transform=shape))
         got = spark_rows(ping_streams.read_published(spark, out))
         want, _ = duck_rows(duck_over(folder), sql)
         assert got == want, job
@@ -157,9 +157,11 @@ def test_exported_features(spark, scratch):
             lon, lat = f["geometry"]["coordinates"]
             assert abs(lon - props["lon"]) <= 0.005 + 1e-9 and abs(lat - props["lat"]) <= 0.005 + 1e-9
     assert got == want
-    # a second export replaces the first as a whole
-    snapshots.export_map_features(spark, folder, out)
+    # a later export replaces the first as a whole, also one of an earlier run clock
+    earlier = snapshots.export_map_features(spark, folder, out, as_of="2024-11-03 00:00:00")
     assert len(committed_versions(spark, out)) == 2
+    current = snapshots.read_features(spark, latest_version(spark, out))
+    assert spark_rows(current) == spark_rows(earlier) != spark_rows(features)
 
 
 def test_daily_transponder_counts_within_five_percent(spark):

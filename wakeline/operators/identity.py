@@ -86,7 +86,7 @@ def active_vessels(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = con
 
 
 def rebase_and_drop_stale(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = config.STALE_DAYS) -> DataFrame:
-    """``rebase_trips`` then ``drop_stale_vessels`` from one per-vessel
+    """``rebase_trips``, then only the vessels that ``active_vessels`` keeps, from one per-vessel
     aggregation (lowest trip, last seen) and one join.
 
     The foreign flag is a function of the vessel id, so the staleness groups
@@ -102,10 +102,3 @@ def rebase_and_drop_stale(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: in
     return (trail.join(per_vid, F.col("vid").eqNullSafe(F.col("_k_vid")), "inner")
             .withColumn("trip", F.when(F.col("vid").isNotNull(), F.col("trip") - F.col("_min_trip")))
             .select(*trail.columns))
-
-
-def drop_stale_vessels(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: int = config.STALE_DAYS) -> DataFrame:
-    """Keep the rows of vessels that ``active_vessels`` keeps; the null-vid
-    rows stay or go together."""
-    keep = active_vessels(trail, as_of, days).filter("keep").select("vid")
-    return restrict_to_keys(trail, keep, "vid")

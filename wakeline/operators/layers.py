@@ -18,7 +18,7 @@ from wakeline import config
 from wakeline.functions.geo import make_point
 from wakeline.functions.timefn import iso_utc
 from wakeline.operators.sizing import bounded_broadcast, materialize
-from wakeline.schemas import MAP_LAYERS, POINT
+from wakeline.schemas import MAP_LAYERS
 
 
 def select_trail(trail: DataFrame, mids: Iterable[int] | DataFrame | None, max_trip: int = 0) -> DataFrame:
@@ -217,8 +217,3 @@ def map_layers(selection: DataFrame) -> DataFrame:
     points = shape(trail_points(selection, keep_bounds=False), "point")
     last = shape(last_positions(selection).drop("geometry"), "last")
     return paths.unionByName(points).unionByName(last)
-
-
-def geometry_column() -> Column:
-    """The trail's point geometry."""
-    return make_point().cast(POINT).alias("geometry")

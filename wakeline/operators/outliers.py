@@ -12,7 +12,7 @@ computation.
 ``sequential`` mode accepts a transponder's first fix, then flags each later
 fix that is too fast from the most recently accepted fix, which catches runs
 of bad fixes. The rule is a left-to-right scan, so it runs per chunk of a
-track (see :mod:`wakeline.operators.sequence`) in pandas, each chunk started
+track (see :mod:`wakeline.operators.sequence`) over Arrow tables, each chunk started
 from the last fix accepted before it. That entry fix is first guessed as the
 previous chunk's last fix; chunks whose guess proves wrong are rerun with the
 right one until nothing changes, which takes one extra pass in the usual case
@@ -23,9 +23,11 @@ whole into one task.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +81,9 @@ _EXIT_SCHEMA = T.StructType([
 
 
 def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHUNK, flag_col: str = "is_outlier"):
-    """A pandas function scanning one chunk from its entry fix.
+    """An Arrow function scanning one chunk from its entry fix.
 
-    Everything it uses is defined inside it (or is numpy/pandas), so it is
+    Everything it uses is defined inside it (or is numpy/pyarrow), so it is
     shipped to the executors by value and needs no package installed there.
     """
     rad = math.pi / 180.0
@@ -115,21 +117,15 @@ def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHU
                 alon, alat, aus = lon[i], lat[i], us[i]
         return flags, (alon, alat, aus)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos", kind="stable")
-        first = pdf.iloc[0]
-        entry = None
-        if not pd.isna(first["_e_us"]):
-            entry = (float(first["_e_lon"]), float(first["_e_lat"]), int(first["_e_us"]))
-        flags, exit_state = scan(pdf["lon"].to_numpy(float).tolist(), pdf["lat"].to_numpy(float).tolist(),
-                                 pdf["_us"].to_numpy(np.int64).tolist(), entry)
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_pos")
+        entry = tuple(rows[c][0].as_py() for c in ("_e_lon", "_e_lat", "_e_us"))
+        flags, exit_state = scan(*(rows[c].to_pylist() for c in ("lon", "lat", "_us")), None if entry[2] is None else entry)
         if want == "rows":
-            out = pdf.drop(columns=["_e_lon", "_e_lat", "_e_us", "_us", "_pos"])
-            out[flag_col] = flags
-            return out
-        return pd.DataFrame({"mid": [first["mid"]], chunk_col: [first[chunk_col]],
-                             "_x_lon": [exit_state[0]], "_x_lat": [exit_state[1]],
-                             "_x_us": [exit_state[2]]})
+            return rows.drop_columns(["_e_lon", "_e_lat", "_e_us", "_us", "_pos"]).append_column(flag_col, pa.array(flags))
+        lon, lat, us = exit_state
+        return pa.table({"mid": rows["mid"][:1], chunk_col: rows[chunk_col][:1], "_x_lon": pa.array([lon], pa.float64()),
+                         "_x_lat": pa.array([lat], pa.float64()), "_x_us": pa.array([us], pa.int64())})
     return run
 
 
@@ -140,7 +136,7 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     """Add ``is_outlier`` by the sequential rule. Input rows must be distinct.
 
     When no track is split, every chunk starts a track and one pass is final.
-    The pandas function returns the chunk's rows with their flag, so no join
+    The Arrow function returns the chunk's rows with their flag, so no join
     back is needed.
     """
     limit = _knots_limit_m_per_us(max_knots)
@@ -161,25 +157,16 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     else:
         # every chunk opens its track, so no entry fix is needed
         source = numbered.select("*", *entry_cols)
-    # pandas reads NaN as missing, so NaN in a double column travels as a
-    # separate marker and is put back afterwards
-    doubles = [f.name for f in numbered.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    marks = {c: f"_nan_{c}" for c in doubles}
-    source = source.withColumn("_us", F.unix_micros("time")).select(
-        "*", *[F.coalesce(F.isnan(c), F.lit(False)).alias(m) for c, m in marks.items()])
-    fields = [f for f in numbered.schema.fields if f.name != "_pos"]
-    out_schema = T.StructType([*fields, *[T.StructField(m, T.BooleanType()) for m in marks.values()],
-                               T.StructField(name, T.BooleanType())])
-    out = source.groupBy("mid", CHUNK).applyInPandas(
+    out_schema = T.StructType([*[f for f in numbered.schema.fields if f.name != "_pos"], T.StructField(name, T.BooleanType())])
+    out = source.withColumn("_us", F.unix_micros("time")).groupBy("mid", CHUNK).applyInArrow(
         _chunk_runner(limit, config.EARTH_RADIUS_M, "rows", flag_col=name), out_schema)
-    out = out.select(*[F.when(F.col(marks[f.name]), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
-                       if f.name in marks else F.col(f.name) for f in fields], name)
     return out if had_chunk else out.drop(CHUNK)
 
 
 def _settle_entries(rows: DataFrame, limit: float) -> DataFrame:
     """Per chunk, the last fix accepted before it, found by guessing the
-    previous chunk's last fix and rerunning chunks until the guesses hold.
+    previous chunk's last fix and rerunning the chunks whose guess was wrong
+    until all hold.
 
     Every round settles at least one more chunk of each track, so this ends."""
     pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
@@ -193,22 +180,18 @@ def _settle_entries(rows: DataFrame, limit: float) -> DataFrame:
         F.lag(F.col("_last.us")).over(cw).alias("_e_us"),
     ), "sequential_entries")
     exit_runner = _chunk_runner(limit, config.EARTH_RADIUS_M, "exit")
+
+    def scanned(starts: DataFrame) -> DataFrame:
+        exits = pts.join(starts, ["mid", CHUNK]).groupBy("mid", CHUNK).applyInArrow(exit_runner, _EXIT_SCHEMA)
+        return starts.join(exits, ["mid", CHUNK])
+
+    state = scanned(entries)
     while True:
-        exits = (pts.join(entries, ["mid", CHUNK])
-                 .groupBy("mid", CHUNK).applyInPandas(exit_runner, _EXIT_SCHEMA))
-        implied = exits.select(
-            "mid", CHUNK,
-            F.lag("_x_lon").over(cw).alias("_n_lon"),
-            F.lag("_x_lat").over(cw).alias("_n_lat"),
-            F.lag("_x_us").over(cw).alias("_n_us"),
-        )
-        joined = entries.join(implied, ["mid", CHUNK])
-        same = (F.col("_e_lon").eqNullSafe(F.col("_n_lon")) & F.col("_e_lat").eqNullSafe(F.col("_n_lat"))
-                & F.col("_e_us").eqNullSafe(F.col("_n_us")))
-        joined = materialize(joined.withColumn("_same", same), "sequential_check")
-        if joined.filter(~F.col("_same")).limit(1).count() == 0:
-            break
-        entries = materialize(joined.select("mid", CHUNK, F.col("_n_lon").alias("_e_lon"),
-                                            F.col("_n_lat").alias("_e_lat"), F.col("_n_us").alias("_e_us")),
-                              "sequential_entries")
-    return entries
+        names = ("lon", "lat", "us")
+        same = reduce(and_, [F.col(f"_e_{c}").eqNullSafe(F.col(f"_n_{c}")) for c in names])
+        checked = materialize(state.select("*", *[F.lag(f"_x_{c}").over(cw).alias(f"_n_{c}") for c in names])
+                              .withColumn("_same", same), "sequential_check")
+        wrong = checked.filter(~F.col("_same")).select("mid", CHUNK, *[F.col(f"_n_{c}").alias(f"_e_{c}") for c in names])
+        if wrong.isEmpty():
+            return checked.select(*entries.columns)
+        state = checked.filter("_same").select(*state.columns).unionByName(scanned(wrong))

@@ -6,10 +6,10 @@ counts. A window partitioned by transponder alone would put all fixes of a
 high-rate reporter in one task. Instead every transponder's track is cut into
 **chunks** of consecutive time ranges holding about ``rows_per_chunk`` fixes each:
 
-* ``chunk_rows`` computes per-transponder row counts and time extents (a
-  partial aggregation, safe under skew) and gives every row a ``_chunk``
-  number that grows with time, so ordering by (chunk, track order) is the
-  track order. It also reports whether any transponder spans several chunks.
+* ``chunk_rows`` counts rows per transponder and day (a partial aggregation,
+  safe under skew) and gives every row a ``_chunk`` number that grows with
+  time, so ordering by (chunk, track order) is the track order. Counting by day
+  keeps chunks even when a track has long gaps or a stray old fix.
 * ``with_neighbours`` takes the previous and next row with a window over
   (transponder, chunk) and patches the first and last row of each chunk from
   a small table of chunk edges (the min and max row of each chunk).
@@ -18,7 +18,8 @@ high-rate reporter in one task. Instead every transponder's track is cut into
 
 When no transponder spans several chunks (``split=False``) the patching and
 the carried totals are skipped: the chunk window is then the transponder
-window. The key may be any column, a struct of columns included.
+window. Otherwise the chunked rows are written once, because each step reads
+them twice. The key may be any column, a struct of columns included.
 
 Rows of a transponder must be totally ordered by ``order`` up to rows that are
 equal in every column that is compared.
@@ -32,9 +33,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.sizing import bounded_broadcast_with
+from wakeline.operators.sizing import bounded_broadcast_with, materialize
 
 CHUNK = "_chunk"
+DAY_US = 86_400_000_000
 
 # Rows per chunk of a transponder's track: large enough that an ordinary
 # transponder is one chunk, small enough that a chunk sorts in one task.
@@ -50,9 +52,13 @@ def resolve_rows_per_chunk(spark, rows_per_chunk: int | None = None) -> int:
     return int(spark.conf.get(ROWS_PER_CHUNK_SETTING, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
+def _day(time_col: str) -> Column:
+    return F.floor(F.unix_micros(time_col) / F.lit(DAY_US))
+
+
 def track_stats(df: DataFrame, key: str = "mid", time_col: str = "time") -> DataFrame:
-    """Per key: row count, first and last time."""
-    return df.groupBy(key).agg(
+    """Per key and day: row count, first and last time."""
+    return df.groupBy(key, _day(time_col).alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(time_col).alias("_t0"),
         F.max(time_col).alias("_t1"),
@@ -60,18 +66,22 @@ def track_stats(df: DataFrame, key: str = "mid", time_col: str = "time") -> Data
 
 
 def chunk_table(stats: DataFrame, key: str = "mid", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Per key: origin and width (microseconds) of its time chunks.
+    """The days of the keys with more than ``rows_per_chunk`` rows: the chunk
+    that a day begins in, and the origin and width (microseconds) of the slices
+    of a day that alone holds more rows than that (null width: one slice).
 
-    A key with at most ``rows_per_chunk`` rows gets one chunk (null width).
+    A day has at most as many slices as its rows fill chunks, so chunk numbers
+    never fall from one day to the next.
     """
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     t0 = F.unix_micros("_t0")
     span = F.unix_micros("_t1") - t0 + F.lit(1)
     width = F.greatest(F.lit(1), F.ceil(span * F.lit(rows_per_chunk) / F.col("_n"))).cast("long")
-    return stats.select(
-        key,
-        t0.alias("_chunk_t0"),
-        F.when(F.col("_n") > rows_per_chunk, width).alias("_chunk_width"),
-    )
+    return (stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+            .withColumn("_all", F.sum("_n").over(Window.partitionBy(key)))
+            .filter(F.col("_all") > rows_per_chunk)
+            .select(key, "_day", F.floor(F.col("_before") / rows_per_chunk).alias("_chunk_from"),
+                    t0.alias("_chunk_t0"), F.when(F.col("_n") > rows_per_chunk, width).alias("_chunk_width")))
 
 
 @dataclass(frozen=True)
@@ -82,33 +92,32 @@ class Chunked:
     split: bool
 
 
+def whole_tracks(df: DataFrame) -> Chunked:
+    """``df`` with every key as one chunk."""
+    return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
+
+
 def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
                rows_per_chunk: int | None = None, stats: DataFrame | None = None) -> Chunked:
     """Add ``_chunk``: the index of the time range of the row within its key.
 
-    ``stats`` (per key ``_n``, ``_t0``, ``_t1``) may come from a cheaper
-    superset of the rows, such as the raw feed before cleaning: chunks only
-    need to grow with time and hold about ``rows_per_chunk`` rows.
+    ``stats`` (see ``track_stats``) may come from a cheaper superset of the
+    rows, such as the raw feed before cleaning: chunks only need to grow with
+    time and hold about ``rows_per_chunk`` rows.
     """
     if stats is None:
         stats = track_stats(df, key, time_col)
     rows_per_chunk = resolve_rows_per_chunk(df.sparkSession, rows_per_chunk)
     table, seen = bounded_broadcast_with(chunk_table(stats, key, rows_per_chunk), "chunks",
-                                         also={"split": F.max(F.col("_chunk_width").isNotNull().cast("int"))})
-    split = bool(seen["split"])
-    chunk = F.coalesce(
-        F.floor((F.unix_micros(time_col) - F.col("_chunk_t0")) / F.col("_chunk_width")),
-        F.lit(0)).cast("long")
-    out = (df.join(table, key, "left")
+                                         also={"days": F.count(F.lit(1))})
+    if not seen["days"]:
+        return whole_tracks(df)
+    piece = F.floor((F.unix_micros(time_col) - F.col("_chunk_t0")) / F.col("_chunk_width"))
+    chunk = F.coalesce(F.col("_chunk_from") + F.coalesce(piece, F.lit(0)), F.lit(0)).cast("long")
+    out = (df.withColumn("_day", _day(time_col)).join(table, [key, "_day"], "left")
            .withColumn(CHUNK, chunk)
-           .drop("_chunk_t0", "_chunk_width"))
-    return Chunked(out, split)
-
-
-def add_chunks(df: DataFrame, key: str = "mid", time_col: str = "time",
-               rows_per_chunk: int | None = None, stats: DataFrame | None = None) -> DataFrame:
-    """``chunk_rows`` without the split flag."""
-    return chunk_rows(df, key, time_col, rows_per_chunk, stats).df
+           .drop("_day", "_chunk_from", "_chunk_t0", "_chunk_width"))
+    return Chunked(materialize(out, "chunked"), True)
 
 
 def _sort(order: Sequence[str]) -> list[Column]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wakeline import config
 from wakeline.functions.geo import haversine_m
 from wakeline.operators.sequence import CHUNK, chunk_rows, running_sum, with_neighbours
+from wakeline.operators.sizing import materialize
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 
 ROW_ORDER = TRACK_ORDER + ("harbour",)
@@ -77,6 +78,8 @@ def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chu
     boundary = (F.col("_in") & F.coalesce(F.col("_prev._in"), F.lit(False))
                 & F.col("_next").isNotNull() & ~F.coalesce(F.col("_next._in"), F.lit(True)))
     df = df.withColumn("_boundary", boundary.cast("long")).drop("_prev", "_next")
+    if split:
+        df = materialize(df, "boundaries")
     # Completely equal rows (a fix inside two same-named polygons, or rows
     # made equal by speed capping) may sort either way round; counting
     # boundaries over peers too gives them the same trip.
@@ -101,6 +104,8 @@ def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None, stats: D
     df, split = chunked(trips, rows_per_chunk, stats, split)
     fixes = (df.groupBy(*PING_COLUMNS, "trip", CHUNK)
              .agg(F.min("harbour").alias("harbour")))
+    if split:
+        fixes = materialize(fixes, "trip_fixes")
     fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "trip"], split=split)
     same_trip = F.col("_prev").isNotNull() & (F.col("_prev.trip") == F.col("trip"))
     leg_km = F.when(same_trip, haversine_m(F.col("_prev.lon"), F.col("_prev.lat"), F.col("lon"), F.col("lat"),
@@ -126,7 +131,7 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
     fix only: a fix starts a visit of H when the fix before it is not in H and
     ends one when the fix after it is not in H. Starts and ends of (mid, H)
     alternate, so a running count of starts numbers the visit of every start
-    and every end alike; an equi-join on (mid, H, number) pairs them, and
+    and every end alike; grouping by (mid, H, number) pairs them, and
     ``n_fixes`` is the distance in sequence numbers. The running count goes
     through the chunked sequences keyed by (mid, H), so no run and no
     transponder is ever gathered into one task.
@@ -135,6 +140,8 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
     fixes = (df.groupBy(*PING_COLUMNS, CHUNK)
              .agg(F.array_sort(F.collect_set("harbour")).alias("_hs")))
     fixes = running_sum(fixes, F.lit(1).cast("long"), TRACK_ORDER, "_seq", split=split)
+    if split:
+        fixes = materialize(fixes, "numbered_fixes")
     fixes = with_neighbours(fixes, TRACK_ORDER, ["_hs"], split=split)
     per_h = fixes.select(
         "mid", "time", "_seq",
@@ -147,11 +154,12 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
              .filter(F.col("_start") | F.col("_end")))
     m = chunk_rows(marks, key="_visit_key", rows_per_chunk=rows_per_chunk)
     numbered = running_sum(m.df, F.col("_start").cast("long"), ("_seq",), "_k", key="_visit_key", split=m.split)
-    starts = numbered.filter("_start").select("_visit_key", "_k", F.col("time").alias("arrival"), F.col("_seq").alias("_s"))
-    ends = numbered.filter("_end").select("_visit_key", "_k", F.col("time").alias("departure"), F.col("_seq").alias("_e"))
-    return (starts.join(ends, ["_visit_key", "_k"])
+    first, last = F.col("_start"), F.col("_end")
+    return (numbered.groupBy("_visit_key", "_k")
+            .agg(F.max(F.when(first, F.col("time"))).alias("arrival"), F.max(F.when(last, F.col("time"))).alias("departure"),
+                 (F.max(F.when(last, F.col("_seq"))) - F.max(F.when(first, F.col("_seq"))) + 1).cast("long").alias("n_fixes"))
             .select(F.col("_visit_key.mid").alias("mid"), F.col("_visit_key.harbour").alias("harbour"),
-                    "arrival", "departure", (F.col("_e") - F.col("_s") + 1).cast("long").alias("n_fixes")))
+                    "arrival", "departure", "n_fixes"))
 
 
 def harbour_traffic_daily(tagged: DataFrame) -> DataFrame:

@@ -113,20 +113,18 @@ def ping_cleaning_report(spark: SparkSession, root: str, as_of=config.DEFAULT_AS
     recent = pings.filter(F.col("rectime") >= cutoff)
     distinct_rows = recent.groupBy(*PING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     inside = F.coalesce(cleaning.in_area(F.col("lon"), F.col("lat")), F.lit(False))
-    flagged_outside = distinct_rows.withColumn("_inside", inside)
+    repeats = (F.col("_copies") - 1).alias("rep")
+    # The area filter moves below the grouping, so each row is shuffled for one side only.
+    outside_rows = distinct_rows.filter(~inside).select(
+        "mid", zero.alias("r"), zero.alias("b"), repeats, one.alias("out"), zero.alias("rem"), zero.alias("cap"), zero.alias("outl"))
     # chunk statistics from a scan of two columns, a superset of these rows
     stats = track_stats(pings.select("mid", "time"))
-    remaining = flag_speed_outliers(flagged_outside.filter("_inside").select(*PING_COLUMNS), max_knots,
-                                    stats=stats)
+    remaining = flag_speed_outliers(distinct_rows.filter(inside), max_knots, stats=stats)
     capped = (F.col("speed") > F.lit(cap)) & ~F.isnan("speed")
-    rem_rows = remaining.select("mid", zero.alias("r"), zero.alias("b"), zero.alias("rep"), zero.alias("out"),
-                                one.alias("rem"), F.coalesce(capped, F.lit(False)).cast("long").alias("cap"),
-                                F.col("is_outlier").cast("long").alias("outl"))
-    dist_rows = flagged_outside.select("mid", zero.alias("r"), zero.alias("b"),
-                                       (F.col("_copies") - 1).alias("rep"),
-                                       (~F.col("_inside")).cast("long").alias("out"),
-                                       zero.alias("rem"), zero.alias("cap"), zero.alias("outl"))
-    sums = raw.unionByName(dist_rows).unionByName(rem_rows).groupBy("mid").agg(
+    inside_rows = remaining.select(
+        "mid", zero.alias("r"), zero.alias("b"), repeats, zero.alias("out"), one.alias("rem"),
+        F.coalesce(capped, F.lit(False)).cast("long").alias("cap"), F.col("is_outlier").cast("long").alias("outl"))
+    sums = raw.unionByName(outside_rows).unionByName(inside_rows).groupBy("mid").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("r", "b", "rep", "out", "rem", "cap", "outl")])
     return sums.select("mid", F.col("r").alias("n_rows"), F.col("b").alias("n_before_lookback"),
                        F.col("rep").alias("n_repeats"), F.col("out").alias("n_outside"),

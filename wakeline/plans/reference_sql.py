@@ -137,8 +137,8 @@ clean_fleet AS (
 
 TRAIL = [FLEET, FLEET_PINGS, CLEAN_FLEET,
          "cf_r AS (SELECT *, row_number() OVER () AS _rid FROM clean_fleet)",
-         spike("cf_r", "cf_flag"), HARBOUR_EDGES, tag("cf_flag", "cf_zoned", zone=True),
-         segment("cf_zoned", "cf_seg"),
+         HARBOUR_EDGES, tag("cf_r", "cf_zoned", zone=True), spike("cf_zoned", "cf_flag"),
+         segment("cf_flag", "cf_seg"),
          f"""
 linked AS (
   SELECT k.mid, k.time, k.rectime, k.lon, k.lat, k.speed, k.heading, k.max_time, k.min_time, k.days, k.trip,

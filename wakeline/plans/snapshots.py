@@ -17,7 +17,7 @@ from wakeline.operators.sizing import materialize
 from wakeline.plans.trail import TRAIL_INPUTS, default_selection, run_trail
 from wakeline.session import work_dir
 from wakeline.sources import geojson
-from wakeline.sources.publish import Version, latest_version, publish, read_part, version_key
+from wakeline.sources.publish import Version, latest_version, publication_key, publish, read_part, version_key
 from wakeline.sources.tables import TableSet
 
 LAYERS = ("path", "point", "last")
@@ -75,10 +75,10 @@ def export_map_features(spark: SparkSession, root: str, out: str | None = None,
                         max_trip: int = 0, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Write the layers of a selection as GeoJSON feature lines, one text
     folder per layer; the new export replaces the previous one as a whole
-    (readers follow the newest manifest). Returns the written features."""
+    whatever its run clock (readers follow the newest manifest). Returns the written features."""
     out = out or work_dir(spark, "map_features")
     run = run_trail(TableSet(spark, root), as_of)
     selection = materialize(default_selection(run.trail, mids, max_trip), "selection")
     features = selection_layers(selection)
-    version = publish(spark, out, version_key(as_of), features, formats={k: "text" for k in features})
+    version = publish(spark, out, publication_key(), features, formats={k: "text" for k in features})
     return read_features(spark, version)

@@ -7,8 +7,8 @@ changes the answer):
 2. clean them: drop repeats and out-of-area fixes, cap speed, add age in days;
    these rows are written once (the plan branches here);
 3. per transponder: time extent and track chunks from one aggregation;
-4. flag speed spikes, tag harbours (with the eastern override) and number
-   trips, all over these rows;
+4. tag harbours (with the eastern override), flag speed spikes and number
+   trips; a fix inside two polygons is two rows by then, so it is never a spike;
 5. drop the spikes, keep trips 0 to 3, attach the vessel valid at each fix;
    written once more (the plan branches again);
 6. renumber trips per vessel and drop stale foreign or unregistered vessels.
@@ -39,7 +39,7 @@ from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, layers, trips
 from wakeline.operators.fleet import valid_transponders
 from wakeline.operators.outliers import drop_outliers, flag_speed_outliers
-from wakeline.operators.sequence import CHUNK, Chunked, chunk_table, resolve_rows_per_chunk, track_stats
+from wakeline.operators.sequence import Chunked, chunk_rows, resolve_rows_per_chunk, track_stats, whole_tracks
 from wakeline.operators.sizing import bounded_broadcast, bounded_broadcast_with, materialize
 from wakeline.plans.fleet import clean_fixes, fetch_fleet_pings, fleet_of
 from wakeline.schemas import PING_COLUMNS, TRAIL_COLUMNS
@@ -55,26 +55,21 @@ class TrailRun:
     fleet: DataFrame
     clean: DataFrame
     linked: DataFrame
-    rebased: DataFrame
     trail: DataFrame
 
 
 def clean_with_extent(clean: DataFrame, rows_per_chunk: int | None = None) -> Chunked:
     """Add ``min_time``, ``max_time`` and the track ``_chunk`` from one
-    per-transponder aggregation, joined back as a counted broadcast."""
+    aggregation, joined back as a counted broadcast."""
     rows_per_chunk = resolve_rows_per_chunk(clean.sparkSession, rows_per_chunk)
     stats = track_stats(clean)
-    per_mid = chunk_table(stats, rows_per_chunk=rows_per_chunk).join(
-        stats.select("mid", F.col("_t0").alias("min_time"), F.col("_t1").alias("max_time")), "mid")
-    per_mid, seen = bounded_broadcast_with(per_mid, "track_extent",
-                                           also={"split": F.max(F.col("_chunk_width").isNotNull().cast("int"))})
-    split = bool(seen["split"])
-    chunk = F.coalesce(
-        F.floor((F.unix_micros("time") - F.col("_chunk_t0")) / F.col("_chunk_width")), F.lit(0)).cast("long")
-    rows = (clean.join(per_mid, "mid", "left")
-            .withColumn(CHUNK, chunk)
-            .drop("_chunk_t0", "_chunk_width"))
-    return Chunked(rows, split)
+    extents = stats.groupBy("mid").agg(
+        F.min("_t0").alias("min_time"), F.max("_t1").alias("max_time"), F.sum("_n").alias("_n"))
+    extents, seen = bounded_broadcast_with(extents, "track_extent", also={"longest": F.max("_n")})
+    rows = clean.join(extents.drop("_n"), "mid", "left")
+    if (seen["longest"] or 0) <= rows_per_chunk:
+        return whole_tracks(rows)
+    return chunk_rows(rows, rows_per_chunk=rows_per_chunk, stats=stats)
 
 
 def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
@@ -94,25 +89,24 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
             pings = pings.filter(F.col("rec_date") >= F.lit(cutoff.date()))
         raw = nan_to_null(pings.select(*PING_COLUMNS)
                           .filter(F.col("rectime") >= F.lit(cutoff))
-                          .join(F.broadcast(valid_transponders(fleet)), "mid", "left_semi"))
+                          .join(bounded_broadcast(valid_transponders(fleet), "transponders"), "mid", "left_semi"))
     clean = materialize(clean_fixes(raw, as_of), "clean_fixes")
     chunked = clean_with_extent(clean, rows_per_chunk)
     clean = chunked.df
 
-    flagged = flag_speed_outliers(clean, max_knots, split=chunked.split)
-    zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(flagged, tables.harbours()))
-    segmented = trips.segment_trips(zoned, split=chunked.split)
+    zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean, tables.harbours()))
+    flagged = flag_speed_outliers(zoned, max_knots, split=chunked.split)
+    segmented = trips.segment_trips(flagged, split=chunked.split)
     kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
     linked = identity.join_valid_at(kept, fleet, link_cols=("vid", "vessel", "is_foreign", "d1", "d2"))
     linked = materialize(linked.select(
         *PING_COLUMNS, "max_time", "min_time", "days", "trip", "vid", "vessel", "is_foreign", "d1", "d2"),
         "trail_linked")
 
-    rebased = identity.rebase_trips(linked)
     trail = identity.rebase_and_drop_stale(linked, as_of, stale_days)
     trail = trail.select(*[c for c in TRAIL_COLUMNS if c != "geometry"], make_point().alias("geometry"))
     clean_out = clean.select(*PING_COLUMNS, "in_harbour_reported", "min_time", "max_time", "days")
-    return TrailRun(fleet=fleet, clean=clean_out, linked=linked, rebased=rebased, trail=trail)
+    return TrailRun(fleet=fleet, clean=clean_out, linked=linked, trail=trail)
 
 
 def build_trail(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -123,7 +117,7 @@ def build_trail(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> D
 def active_vessels(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Which vessels stay on the map, and when each was last seen."""
     run = run_trail(TableSet(spark, root), as_of)
-    return identity.active_vessels(run.rebased, as_of)
+    return identity.active_vessels(run.linked, as_of)
 
 
 def vessel_directory(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:

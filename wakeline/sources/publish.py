@@ -105,6 +105,12 @@ def version_key(as_of) -> str:
     return parse_as_of(as_of).strftime("%Y%m%dT%H%M%SZ")
 
 
+def publication_key() -> str:
+    """A version key that sorts in order of publication, for results that
+    replace each other whatever run clock they are of."""
+    return f"p{time.time_ns() // 1000:020d}"
+
+
 def publish(spark: SparkSession, root: str, key: str, parts: dict,
             formats: dict[str, str] | None = None, stop_before_manifest: bool = False) -> Version:
     """Write ``parts`` as one new attempt of version ``key``, manifest last.
@@ -141,19 +147,25 @@ def parse_manifest(text: str) -> Version:
     return Version(m["version"], int(m["committed_us"]), m["attempt"], m["parts"])
 
 
+def _manifest_names(spark: SparkSession, root: str) -> list[str]:
+    """Manifest names, oldest first by (version key, commit time)."""
+    names = (n for n in list_names(spark, f"{root.rstrip('/')}/{MANIFESTS}") if n.endswith(".json") and not n.startswith("."))
+    return sorted(names, key=lambda n: n.split("~"))
+
+
+def _read_manifest(spark: SparkSession, root: str, name: str) -> Version:
+    return parse_manifest(read_text_file(spark, f"{root.rstrip('/')}/{MANIFESTS}/{name}"))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[Version]:
     """Every committed attempt, oldest first by (version key, commit time)."""
-    folder = f"{root.rstrip('/')}/{MANIFESTS}"
-    names = sorted(n for n in list_names(spark, folder) if n.endswith(".json") and not n.startswith("."))
-    return [parse_manifest(read_text_file(spark, f"{folder}/{n}")) for n in names]
+    return [_read_manifest(spark, root, n) for n in _manifest_names(spark, root)]
 
 
 def latest_version(spark: SparkSession, root: str) -> Version | None:
-    """The newest committed version (latest attempt of the greatest key)."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return max(versions, key=lambda v: (v.key, v.committed_us))
+    """The newest committed version (latest attempt of the greatest key). Only its manifest is opened."""
+    names = _manifest_names(spark, root)
+    return _read_manifest(spark, root, names[-1]) if names else None
 
 
 def read_part(spark: SparkSession, version: Version, part: str) -> DataFrame:

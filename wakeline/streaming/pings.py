@@ -7,13 +7,13 @@
 * ``latest_fix_stream`` keeps each transponder's newest clean fix as
   streaming state (one ``max`` over a struct per transponder) and publishes
   the whole state as a new version after every micro-batch.
-* ``feed_volume_state`` keeps per record hour the row count, the set of
-  transponders seen and the worst delay as streaming state, and publishes
-  one row per hour after every micro-batch.
+* ``feed_volume_state`` keeps per record hour and transponder the row count
+  and the worst delay as streaming state; one row per hour is summed from it
+  and published after every micro-batch.
 
 No watermark is used anywhere: the feed's late rows must still count. The
-state is one row per transponder (latest fix) or per hour (volume, holding
-that hour's transponder ids); on a cluster use the RocksDB state store.
+state is one row per transponder (latest fix) or per hour and transponder
+(volume); on a cluster use the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -136,15 +136,18 @@ def stream_latest_fix(spark: SparkSession, root: str, out: str | None = None,
 
 
 def feed_volume_state(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation per record hour: rows, the set of transponders
-    seen (kept as state, emitted as its size) and the worst delay. A
-    micro-batch emits one small row per hour."""
+    """Streaming aggregation per record hour and transponder: rows and the
+    worst delay. No state row grows with the feed."""
     return (stream.select(utc_hour(F.col("rectime")).alias("hour"), "mid",
                           seconds_between(F.col("time"), F.col("rectime")).alias("delay_s"))
-            .groupBy("hour")
-            .agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
-                 F.size(F.collect_set("mid")).cast("long").alias("n_transponders"),
-                 F.max("delay_s").alias("max_delay_s")))
+            .groupBy("hour", "mid")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("delay_s").alias("max_delay_s")))
+
+
+def hourly_volume(state: DataFrame) -> DataFrame:
+    """Rows, transponders and worst delay per hour from ``feed_volume_state``."""
+    return state.groupBy("hour").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("mid").alias("n_transponders"), F.max("max_delay_s").alias("max_delay_s"))
 
 
 def stream_feed_volume(spark: SparkSession, root: str, out: str | None = None,
@@ -155,5 +158,5 @@ def stream_feed_volume(spark: SparkSession, root: str, out: str | None = None,
     out = out or f"{base}/out"
     checkpoint = checkpoint or f"{base}/checkpoint"
     state = feed_volume_state(ping_stream(spark, f"{root.rstrip('/')}/pings.parquet"))
-    _run(run_published_stream(state, out, checkpoint))
+    _run(run_published_stream(state, out, checkpoint, transform=hourly_volume))
     return read_published(spark, out)
