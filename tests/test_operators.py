@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline import schemas
-from wakeline.operators import cleaning, fleet, harbours, identity, layers, outliers, trips
-from wakeline.operators.sequence import chunk_rows
+from wakeline.operators import cleaning, effort, fleet, harbours, identity, layers, outliers, trips
+from wakeline.operators.sequence import chunk_rows, whole_tracks
 
 BASE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 TAGGED = T.StructType([*schemas.PINGS.fields, T.StructField("harbour", T.StringType())])
@@ -319,3 +319,20 @@ def test_last_position_labels_escape_names_and_keep_nulls(spark):
     assert one == ("Skip: &lt;b&gt;Ægir &amp; Co&lt;/b&gt;<br>Nr: 7<br>Tími: 2024-10-01T00:00:00.000000Z<br>Hraði: 5.5<br>Stefna: "
                    "<br>lon: -20.25<br>lat: 64.0")
     assert [part.split(":")[0] for part in two.split("<br>")] == ["Skip", "Nr", "Tími", "Hraði", "Stefna", "lon", "lat"]
+
+
+def test_fix_inside_two_polygons_is_no_spike(spark):
+    rows = [(*ping(1, 0), None), (*ping(1, 1, lat=70.0), "A"), (*ping(1, 1, lat=70.0), "B"), (*ping(1, 2), None)]
+    assert not outliers.flag_speed_outliers(spark.createDataFrame(rows, TAGGED)).filter("is_outlier").count()
+
+
+def test_leg_over_midnight_is_divided_and_two_transponders_count_once(spark):
+    rows = [(*ping(1, 22), "H"), (*ping(1, 28), None), (*ping(1, 30), "H"), (*ping(1, 31), "H"),
+            (*ping(2, 26), None), (*ping(2, 29), None)]
+    legs = effort.legs_at_sea(whole_tracks(spark.createDataFrame(rows, TAGGED)).df, split=False)
+    links = [(1, 7, hours(0), hours(48)), (1, 7, hours(-24), hours(72)), (2, 7, hours(0), hours(48)), (2, 8, hours(27), hours(48))]
+    owned = effort.vessel_legs(legs, spark.createDataFrame(links, "mid bigint, vid bigint, d1 timestamp, d2 timestamp"))
+    got = effort.days_at_sea(owned).orderBy("vid", "day").collect()
+    assert [(r.vid, r.day.isoformat(), r.hours_at_sea) for r in got] == [(7, "2024-10-01", 2.0), (7, "2024-10-02", 6.0)]
+    grid = effort.effort_grid(legs).collect()
+    assert [(r.cell_lon, r.cell_lat, r.hours, r.n_transponders) for r in grid] == [(-20.0, 64.0, 11.0, 2)]

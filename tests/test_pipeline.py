@@ -158,7 +158,7 @@ def test_exported_features(spark, scratch):
             assert abs(lon - props["lon"]) <= 0.005 + 1e-9 and abs(lat - props["lat"]) <= 0.005 + 1e-9
     assert got == want
     # a later export replaces the first as a whole, also one of an earlier run clock
-    earlier = snapshots.export_map_features(spark, folder, out, as_of="2024-11-03 00:00:00")
+    earlier = snapshots.export_map_features(spark, folder, out, max_trip=3, as_of="2024-11-03 00:00:00")
     assert len(committed_versions(spark, out)) == 2
     current = snapshots.read_features(spark, latest_version(spark, out))
     assert spark_rows(current) == spark_rows(earlier) != spark_rows(features)
@@ -295,3 +295,14 @@ def test_history_reads_prune_record_dates_before_the_lookback(spark, scratch):
     assert spark_rows(run.trail) == want
     scan = ping_streams.read_history(spark, history).filter(F.col("rec_date") >= F.lit("2024-09-10").cast("date"))
     assert "PartitionFilters: [isnotnull(rec_date" in _plan(scan)
+
+
+def test_route_overlay_keeps_lines_without_a_full_position(spark, scratch):
+    nan = float("nan")
+    rows = [(1, [(1.5, 60.0), (1.5, 60.0), (2.0, nan)]), (2, [(3.0, 61.0), None]), (3, [(None, 1.0)]), (4, None)]
+    spark.createDataFrame(rows, schemas.ROUTES).write.parquet(f"{scratch}/routes.parquet")
+    got = {r.route_id: json.loads(r.feature) for r in snapshots.export_route_overlay(spark, scratch, f"{scratch}/out").collect()}
+    assert {k: f["geometry"] for k, f in got.items()} == {
+        1: {"type": "LineString", "coordinates": [[1.5, 60.0], [1.5, 60.0]]},
+        2: {"type": "Point", "coordinates": [3.0, 61.0]}, 3: None, 4: None}
+    assert all(f["properties"] == {"route_id": k} for k, f in got.items())

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.geo import grid_cell, point_in_polygon, ring_edges
-from wakeline.operators.sizing import broadcast_if_at_most
+from wakeline.operators.sizing import broadcast_if_at_most, materialize
+from wakeline.schemas import PING_COLUMNS
 
 DEFAULT_CELL_DEG = 0.1
 EDGES = "array<struct<ax:double,ay:double,bx:double,by:double>>"
@@ -103,3 +104,30 @@ def harbour_zone(tagged: DataFrame, east_of: float | None = config.EAST_OVERRIDE
     if east_of is None:
         return tagged
     return tagged.withColumn(name, F.when(F.col("lon") > F.lit(east_of), F.lit(label)).otherwise(F.col(name)))
+
+
+def check_reported_codes(located: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per reported harbour code (``hid``) of harbour-tagged fixes: its entry in
+    the code list, how many fixes lie inside the harbour it names, inside
+    another or in none, and the harbour that most of them lie in.
+
+    A fix inside two polygons counts once, but for both names in
+    ``seen_harbour``; ties go to the least name. A code listed twice takes its
+    least name.
+    """
+    sets = materialize(
+        located.groupBy(*PING_COLUMNS).agg(F.array_sort(F.collect_set("harbour")).alias("names"))
+        .groupBy("hid", "names").agg(F.count(F.lit(1)).alias("n")), "reported_codes")
+    seen = (sets.select("hid", "n", F.explode("names").alias("name")).groupBy("hid", "name").agg(F.sum("n").alias("n"))
+            .groupBy("hid").agg(F.min(F.struct((-F.col("n")).alias("rank"), "name"))["name"].alias("seen_harbour")))
+    listed = codes.groupBy("hid").agg(F.min("harbour").alias("harbour")).withColumn("listed", F.lit(True))
+    agrees = F.coalesce(F.array_contains("names", F.col("harbour")), F.lit(False))
+    outside = F.size("names") == 0
+
+    def fixes_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (sets.join(listed, "hid", "left").groupBy("hid", F.coalesce("listed", F.lit(False)).alias("listed"), "harbour")
+            .agg(F.sum("n").alias("n_fixes"), fixes_where(agrees).alias("n_agree"),
+                 fixes_where(~agrees & ~outside).alias("n_other"), fixes_where(outside).alias("n_outside"))
+            .join(seen, "hid", "left"))

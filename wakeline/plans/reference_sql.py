@@ -471,7 +471,52 @@ SELECT date_trunc('hour', rectime) AS hour, count(*) AS n_rows, count(DISTINCT m
 FROM pings GROUP BY 1
 """
 
+LEGS_AT_SEA = [CLEAN, spike("clean", "flagged"),
+               "kept AS (SELECT *, row_number() OVER () AS _rid FROM flagged WHERE NOT is_outlier)",
+               HARBOUR_EDGES, tag("kept", "zoned", zone=True), f"""
+fixes AS (SELECT {PING_COLS}, bool_or(harbour IS NOT NULL) AS inside FROM zoned GROUP BY ALL),
+steps AS (SELECT *, lead(time) OVER w AS time2, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2, lead(inside) OVER w AS inside2
+          FROM fixes WINDOW w AS (PARTITION BY mid ORDER BY {TRACK})),
+legs AS (SELECT *, row_number() OVER () AS leg, epoch_us(time) AS a, epoch_us(time2) AS b,
+                {HAVERSINE.format(lon1="lon", lat1="lat", lon2="lon2", lat2="lat2")} / 1000 AS km
+         FROM steps WHERE time2 IS NOT NULL AND NOT (inside AND inside2))
+"""]
+
+VESSEL_DAYS_AT_SEA = _with(*LEGS_AT_SEA, """
+owned AS (SELECT DISTINCT s.vid, l.mid, l.leg, l.a, l.b, l.km FROM legs l
+          JOIN assignments s ON s.mid = l.mid AND s.vid IS NOT NULL AND s.d1 <= l.time AND s.d2 >= l.time2),
+parts AS (SELECT *, unnest(range(a // 86400000000, b // 86400000000 + 1)) AS d FROM owned),
+timed AS (SELECT *, least(b, (d + 1) * 86400000000) - greatest(a, d * 86400000000) AS us FROM parts),
+sums AS (SELECT vid, mid, d, sum(us) AS us, sum(CASE WHEN b > a THEN km * us / (b - a) ELSE km END) AS km
+         FROM timed GROUP BY vid, mid, d)
+""") + """
+SELECT vid, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day, max(us) / 3.6e9 AS hours_at_sea, max(km) AS distance_km
+FROM sums GROUP BY vid, d HAVING max(us) > 0"""
+
+EFFORT_GRID = _with(*LEGS_AT_SEA, """
+ends AS (SELECT mid, lon, lat, time, b - a AS us FROM legs UNION ALL SELECT mid, lon2, lat2, time2, b - a FROM legs)
+""") + """
+SELECT floor(lon / 0.25) * 0.25e0 AS cell_lon, floor(lat / 0.125) * 0.125e0 AS cell_lat,
+       CAST(date_trunc('month', time) AS DATE) AS month, sum(us) / 7.2e9 AS hours, count(DISTINCT mid) AS n_transponders
+FROM ends WHERE us > 0 GROUP BY 1, 2, 3"""
+
+REPORTED_HARBOUR_CHECK = _with(CLEAN, "coded AS (SELECT *, row_number() OVER () AS _rid FROM clean WHERE hid IS NOT NULL)",
+                               HARBOUR_EDGES, tag("coded", "located", zone=False), """
+codes AS (SELECT hid, min(harbour) AS harbour FROM harbour_codes GROUP BY hid),
+each AS (SELECT l._rid, l.hid, c.hid IS NOT NULL AS listed, c.harbour, coalesce(bool_or(l.harbour = c.harbour), false) AS agrees,
+                bool_or(l.harbour IS NOT NULL) AS inside
+         FROM located l LEFT JOIN codes c ON c.hid = l.hid GROUP BY ALL),
+names AS (SELECT hid, harbour AS seen_harbour, row_number() OVER (PARTITION BY hid ORDER BY count(DISTINCT _rid) DESC, harbour) AS r
+          FROM located WHERE harbour IS NOT NULL GROUP BY hid, harbour)
+""") + """
+SELECT e.hid, e.listed, e.harbour, count(*) AS n_fixes, count(*) FILTER (WHERE agrees) AS n_agree,
+       count(*) FILTER (WHERE inside AND NOT agrees) AS n_other, count(*) FILTER (WHERE NOT inside) AS n_outside, n.seen_harbour
+FROM each e LEFT JOIN names n ON n.hid = e.hid AND n.r = 1 GROUP BY e.hid, e.listed, e.harbour, n.seen_harbour"""
+
 REFERENCE_SQL = {
+    "vessel_days_at_sea": VESSEL_DAYS_AT_SEA,
+    "effort_grid": EFFORT_GRID,
+    "reported_harbour_check": REPORTED_HARBOUR_CHECK,
     "dedupe_pings": DEDUPE_PINGS,
     "filter_area": FILTER_AREA,
     "cap_speed": CAP_SPEED,

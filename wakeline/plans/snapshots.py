@@ -82,3 +82,13 @@ def export_map_features(spark: SparkSession, root: str, out: str | None = None,
     features = selection_layers(selection)
     version = publish(spark, out, publication_key(), features, formats={k: "text" for k in features})
     return read_features(spark, version)
+
+
+def export_route_overlay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the static overlay lines as GeoJSON feature lines, a map layer of
+    its own; a new export replaces the previous one. Returns the written features."""
+    out = out or work_dir(spark, "route_overlay")
+    features = geojson.route_features(TableSet(spark, root).routes())
+    version = publish(spark, out, publication_key(), {"route": features}, formats={"route": "text"})
+    return read_part(spark, version, "route").select(
+        F.get_json_object("value", "$.properties.route_id").cast("long").alias("route_id"), F.col("value").alias("feature"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.operators import harbours as harbour_ops
-from wakeline.operators import identity, outliers, trips
+from wakeline.operators import effort, identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
 from wakeline.operators.sizing import materialize
@@ -151,3 +151,29 @@ def vessel_trips(spark: SparkSession, root: str) -> DataFrame:
     linked = identity.join_valid_at(segmented(t)[0], t.assignments())
     rebased = identity.rebase_trips(materialize(linked, "vessel_trips"))
     return rebased.select(*PING_COLUMNS, "harbour", "vid", "d1", "d2", "trip")
+
+
+def legs_at_sea(tables: TableSet) -> DataFrame:
+    """Legs at sea of every transponder, without speed spikes."""
+    c = chunked_track(tables, clean_pings(tables.pings()))
+    kept = outliers.drop_outliers(outliers.flag_speed_outliers(c.df, split=c.split))
+    return effort.legs_at_sea(harbour_ops.harbour_zone(harbour_ops.tag_harbour(kept, tables.harbours())), c.split)
+
+
+def vessel_days_at_sea(spark: SparkSession, root: str) -> DataFrame:
+    """Effort statistics: hours at sea and distance sailed per vessel and day."""
+    t = TableSet(spark, root)
+    return effort.days_at_sea(effort.vessel_legs(legs_at_sea(t), t.assignments()))
+
+
+def effort_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Heat map of the sea: hours at sea per grid cell and month."""
+    return effort.effort_grid(legs_at_sea(TableSet(spark, root)))
+
+
+def reported_harbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's harbour codes held against the harbour polygons, to find
+    wrong or missing entries in the code list."""
+    t = TableSet(spark, root)
+    located = harbour_ops.tag_harbour(clean_pings(t.pings().filter("hid IS NOT NULL")), t.harbours())
+    return harbour_ops.check_reported_codes(located, t.harbour_codes())

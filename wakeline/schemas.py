@@ -62,6 +62,11 @@ ROUTES = T.StructType([
     T.StructField("path", RING),
 ])
 
+HARBOUR_CODES = T.StructType([
+    T.StructField("hid", T.LongType()),
+    T.StructField("harbour", T.StringType()),
+])
+
 TABLES = {
     "pings": PINGS,
     "stations": STATIONS,
@@ -70,6 +75,7 @@ TABLES = {
     "registry": REGISTRY,
     "harbours": HARBOURS,
     "routes": ROUTES,
+    "harbour_codes": HARBOUR_CODES,
 }
 
 FLEET = T.StructType([

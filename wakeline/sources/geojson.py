@@ -66,3 +66,14 @@ def last_position_features(last: DataFrame, labels: dict[str, str] = config.LAST
         F.col("lon"), F.col("lat"))
     geom = F.to_json(point_geometry(F.col("geometry.lon"), F.col("geometry.lat")))
     return last.select(feature(geom, props).alias("feature"))
+
+
+def route_features(routes: DataFrame) -> DataFrame:
+    """Features of the static overlay lines. Vertices without a full position
+    are left out; a line without any keeps its feature, with a null geometry."""
+    def placed(p: Column) -> Column:
+        return F.coalesce(~F.isnan(p["lon"]) & ~F.isnan(p["lat"]) & p["lon"].isNotNull() & p["lat"].isNotNull(), F.lit(False))
+
+    path = F.filter(F.coalesce("path", F.array().cast(routes.schema["path"].dataType)), placed)
+    geometry = F.when(F.size(path) == 0, F.lit("null")).otherwise(line_geometry(path))
+    return routes.select(feature(geometry, F.struct("route_id")).alias("feature"))

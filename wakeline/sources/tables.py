@@ -189,7 +189,7 @@ def route_report(routes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableSet:
-    """The seven input tables of one data folder, read with declared schemas."""
+    """The input tables of one data folder, read with declared schemas."""
 
     spark: SparkSession
     root: str
@@ -221,6 +221,9 @@ class TableSet:
     def routes(self) -> DataFrame:
         return read_routes(self.spark, self.path("routes"))
 
+    def harbour_codes(self) -> DataFrame:
+        return self.read("harbour_codes")
+
     def check(self, names: Iterable[str]) -> None:
         """Stop early if any of the named tables lacks a required column."""
         for name in names:
