@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wakeline.llm.licences import find_licences
+from wakeline.llm.licences import SENTENCES, find_licences
 
 BSD = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -16,6 +16,70 @@ modification, are permitted provided that the following conditions are met:
 NAMES = """* Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
   products derived from this software without specific prior written permission."""
 
+MIT = """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE.
+"""
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+#: Known sentences as they are usually written, with the names that each text gives.
+WRITTEN = [
+    ("Copyright 2020 The Authors. All rights reserved.", ["rights"]),
+    ("Released under the MIT License.", ["mit-notice"]), ("Licensed under the MIT license", ["mit-notice"]),
+    ("This project is licensed under the MIT License.", ["mit-notice"]), ("name: x\nLicense: MIT\nversion: 1", ["mit-notice"]),
+    ("// SPDX-License-Identifier: MIT\n#include <x.h>", ["mit-notice"]), (MIT, ["mit-grant", "mit-keep", "as-is"]),
+    ("Licensed under the Apache License, Version 2.0.", ["apache-notice"]),
+    ("Released under the Apache License, Version 2.0.", ["apache-notice"]),
+    ("/* SPDX-License-Identifier: Apache-2.0 */", ["apache-notice"]), (APACHE, ["apache-notice", "apache-comply", "apache-copy"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["gpl3-notice"]),
+    ("Licensed under the GNU General Public License, version 3", ["gpl3-notice"]),
+    ("# SPDX-License-Identifier: GPL-3.0-only\nimport os", ["gpl3-notice"]), (GPL, ["gpl-free", "gpl-hope"]),
+    (BSD + NAMES, ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("Licensed under CC BY-NC 4.0.", ["cc-by-nc-notice"]), ("This work is licensed under CC BY-NC 4.0.", ["cc-by-nc-notice"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["cc-by-nc-notice"]),
+    ("Licensed under CC BY 4.0.", ["cc-by-notice"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["cc-by-notice"]),
+    ("Licensed under CC BY-SA 4.0.", ["cc-by-sa-notice"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["cc-by-sa-notice"]),
+]
+
+
+def test_sentences_as_they_are_written(documents):
+    got = {r.doc_id: r for r in find_licences(documents([(k, text) for k, (text, _) in enumerate(WRITTEN)])).collect()}
+    assert {k: r.sentences for k, r in got.items()} == {k: names for k, (_, names) in enumerate(WRITTEN)}
+    assert all(r.licences for r in got.values())
+    assert {name for _, names in WRITTEN for name in names} == set(SENTENCES)
+
 
 def test_licences(documents):
     cases = [

@@ -1,7 +1,7 @@
 """Licence notices in text, recognised sentence by sentence.
 
-Every sentence is normalised and looked up in a table of known licence
-sentences. What is left of a document is a short sequence of sentence names,
+Known licence sentences are searched for where a sentence or a line begins, and
+must end where one ends. What is left of a document is a short sequence of sentence names,
 and a licence is found where its rule, an ordered list of names, occurs in it.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Known sentences by name, normalised: lower case, runs of other characters than a-z, 0-9 and the dot made one space.
+#: Marks inside a sentence, as in "free software: you can", are such characters too.
 SENTENCES = {
     "rights": ["all rights reserved"],
     "mit-notice": ["released under the mit license", "licensed under the mit license",
@@ -57,25 +58,21 @@ RULES = [
 ]
 
 
-def _normalised(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, "[^a-z0-9.]+", " "))
+def known_sentences(text: Column, known: dict[str, str]) -> Column:
+    """The names that ``known`` gives the sentences of a text, in order.
 
-
-def known_sentences(text: Column, known: Column) -> Column:
-    """The names that the map ``known`` gives the sentences of a text, in order.
-
-    A sentence ends at a stop or colon before white space, or at the end of a
-    paragraph. It may run over several lines; if it is not known as a whole,
-    each of its lines counts as a sentence.
+    A sentence begins and ends at a stop, colon or semicolon before white space
+    or at the end of a line. It may run over several lines and hold such marks
+    itself.
     """
-    plain = F.regexp_replace(F.lower(text), r"[.!?;:]+(?=\s|$)|\n\s*\n", "\n\n")
-
-    def names(sentence: Column) -> Column:
-        lines = F.filter(F.transform(F.split(sentence, "\n"), lambda x: F.try_element_at(known, _normalised(x))), lambda x: x.isNotNull())
-        whole = F.try_element_at(known, _normalised(sentence))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
-
-    return F.flatten(F.transform(F.split(plain, r"\n\s*\n"), names))
+    # Each end of a sentence or line becomes one line feed, all else between words one space.
+    plain = F.regexp_replace(F.lower(text), r"(?<![.!?;:])[.!?;:]++(?=\s|$)", "\n")
+    plain = F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9.\n]+", " "), r" ?\n[ \n]*+", "\n")
+    plain = F.concat(F.lit("\n"), F.trim(plain), F.lit("\n"))
+    longest_first = sorted(known, key=len, reverse=True)
+    pattern = r"(?<=\n)(?:" + "|".join(x.replace(".", r"\.").replace(" ", r"[ \n]") for x in longest_first) + r")(?=\n)"
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), lambda x: F.element_at(names, F.translate(x, "\n", " ")))
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -86,7 +83,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     empty if none, if the text is null or empty). A rule that is part of a
     longer one is not reported beside it. Other columns are not read.
     """
-    known = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (text, name)])
+    known = {text: name for name, texts in SENTENCES.items() for text in texts}
     # Few texts hold a word that every known sentence needs one of.
     likely = F.lower(F.col(text_column)).rlike("licen[sc]e|rights reserved|permi(?:tted|ssion)|copyright|warrant|redistribut")
     names = F.when(likely, known_sentences(F.col(text_column), known))
