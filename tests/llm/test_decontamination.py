@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from wakeline.llm.decontamination import find_benchmark_passages
 
 
@@ -28,3 +30,17 @@ def test_passages(spark, documents, prose):
     assert got == {k: found for k, (_, found) in enumerate(cases)}
     assert find_benchmark_passages(documents([]), bench).count() == 0
     assert find_benchmark_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_altered_words_at_any_places(spark, documents, prose):
+    """Made-up passages with every choice of as many altered words as are allowed."""
+    item = prose("item", 40).split()
+    short = {n: prose(f"short{n}", n).split() for n in range(8, 13)}
+    bench = spark.createDataFrame([(0, " ".join(item))] + [(n, " ".join(words)) for n, words in short.items()], "item_id long, text string")
+    cases = []
+    for number, passage, changes in [(0, item[10:23], 2), *[(n, words, 1 if n < 10 else 2) for n, words in short.items()]]:
+        for places in combinations(range(len(passage)), changes):
+            words = ["other" if k in places else word for k, word in enumerate(passage)]
+            cases.append((number, " ".join([prose(len(cases), 20), *words, prose(-len(cases) - 1, 20)])))
+    got = find_benchmark_passages(documents([(k, text) for k, (_, text) in enumerate(cases)]), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(k, number) for k, (number, _) in enumerate(cases)}
