@@ -21,8 +21,12 @@ SECRET = (r"(?:(?:password|passwd|secret|token|api[_-]?key)[ ]?[=:][ ]?[\"']?[A-
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-CARD = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
-PRIVATE = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
+PRIVATE = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE))
+
+#: Card numbers as they are usually written, which other numbers may stand beside,
+#: and in any other grouping, which has no number beside it.
+CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}")
+LONE_CARD = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
 
 ROUNDS = 8
 
@@ -71,6 +75,25 @@ def luhn_sum(digits: Column, double_last: bool) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, x: total + x)
 
 
+def _is_card(value: Column) -> Column:
+    return luhn_sum(F.regexp_replace(value, "[ -]", ""), False) % 10 == 0
+
+
+def _private_pattern(text: Column) -> Column:
+    """``PRIVATE`` and the card numbers of ``text`` that have a right check digit.
+
+    Which digits of a row of numbers are a card is only known from the check
+    digit, so candidates may overlap and are checked before any is replaced.
+    """
+    def cards(digits: Column) -> Column:
+        usual = [F.regexp_extract_all(digits, F.lit(rf"(?<!\d)(?=({card})(?!\d))"), F.lit(1)) for card in CARDS]
+        return F.array_distinct(F.filter(F.concat(*usual, F.regexp_extract_all(digits, F.lit(LONE_CARD), F.lit(0))), _is_card))
+
+    digits = F.array_join(F.regexp_extract_all(text, F.lit(r"\d[\d -]{12,}+"), F.lit(0)), "\n")
+    return _let(_let(digits, cards), lambda found: F.when(F.size(found) == 0, F.lit(PRIVATE)).otherwise(
+        F.concat(F.lit(PRIVATE + r"|(?<!\d)(?:"), F.array_join(found, "|"), F.lit(r")(?!\d)"))))
+
+
 def _card(value: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last is their check digit."""
     body = _characters(F.substring(value, F.lit(1), F.length(value) - 1), F.lit(0), key)
@@ -90,21 +113,20 @@ def _date(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PRIVATE``; a match that is not valid stays."""
+    """The pseudonym of one private value; one that is not valid stays."""
     def whole(pattern):
         return value.rlike(f"^(?:{pattern})$")
 
     def keyed(kind):
         return F.lit(f"{key}|{kind}")
 
-    luhn = luhn_sum(F.regexp_replace(value, "[ -]", ""), False) % 10 == 0
     prefix = F.length(F.regexp_extract(value, "^(?:AKIA|[A-Za-z_-]+[ ]?[=:][ ]?[\"']?)", 0))
     return (F.when(value.contains("@"), _characters(value, F.lit(0), keyed("email")))
             .when(whole(SECRET), _characters(value, prefix, keyed("secret")))
             .when(whole(ADDRESS), _address(value, keyed("address")))
             .when(whole(DATE), F.coalesce(_date(value, keyed("date")), value))
             .when(value.startswith("+"), _characters(value, F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+", 0)), keyed("phone")))
-            .when(luhn, _card(value, keyed("card")))
+            .when(_is_card(value), _card(value, keyed("card")))
             .otherwise(value))
 
 
@@ -120,16 +142,18 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
     permutation.
     """
     text = F.col(text_column)
-    found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
 
-    def rebuilt(matches: Column) -> Column:
+    def rebuilt(matches: Column, pattern: Column) -> Column:
         changed = F.transform(matches, lambda m: pseudonym(m, key))
-        pieces = F.zip_with(F.split(text, PRIVATE, -1), changed, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+        pieces = F.zip_with(F.split(text, pattern, -1), changed, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
         return F.struct(F.concat_ws("", pieces).alias("text"), F.size(F.filter(
             F.arrays_zip(matches.alias("a"), changed.alias("b")), lambda x: x["a"] != x["b"])).alias("count"))
 
+    def replaced_by(pattern: Column) -> Column:
+        return _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda matches: rebuilt(matches, pattern))
+
     # Texts without a digit or an @ sign are passed over.
-    result = F.when(text.rlike("[0-9@]"), _let(found, rebuilt))
+    result = F.when(text.rlike("[0-9@]"), _let(_private_pattern(text), replaced_by))
     out = docs.withColumn("_result", result)
     replaced = {text_column: F.coalesce(F.col("_result.text"), text)}
     if count_column:
