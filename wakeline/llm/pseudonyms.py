@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: What may be private, most specific first. No pattern tries a long run of
 #: characters again from each of its places.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}"
-SECRET = (r"(?:(?:password|passwd|secret|token|api[_-]?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9_+/-]{8,}"
+SECRET = (r"(?:(?i:password|passwd|secret|token|api[_-]?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9_+/-]{8,}"
           r"|\bAKIA[0-9A-Z]{16}\b)")
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
@@ -152,8 +152,8 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
     def replaced_by(pattern: Column) -> Column:
         return _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda matches: rebuilt(matches, pattern))
 
-    # Texts without a digit or an @ sign are passed over.
-    result = F.when(text.rlike("[0-9@]"), _let(_private_pattern(text), replaced_by))
+    # Only secrets may do without a digit and an @ sign.
+    result = F.when(text.rlike("[0-9@]|" + SECRET), _let(_private_pattern(text), replaced_by))
     out = docs.withColumn("_result", result)
     replaced = {text_column: F.coalesce(F.col("_result.text"), text)}
     if count_column:
