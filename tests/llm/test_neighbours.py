@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wakeline.llm.neighbours import nearest_neighbours
+from wakeline.llm.neighbours import LIST_VECTORS, nearest_neighbours
 
 from conftest import data_dir
 
@@ -35,6 +36,19 @@ def test_recall(spark):
     assert all(any(abs(s - t) < 1e-9 for _, t in want[q]) for q in want for i, s in got[q][:1] if i == want[q][0][0])
 
 
+def test_recall_over_many_lists(spark):
+    vectors = np.random.default_rng(2).normal(size=(52_000, 64)).astype(np.float32)
+    assert -(-len(vectors) // LIST_VECTORS) > 128  # halving then makes 256 lists
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 64).cast(pa.list_(pa.float32()))})
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.arange(0, len(vectors), 100)
+    scores = unit[queries] @ unit.T
+    scores[np.arange(len(queries)), queries] = -1
+    want = {(int(q), int(k)) for q, near in zip(queries, np.argpartition(-scores, 5, axis=1)[:, :5], strict=True) for k in near}
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 100 == 0).collect()}
+    assert len(got & want) >= 0.9 * len(want), len(got & want) / len(want)
+
+
 def test_copies_ties_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(k, [1.0, 2.0, 3.0]) for k in range(300)] + [(300 + k, [float(x) for x in rng.normal(size=3)]) for k in range(60)]

@@ -4,7 +4,7 @@ A sample is halved again and again across its main direction, which gives lists
 of equal size and their centres. A vector near a boundary is posted to every
 list whose centre is almost as near as its nearest one. A search walks a graph
 that links each centre to its neighbours, and reads the lists whose distance is
-within a ratio of the nearest. All vectors are posted; only the centres come
+within a ratio of the nearest, up to a number that grows with the lists. All vectors are posted; only the centres come
 from a sample.
 
 Equal vectors are posted once, with their smallest ids, and searched for once.
@@ -34,6 +34,16 @@ BLOCK_VECTORS = 1000
 LINKS, BEAM = 12, 24
 
 
+def lists_read(lists: int) -> int:
+    """The most lists that a search reads.
+
+    In many dimensions nearly all centres are about equally far, so the ratio
+    alone would read most lists. On random vectors of 64 dimensions, nine of
+    ten neighbours lie in the nearest 42 of 256 lists and 95 of 1024.
+    """
+    return max(BEAM, round(1.6 * lists ** (2 / 3)))
+
+
 def balanced_centres(sample: np.ndarray, lists: int) -> np.ndarray:
     """Centres of at least ``lists`` parts of equal size, or of all vectors if there are fewer."""
     parts = [np.unique(sample, axis=0)]
@@ -64,22 +74,22 @@ class CentreGraph:
         self.links = np.argsort(near, axis=1, kind="stable")[:, :LINKS + 1]
         self.entries = np.arange(0, len(centres), max(1, int(len(centres) ** 0.5)))
 
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector up to ``BEAM`` near centres, nearest first, and their squared distances."""
+    def nearest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector up to ``most`` near centres, nearest first, and their squared distances."""
         found = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        found, distance = self._best(vectors, found)
+        found, distance = self._best(vectors, found, most)
         while True:
             wider = np.concatenate([found, self.links[found].reshape(len(vectors), -1)], axis=1)
-            wider, near = self._best(vectors, wider)
+            wider, near = self._best(vectors, wider, most)
             if wider.shape == found.shape and (wider == found).all():
                 return found, distance
             found, distance = wider, near
 
-    def _best(self, vectors: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _best(self, vectors: np.ndarray, candidates: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         candidates = np.sort(candidates, axis=1)
         distance = ((self.centres[candidates] - vectors[:, None]) ** 2).sum(axis=2)
         distance[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = np.inf
-        order = np.argsort(distance, axis=1, kind="stable")[:, :BEAM]
+        order = np.argsort(distance, axis=1, kind="stable")[:, :most]
         return np.take_along_axis(candidates, order, 1), np.take_along_axis(distance, order, 1)
 
 
@@ -92,20 +102,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _in_lists(vectors: DataFrame, graph: CentreGraph, ratio: float) -> DataFrame:
-    """``vectors`` (one, two, vector, ids) once for each list within ``ratio``, with its number."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema) + ", list int"
+def _in_lists(vectors: DataFrame, name: str, graph: CentreGraph, ratio: float, most: int) -> DataFrame:
+    """``vectors`` (one, two, vector, ids) once for each of up to ``most`` lists within ``ratio``, with its number."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema) + ", lists array<int>"
+
+    # The walk holds the links of all centres found so far for each vector.
+    step = max(1, 500 * BEAM // most)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                lists, distance = graph.nearest(_unit(_matrix(batch.column("vector"))).astype(np.float32))
-                row, k = np.nonzero((distance <= ratio * distance[:, :1] + 1e-6) & np.isfinite(distance))
-                taken = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[row, k].astype(np.int32))], [*taken.schema.names, "list"])
+            for at in range(0, len(whole), step):
+                batch = whole.slice(at, step)
+                lists, distance = graph.nearest(_unit(_matrix(batch.column("vector"))).astype(np.float32), most)
+                near = (distance <= ratio * distance[:, :1] + 1e-6) & np.isfinite(distance)
+                ends = np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32)
+                near = pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[near].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, near], [*batch.schema.names, "lists"])
 
-    return vectors.mapInArrow(post, schema)
+    # The lists are counted before they are read, and the walk is the costly part.
+    return materialize(vectors.mapInArrow(post, schema), name).withColumn("list", F.explode("lists")).drop("lists")
 
 
 def _blocks(posted: DataFrame, name: str) -> DataFrame:
@@ -147,7 +162,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, id_
     different = rows.select("one", "two", "id", "vector").withColumn("copy", copy).filter(F.col("copy") <= wanted).groupBy("one", "two").agg(
         F.first("vector").alias("vector"), F.sort_array(F.collect_set("id")).alias("ids"))
     asked = rows.filter("is_query").select("one", "two", "vector").dropDuplicates(["one", "two"]).withColumn("ids", F.array().cast("array<bigint>"))
-    pairs = _blocks(_in_lists(different, graph, post_ratio), "members").join(_blocks(_in_lists(asked, graph, search_ratio), "queries"), "list")
+    members = _in_lists(different, "postings", graph, post_ratio, BEAM)
+    searches = _in_lists(asked, "searches", graph, search_ratio, lists_read(len(graph.centres)))
+    pairs = _blocks(members, "members").join(_blocks(searches, "queries"), "list")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
