@@ -73,12 +73,48 @@ WRITTEN = [
     ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["cc-by-sa-notice"]),
 ]
 
+GNU = """/* This {work} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {name} as published by the
+ * Free Software Foundation; either version {version} of the License, or
+ * (at your option) any later version.
+ */"""
+
+#: Known sentences of further licences, with the names and the licence that each text gives.
+FURTHER = [
+    ("# SPDX-License-Identifier: GPL-2.0-or-later\nx", ["gpl2-notice"], "GPL-2.0"),
+    ("Licensed under the GNU General Public License v2.0.", ["gpl2-notice"], "GPL-2.0"),
+    (GNU.format(work="program", name="General Public License", version=2), ["gpl2-free"], "GPL-2.0"),
+    ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\n"
+     "published by the Free Software Foundation.", ["gpl2-free"], "GPL-2.0"),
+    ("License: LGPL-2.1", ["lgpl2.1-notice"], "LGPL-2.1"),
+    (GNU.format(work="library", name="Lesser General Public License", version=2.1), ["lgpl2.1-free"], "LGPL-2.1"),
+    ("This library is licensed under the GNU Lesser General Public License, version 3.", ["lgpl3-notice"], "LGPL-3.0"),
+    (GNU.format(work="library", name="Lesser General Public License", version=3), ["lgpl3-free"], "LGPL-3.0"),
+    ("SPDX-License-Identifier: AGPL-3.0-only", ["agpl3-notice"], "AGPL-3.0"),
+    (GNU.format(work="program", name="Affero General Public License", version=3), ["agpl3-free"], "AGPL-3.0"),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+     " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", ["mpl2-notice"], "MPL-2.0"),
+    ("Released under the ISC License.", ["isc-notice"], "ISC"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+     "copyright notice and this permission notice appear in all copies.", ["isc-grant"], "ISC"),
+    ("SPDX-License-Identifier: CC0-1.0", ["cc0-notice"], "CC0-1.0"),
+    ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the "
+     "public domain worldwide.", ["cc0-waiver"], "CC0-1.0"),
+    ("License: Unlicense", ["unlicense-notice"], "Unlicense"),
+    ("This is free and unencumbered software released into the public domain.", ["unlicense-free"], "Unlicense"),
+]
+
+
+def test_further_licences(documents):
+    got = find_licences(documents([(k, text) for k, (text, _, _) in enumerate(FURTHER)])).orderBy("doc_id").collect()
+    assert [(r.sentences, r.licences) for r in got] == [(names, [licence]) for _, names, licence in FURTHER]
+
 
 def test_sentences_as_they_are_written(documents):
     got = {r.doc_id: r for r in find_licences(documents([(k, text) for k, (text, _) in enumerate(WRITTEN)])).collect()}
     assert {k: r.sentences for k, r in got.items()} == {k: names for k, (_, names) in enumerate(WRITTEN)}
     assert all(r.licences for r in got.values())
-    assert {name for _, names in WRITTEN for name in names} == set(SENTENCES)
+    assert {name for _, names, *_ in WRITTEN + FURTHER for name in names} == set(SENTENCES)
 
 
 def test_licences(documents):

@@ -10,6 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _notices(ids: list[str], titles: list[str]) -> list[str]:
+    """The short sentences that name a licence, by its identifiers and its titles."""
+    openings = ["", "this work is ", "this project is ", "this software is ", "this program is ", "this library is "]
+    return ([f"{label} {x}" for label in ("license", "spdx license identifier") for x in ids]
+            + [f"{opening}{verb} under {title}" for opening in openings for verb in ("licensed", "released") for title in titles])
+
+
+def _gnu(short: str, name: str, version: str) -> list[str]:
+    """Notices of a GNU licence, with or without a later version allowed."""
+    versions = [version] if "." in version else [version, f"{version}.0"]
+    return _notices([f"{short} {versions[-1]}{end}" for end in ("", " only", " or later")] + [f"{short}v{v}" for v in versions],
+                    [f"the gnu {name} {mark}{v}{end}" for mark in ("version ", "v") for v in versions for end in ("", " or later", " or any later version")])
+
+
+def _gnu_grant(name: str, version: str) -> list[str]:
+    """The first sentence of the header that source files under a GNU licence carry."""
+    start = "this {} is free software you can redistribute it and or modify it under the terms of the gnu " + name
+    ends = [f" as published by the free software foundation either version {version} of the license or at your option any later version",
+            f" version {version} as published by the free software foundation"]
+    return [start.format(work) + end for work in ("program", "library", "software", "file") for end in ends]
+
+
+GPL, LGPL, AGPL = "general public license", "lesser general public license", "affero general public license"
+
 #: Known sentences by name, normalised: lower case, runs of other characters than a-z, 0-9 and the dot made one space.
 #: Marks inside a sentence, as in "free software: you can", are such characters too.
 SENTENCES = {
@@ -33,6 +58,22 @@ SENTENCES = {
                  "license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied "
                  "warranty of merchantability or fitness for a particular purpose"],
+    "gpl2-notice": _gnu("gpl", GPL, "2"), "gpl2-free": _gnu_grant(GPL, "2"),
+    "lgpl2.1-notice": _gnu("lgpl", LGPL, "2.1"), "lgpl2.1-free": _gnu_grant(LGPL, "2.1"),
+    "lgpl3-notice": _gnu("lgpl", LGPL, "3"), "lgpl3-free": _gnu_grant(LGPL, "3"),
+    "agpl3-notice": _gnu("agpl", AGPL, "3"), "agpl3-free": _gnu_grant(AGPL, "3"),
+    "mpl2-notice": _notices(["mpl 2.0"], ["the mozilla public license version 2.0", "the mozilla public license 2.0", "the mpl 2.0"])
+    + ["this source code form is subject to the terms of the mozilla public license v 2.0"],
+    "isc-notice": _notices(["isc"], ["the isc license"]),
+    "isc-grant": [f"permission to use copy modify and {x}distribute this software for any purpose with or without fee is hereby granted "
+                  "provided that the above copyright notice and this permission notice appear in all copies" for x in ("", "or ")],
+    "cc0-notice": _notices(["cc0 1.0"], ["cc0 1.0", "cc0 1.0 universal", "the cc0 1.0 universal license"]),
+    "cc0-waiver": ["to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this "
+                   "software to the public domain worldwide",
+                   "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or "
+                   "neighboring rights to this work"],
+    "unlicense-notice": _notices(["unlicense", "the unlicense"], ["the unlicense"]),
+    "unlicense-free": ["this is free and unencumbered software released into the public domain"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the "
                   "following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
@@ -51,6 +92,11 @@ RULES = [
     ("MIT", ["mit-grant", "mit-keep", "as-is"]), ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-comply", "apache-copy"]),
     ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0", ["gpl-free", "gpl-hope"]),
+    ("GPL-2.0", ["gpl2-notice"]), ("GPL-2.0", ["gpl2-free"]),
+    ("LGPL-2.1", ["lgpl2.1-notice"]), ("LGPL-2.1", ["lgpl2.1-free"]), ("LGPL-3.0", ["lgpl3-notice"]), ("LGPL-3.0", ["lgpl3-free"]),
+    ("AGPL-3.0", ["agpl3-notice"]), ("AGPL-3.0", ["agpl3-free"]), ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-notice"]), ("ISC", ["isc-grant"]), ("CC0-1.0", ["cc0-notice"]), ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense-notice"]), ("Unlicense", ["unlicense-free"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
@@ -85,7 +131,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     known = {text: name for name, texts in SENTENCES.items() for text in texts}
     # Few texts hold a word that every known sentence needs one of.
-    likely = F.lower(F.col(text_column)).rlike("licen[sc]e|rights reserved|permi(?:tted|ssion)|copyright|warrant|redistribut")
+    likely = F.lower(F.col(text_column)).rlike("licen[sc]e|rights reserved|permi(?:tted|ssion)|copyright|warrant|redistribut|public domain|released under")
     names = F.when(likely, known_sentences(F.col(text_column), known))
     found = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(names, F.array().cast("array<string>")).alias("sentences"))
