@@ -3,16 +3,21 @@ operator and returns its result as a table of ids and figures."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.clustering import cluster_vectors, with_inertia
 from wakeline.llm.decontamination import find_benchmark_passages
 from wakeline.llm.languages import fit_languages, label_languages
 from wakeline.llm.licences import find_licences
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_duplicates import near_duplicates
 from wakeline.llm.neighbours import nearest_neighbours
+from wakeline.llm.packing import pack_documents
 from wakeline.llm.pseudonyms import pseudonymize
+from wakeline.llm.ranked_search import rank_documents
 from wakeline.llm.repeated_passages import remove_repeated_passages
 from wakeline.llm.repeated_strings import remove_repeated_strings
 from wakeline.llm.toxicity import fit_toxicity, score_toxicity
@@ -85,3 +90,20 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
     that occur again anywhere are gone, with a digest of what is left."""
     left = remove_repeated_strings(_read(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the vectors, how tight each is, and a digest of its centroid."""
+    return with_inertia(*cluster_vectors(_read(spark, root, "embeddings")))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4096 tokens. The tokenizer
+    is a file that every executor can read, by default one in the folder ``TOKENIZER_DIR``."""
+    packed = pack_documents(_read(spark, root, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to see what the corpus teaches about it."""
+    return rank_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
