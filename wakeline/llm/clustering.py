@@ -38,7 +38,8 @@ def whole_vectors(vectors: DataFrame, dimensions: int = 64, scale: int = 1024, i
 def nearest_centroid(vector: Column, centroids: list[list[int]]) -> Column:
     """The squared distance to the nearest centroid and its number (ties: the smaller one)."""
     def squared_distance(centroid: list[int]) -> Column:
-        squares = F.zip_with(vector, F.array(*[F.lit(c).cast("long") for c in centroid]), lambda a, b: (a - b) * (a - b))
+        literal = F.expr(f"array({', '.join(f'{c}L' for c in centroid)})")
+        squares = F.zip_with(vector, literal, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
 
     return F.array_min(F.array(*[F.struct(squared_distance(c).alias("distance"), F.lit(k).alias("cluster")) for k, c in enumerate(centroids)]))
@@ -57,7 +58,7 @@ def first_centroids(vectors: DataFrame, clusters: int, seed: str) -> list[list[i
 def moved_centroids(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Every centroid moved to the mean of its vectors, rounded down; one without vectors stays."""
     dimensions = len(centroids[0])
-    sums = [F.sum(F.col("vector")[d]).alias(f"s{d}") for d in range(dimensions)]
+    sums = [F.expr(f"sum(vector[{d}]) AS s{d}") for d in range(dimensions)]
     found = vectors.select("vector", nearest_centroid(F.col("vector"), centroids)["cluster"].alias("cluster")).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), *sums)
     moved = list(centroids)
