@@ -6,13 +6,13 @@ import pytest
 from compare import diff, duck_rows, spark_rows
 from conftest import data_dir, duck_over
 
-from wakeline.plans import feed, fleet, snapshots, tracks, trail
+from wakeline.plans import feed, fleet, landings, snapshots, tracks, trail
 from wakeline.plans.reference_sql import REFERENCE_SQL
 from wakeline.streaming import pings as ping_streams
 from wakeline.streaming import refresh
 
 JOBS = {}
-for module in (feed, tracks, fleet, trail, snapshots, ping_streams, refresh):
+for module in (feed, tracks, fleet, landings, trail, snapshots, ping_streams, refresh):
     for name in REFERENCE_SQL:
         if name in JOBS:
             continue
@@ -26,7 +26,7 @@ ODD = ["dedupe_pings", "filter_area", "cap_speed", "ping_cleaning_report", "tag_
        "segment_trips", "trip_summaries", "harbour_visits", "order_track", "flag_speed_outliers",
        "flag_speed_outliers_sequential", "vessel_trips", "build_fleet", "fleet_identity_gaps",
        "overlapping_assignments", "unmatched_fleet_pings", "build_trail", "vessel_directory", "map_layers",
-       "vessel_days_at_sea", "effort_grid", "reported_harbour_check"]
+       "vessel_days_at_sea", "effort_grid", "reported_harbour_check", "vessel_encounters", "landing_trips", "catch_grid"]
 
 
 def test_every_reference_query_has_a_job():

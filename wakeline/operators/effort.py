@@ -24,21 +24,22 @@ HOUR_US = 3_600_000_000
 CELL_LON, CELL_LAT = 0.25, 0.125
 
 
-def legs_at_sea(tagged: DataFrame, split: bool) -> DataFrame:
+def legs_at_sea(tagged: DataFrame, split: bool, *keep: str) -> DataFrame:
     """Legs at sea of harbour-tagged fixes with track chunks: ``mid``, the
     ``start`` and ``end`` fix (lon, lat, time), ``us`` and ``km``.
 
-    Rows of one fix (a fix inside overlapping polygons) count as one fix.
+    Rows of one fix (a fix inside overlapping polygons) count as one fix. ``keep``
+    names further columns, the same in all rows of a fix, that its end carries.
     """
-    fixes = tagged.groupBy(*PING_COLUMNS, CHUNK).agg(F.max(F.col("harbour").isNotNull()).alias("inside"))
+    fixes = tagged.groupBy(*PING_COLUMNS, *keep, CHUNK).agg(F.max(F.col("harbour").isNotNull()).alias("inside"))
     if split:
         fixes = materialize(fixes, "effort_fixes")
-    fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "time", "inside"], split=split)
+    fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "time", "inside", *keep], split=split)
     start, end = F.struct("lon", "lat", "time"), F.col("_next")
     metres = haversine_m(F.col("lon"), F.col("lat"), end["lon"], end["lat"], radius_m=config.EARTH_RADIUS_M)
     return fixes.filter(end.isNotNull() & ~(F.col("inside") & end["inside"])).select(
         "mid", start.alias("start"), end.alias("end"),
-        (F.unix_micros(end["time"]) - F.unix_micros("time")).alias("us"), (metres / 1000).alias("km"))
+        (F.unix_micros(end["time"]) - F.unix_micros("time")).alias("us"), (metres / 1000).alias("km"), *[end[c].alias(c) for c in keep])
 
 
 def vessel_legs(legs: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -71,13 +72,19 @@ def _corner(value: Column, size: float) -> Column:
     return F.floor(value / size) * F.lit(size)
 
 
+def leg_ends(legs: DataFrame, *keep: str) -> DataFrame:
+    """Both ends of each leg: ``mid``, ``us``, ``time`` and the south-west corner of their
+    grid cell, with the columns in ``keep``. Half of the leg's time belongs to each."""
+    ends = legs.select("mid", "us", *keep, F.explode(F.array(
+        F.struct("start.lon", "start.lat", "start.time"), F.struct("end.lon", "end.lat", "end.time"))).alias("at"))
+    return ends.select("mid", "us", *keep, "at.time", _corner(F.col("at.lon"), CELL_LON).alias("cell_lon"),
+                       _corner(F.col("at.lat"), CELL_LAT).alias("cell_lat"))
+
+
 def effort_grid(legs: DataFrame) -> DataFrame:
     """Hours at sea and transponders per grid cell and month. Half of a leg's
     time goes to the cell and month of each of its ends."""
-    ends = legs.select("mid", "us", F.explode(F.array(
-        F.struct("start.lon", "start.lat", "start.time"), F.struct("end.lon", "end.lat", "end.time"))).alias("at"))
-    cell = [_corner(F.col("at.lon"), CELL_LON).alias("cell_lon"), _corner(F.col("at.lat"), CELL_LAT).alias("cell_lat"),
-            F.trunc(utc_date(F.col("at.time")), "month").alias("month")]
-    per_mid = ends.groupBy(*cell, "mid").agg(F.sum("us").alias("us")).filter("us > 0")
+    month = F.trunc(utc_date(F.col("time")), "month").alias("month")
+    per_mid = leg_ends(legs).groupBy("cell_lon", "cell_lat", month, "mid").agg(F.sum("us").alias("us")).filter("us > 0")
     return per_mid.groupBy("cell_lon", "cell_lat", "month").agg(
         (F.sum("us") / (2 * HOUR_US)).alias("hours"), F.count(F.lit(1)).alias("n_transponders"))

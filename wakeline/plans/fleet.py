@@ -11,6 +11,7 @@ from wakeline.operators import cleaning, fleet as fleet_ops
 from wakeline.operators.identity import join_valid_at
 from wakeline.operators.sizing import bounded_broadcast
 from wakeline.schemas import PING_COLUMNS
+from wakeline.sources.reads import plan_reads
 from wakeline.sources.tables import TableSet, read_pings
 
 
@@ -71,6 +72,14 @@ def load_fleet_pings(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF,
     return fetch_fleet_pings(t, fleet_of(t), as_of, months)
 
 
+def plan_ping_reads(spark: SparkSession, root: str, n_reads: int = 16, as_of=config.DEFAULT_AS_OF,
+                    months: int = config.LOOKBACK_MONTHS) -> DataFrame:
+    """Balanced parallel reads that together fetch the raw fixes of the fleet's
+    transponders, each a range of transponders and record times. ``read_conditions``
+    turns them into the conditions that ``read_pings`` gives to a database."""
+    return plan_reads(load_fleet_pings(spark, root, as_of, months), n_reads)
+
+
 def clean_fixes(raw: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Distinct fixes inside the area, speed capped, with the feed's harbour
     flag and the age in days (no time extent yet)."""

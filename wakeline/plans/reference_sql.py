@@ -471,10 +471,9 @@ SELECT date_trunc('hour', rectime) AS hour, count(*) AS n_rows, count(DISTINCT m
 FROM pings GROUP BY 1
 """
 
-LEGS_AT_SEA = [CLEAN, spike("clean", "flagged"),
-               "kept AS (SELECT *, row_number() OVER () AS _rid FROM flagged WHERE NOT is_outlier)",
-               HARBOUR_EDGES, tag("kept", "zoned", zone=True), f"""
-fixes AS (SELECT {PING_COLS}, bool_or(harbour IS NOT NULL) AS inside FROM zoned GROUP BY ALL),
+LEGS = [spike("clean", "flagged"), "kept AS (SELECT *, row_number() OVER () AS _rid FROM flagged WHERE NOT is_outlier)",
+        tag("kept", "kept_zoned", zone=True), f"""
+fixes AS (SELECT {PING_COLS}, bool_or(harbour IS NOT NULL) AS inside FROM kept_zoned GROUP BY ALL),
 steps AS (SELECT *, lead(time) OVER w AS time2, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2, lead(inside) OVER w AS inside2
           FROM fixes WINDOW w AS (PARTITION BY mid ORDER BY {TRACK})),
 legs AS (SELECT *, row_number() OVER () AS leg, epoch_us(time) AS a, epoch_us(time2) AS b,
@@ -482,6 +481,8 @@ legs AS (SELECT *, row_number() OVER () AS leg, epoch_us(time) AS a, epoch_us(ti
          FROM steps WHERE time2 IS NOT NULL AND NOT (inside AND inside2))
 """]
 
+LEGS_AT_SEA = [CLEAN, HARBOUR_EDGES, *LEGS]
+
 VESSEL_DAYS_AT_SEA = _with(*LEGS_AT_SEA, """
 owned AS (SELECT DISTINCT s.vid, l.mid, l.leg, l.a, l.b, l.km FROM legs l
           JOIN assignments s ON s.mid = l.mid AND s.vid IS NOT NULL AND s.d1 <= l.time AND s.d2 >= l.time2),
@@ -513,7 +514,47 @@ SELECT e.hid, e.listed, e.harbour, count(*) AS n_fixes, count(*) FILTER (WHERE a
        count(*) FILTER (WHERE inside AND NOT agrees) AS n_other, count(*) FILTER (WHERE NOT inside) AS n_outside, n.seen_harbour
 FROM each e LEFT JOIN names n ON n.hid = e.hid AND n.r = 1 GROUP BY e.hid, e.listed, e.harbour, n.seen_harbour"""
 
+VESSEL_ENCOUNTERS = _with(CLEAN, spike("clean", "flagged"),
+                          "kept AS (SELECT *, row_number() OVER () AS _rid FROM flagged WHERE NOT is_outlier)",
+                          HARBOUR_EDGES, tag("kept", "zoned", zone=True), f"""
+sea AS (SELECT mid, time, lon, lat FROM zoned WHERE harbour IS NULL),
+met AS (SELECT a.mid AS mid_a, b.mid AS mid_b, least(a.time, b.time) AS t1, greatest(a.time, b.time) AS t2,
+               {HAVERSINE.format(lon1="a.lon", lat1="a.lat", lon2="b.lon", lat2="b.lat")} / 1000 AS km
+        FROM sea a JOIN sea b ON a.mid < b.mid AND b.time BETWEEN a.time - INTERVAL 10 MINUTE AND a.time + INTERVAL 10 MINUTE)
+""") + """
+SELECT mid_a, mid_b, CAST(t1 AS DATE) AS day, min(t1) AS first_time, max(t2) AS last_time, min(km) AS min_distance_km
+FROM met WHERE km <= 1 GROUP BY 1, 2, 3"""
+
+TRIP_ARRIVALS = [*ZONED_CLEAN, segment("zoned", "seg"), f"""
+places AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY {TRACK}, harbour NULLS FIRST) AS place FROM seg),
+ends AS (SELECT mid, trip, min(time) AS start_time, max(time) AS end_time, max(place) FILTER (WHERE harbour IS NULL) AS sea
+         FROM places GROUP BY mid, trip),
+arrivals AS (SELECT e.mid, e.trip, e.start_time, p.time AS arrival, e.end_time
+             FROM ends e JOIN places p ON p.mid = e.mid AND p.trip = e.trip AND p.place = e.sea + 1),
+landed AS (SELECT DISTINCT s.station_id, a.* FROM stations s JOIN assignments l ON l.vid = s.vid
+           JOIN arrivals a ON a.mid = l.mid AND a.arrival BETWEEN l.d1 AND l.d2
+            AND s.datel BETWEEN CAST(a.arrival AS DATE) AND CAST(a.end_time AS DATE))
+"""]
+
+LANDING_TRIPS = _with(*TRIP_ARRIVALS) + """
+SELECT s.station_id, s.vid, s.datel, l.mid, l.trip, l.start_time, l.arrival, l.end_time
+FROM stations s LEFT JOIN landed l ON l.station_id = s.station_id"""
+
+CATCH_GRID = _with(*TRIP_ARRIVALS, *LEGS, """
+species AS (SELECT DISTINCT c.sid, l.mid, l.trip FROM landed l JOIN catches c ON c.station_id = l.station_id),
+of_trip AS (SELECT DISTINCT mid, time, rectime, lon, lat, trip FROM seg),
+sailed AS (SELECT g.*, t.trip FROM legs g JOIN (SELECT mid, time, lon, lat, min(trip) AS trip FROM of_trip GROUP BY ALL) t
+           ON t.mid = g.mid AND t.time = g.time2 AND t.lon = g.lon2 AND t.lat = g.lat2),
+halves AS (SELECT mid, trip, lon, lat, b - a AS us FROM sailed UNION ALL SELECT mid, trip, lon2, lat2, b - a FROM sailed)
+""") + """
+SELECT s.sid, floor(h.lon / 0.25) * 0.25e0 AS cell_lon, floor(h.lat / 0.125) * 0.125e0 AS cell_lat,
+       sum(h.us) / 7.2e9 AS hours, count(DISTINCT (h.mid, h.trip)) AS n_trips
+FROM halves h JOIN species s ON s.mid = h.mid AND s.trip = h.trip WHERE h.us > 0 GROUP BY 1, 2, 3"""
+
 REFERENCE_SQL = {
+    "vessel_encounters": VESSEL_ENCOUNTERS,
+    "landing_trips": LANDING_TRIPS,
+    "catch_grid": CATCH_GRID,
     "vessel_days_at_sea": VESSEL_DAYS_AT_SEA,
     "effort_grid": EFFORT_GRID,
     "reported_harbour_check": REPORTED_HARBOUR_CHECK,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.operators import harbours as harbour_ops
-from wakeline.operators import effort, identity, outliers, trips
+from wakeline.operators import effort, encounters, identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
 from wakeline.operators.sizing import materialize
@@ -153,11 +153,16 @@ def vessel_trips(spark: SparkSession, root: str) -> DataFrame:
     return rebased.select(*PING_COLUMNS, "harbour", "vid", "d1", "d2", "trip")
 
 
-def legs_at_sea(tables: TableSet) -> DataFrame:
-    """Legs at sea of every transponder, without speed spikes."""
+def zoned_without_spikes(tables: TableSet) -> tuple[DataFrame, bool]:
+    """Clean fixes without speed spikes, tagged with harbours and the eastern override, with track chunks."""
     c = chunked_track(tables, clean_pings(tables.pings()))
     kept = outliers.drop_outliers(outliers.flag_speed_outliers(c.df, split=c.split))
-    return effort.legs_at_sea(harbour_ops.harbour_zone(harbour_ops.tag_harbour(kept, tables.harbours())), c.split)
+    return harbour_ops.harbour_zone(harbour_ops.tag_harbour(kept, tables.harbours())), c.split
+
+
+def legs_at_sea(tables: TableSet) -> DataFrame:
+    """Legs at sea of every transponder, without speed spikes."""
+    return effort.legs_at_sea(*zoned_without_spikes(tables))
 
 
 def vessel_days_at_sea(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +176,12 @@ def effort_grid(spark: SparkSession, root: str) -> DataFrame:
     return effort.effort_grid(legs_at_sea(TableSet(spark, root)))
 
 
+def vessel_encounters(spark: SparkSession, root: str, max_km: float = 1.0, max_minutes: float = 10.0) -> DataFrame:
+    """Transponders that came close to each other at sea, by day."""
+    fixes = materialize(zoned_without_spikes(TableSet(spark, root))[0].filter("harbour IS NULL").select("mid", "time", "lon", "lat"), "sea_fixes")
+    return encounters.vessel_encounters(fixes, max_km, max_minutes)
+
+
 def reported_harbour_check(spark: SparkSession, root: str) -> DataFrame:
     """The feed's harbour codes held against the harbour polygons, to find
     wrong or missing entries in the code list."""

@@ -57,16 +57,23 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 def read_pings(spark: SparkSession, source: str | dict, mids: DataFrame | Iterable[int] | None = None,
-               since=None, normalize_nan: bool = True) -> DataFrame:
+               since=None, normalize_nan: bool = True, conditions: list[str] | None = None) -> DataFrame:
     """Read position fixes, restricted at the source to some transponders and
     to fixes recorded at or after ``since``.
 
     ``source`` is a Parquet path or a dict of JDBC options (``url``,
     ``dbtable``, ...). The range of the ids and the record-time filter reach the
     source, however many ids there are; a left semi join keeps the wanted ones.
+
+    ``conditions`` (see :mod:`wakeline.sources.reads`) divide a database source into
+    parallel reads, one for each; without them it is read as its options say.
     """
     if isinstance(source, dict):
-        df = spark.read.format("jdbc").options(**source).load()
+        if conditions:
+            rest = {k: v for k, v in source.items() if k not in ("url", "dbtable")}
+            df = spark.read.jdbc(source["url"], source["dbtable"], predicates=conditions, properties=rest)
+        else:
+            df = spark.read.format("jdbc").options(**source).load()
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PINGS.fields])
     else:
         df = read_table(spark, source, schemas.PINGS)
