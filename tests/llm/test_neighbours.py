@@ -61,3 +61,14 @@ def test_copies_ties_and_odd_rows(spark):
     assert got == {q: [i for i, _ in near] for q, near in exact(rows, [i for i, _ in rows if i % 50 == 0]).items()}
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     assert nearest_neighbours(table.filter("vec_id = 300"), F.lit(True)).count() == 0
+
+
+def test_equal_cosines_go_to_the_smallest_ids(spark):
+    orthogonal = [(k, [float(k == i) for i in range(60)]) for k in range(60)]
+    multiples = [(k, [x * (1 + (7 * k) % 90) for x in (0.1, 0.7, 0.3)]) for k in range(90)]
+    for rows in (orthogonal, multiples):
+        table = spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert got == {q: [i for i in range(6) if i != q][:5] for q in range(0, len(rows), 20)}

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,12 +171,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, id_
         for batch in batches:
             for members, queries in zip(batch.column("members"), batch.column("queries"), strict=True):
                 members, queries = members.values, queries.values
-                scores = _unit(_matrix(queries.field("vector"))) @ _unit(_matrix(members.field("vector"))).T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
+                # Ties go to the smaller id. Rounding keeps the last digits of a product from breaking them.
+                members = members.take(pc.sort_indices(pc.list_element(members.field("ids"), 0)))
+                near, asked = _unit(_matrix(members.field("vector"))), _unit(_matrix(queries.field("vector")))
+                best = np.argsort(-np.round(asked @ near.T, 12), axis=1, kind="stable")[:, :wanted]
+                scores = (asked[:, None] * near[best]).sum(axis=2)
                 row = np.repeat(np.arange(len(queries)), best.shape[1])
                 yield pa.RecordBatch.from_arrays([
                     queries.field("one").take(pa.array(row)), queries.field("two").take(pa.array(row)),
-                    members.field("ids").take(pa.array(best.ravel())), pa.array(scores[row, best.ravel()])], ["one", "two", "ids", "score"])
+                    members.field("ids").take(pa.array(best.ravel())), pa.array(scores.ravel())], ["one", "two", "ids", "score"])
 
     found = (pairs.select("members", "queries").mapInArrow(compare, "one long, two long, ids array<long>, score double")
              .select("one", "two", "score", F.explode("ids").alias("vec_id")).groupBy("one", "two", "vec_id").agg(F.max("score").alias("score")))
