@@ -50,3 +50,18 @@ def test_best_path_beats_all_others():
         part = scores[a:b]
         best = max(value(p, part) for p in itertools.product(range(3), repeat=b - a)) if b > a else 0
         assert abs(value(got[a:b], part) - best) < 1e-4
+
+
+def test_texts_without_letters(documents, model):
+    signs = ["×", "÷ ×", "。 、", "١٢٣", "३४", "—…", "12 %", "👍", "€ 5", "\u0301", "", None]
+    assert [(r.lang, r.score) for r in label_languages(documents(list(enumerate(signs))), model).collect()] == [("und", 0.0)] * len(signs)
+    assert label_languages(documents([(1, "× a")]), model).first().lang != "und"
+
+
+def test_long_texts_are_labelled_part_by_part(spark, documents, model, monkeypatch):
+    text = " ".join(r.text for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").filter("lang = 'de'").limit(20).collect())
+    whole = label_languages(documents([(1, text), (2, "x" * 5000)]), model).orderBy("doc_id").collect()
+    monkeypatch.setattr("wakeline.llm.languages.BLOCK", 300)
+    parts = label_languages(documents([(1, text), (2, "x" * 5000)]), model).orderBy("doc_id").collect()
+    assert [r.lang for r in parts] == [r.lang for r in whole] and whole[0].lang == "de"
+    assert sum(s["words"] for s in parts[0].spans) == len(text.split())

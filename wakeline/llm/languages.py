@@ -143,6 +143,30 @@ def best_path(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
+def text_parts(data: np.ndarray, offsets: np.ndarray, most: int) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Texts in groups of at most ``most`` bytes: the row of each part and the bounds of all.
+    A longer text is cut at white space, or within a word that is itself longer."""
+    rows, bounds = [], [offsets[0]]
+    for row, (at, end) in enumerate(zip(offsets, offsets[1:], strict=False)):
+        while at < end:
+            cut = min(at + most, end)
+            if cut < end:
+                spaces = np.flatnonzero(data[at:cut] <= 32)
+                cut = at + int(spaces[-1]) + 1 if len(spaces) else cut
+            if cut - bounds[0] > most and rows:
+                yield rows, np.array(bounds)
+                rows, bounds = [], [at]
+            rows.append(row)
+            bounds.append(cut)
+            at = cut
+    if rows:
+        yield rows, np.array(bounds)
+
+
+def _strings(texts: pa.Array) -> Iterator[str | None]:
+    return (text.as_py() for text in texts)
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
                     penalty: float = SWITCH_PENALTY) -> DataFrame:
     """The languages of every whole text.
@@ -150,43 +174,42 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc
     Returns one row per input row: ``doc_id``, ``lang`` (that of most letters;
     ``und`` for a null text, one without a letter, or an empty model), ``score``
     (its share of the letters) and ``spans``, in text order, each with its
-    language and number of words. Words end at ASCII white space. Other columns
-    are not read.
+    language and number of words. Words end at ASCII white space. A text of several
+    megabytes is labelled part by part. Other columns are not read.
     """
-    names = np.array([*model.languages, UNKNOWN], object)
+    most = max(BLOCK, 16 * BLOCK // max(1, len(model.languages)))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = max(BLOCK, 16 * BLOCK // max(1, len(model.languages)))
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            row = 0
-            while row < len(batch):
-                last = min(len(batch), max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1))
-                yield _labelled(batch.slice(row, last - row), data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
-                row = last
-
-    def _labelled(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-        texts, lang, score, spans = batch.column(1), [], [], []
-        if model.languages:
-            scores, letters, starts = word_scores(data, bounds, model)
-            firsts = np.searchsorted(starts, bounds)
-            labels = best_path(scores, firsts, penalty)
-        for k in range(len(batch)):
-            if not model.languages or firsts[k] == firsts[k + 1] or not (
-                    letters[firsts[k]:firsts[k + 1]].any() or any(c.isalpha() for c in texts[k].as_py())):
-                lang.append(UNKNOWN)
-                score.append(0.0)
-                spans.append([])
+            weights, spans = np.zeros((len(batch), max(1, len(model.languages)))), [[] for _ in range(len(batch))]
+            if model.languages:
+                for rows, bounds in text_parts(data, offsets, most):
+                    _label_parts(rows, data[bounds[0]:bounds[-1]], bounds - bounds[0], weights, spans)
+            has_letter = np.array([any(map(str.isalpha, text or "")) for text in _strings(batch.column(1))], bool) & bool(model.languages)
+            lang = np.where(has_letter, np.array([*model.languages, UNKNOWN], object)[weights.argmax(axis=1)], UNKNOWN)
+            score = np.where(has_letter, weights.max(axis=1) / np.maximum(weights.sum(axis=1), 1e-30), 0.0)
+            spans = [s if known else [] for s, known in zip(spans, has_letter, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
+                 pa.array(spans, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))], ["doc_id", "lang", "score", "spans"])
+
+    def _label_parts(rows: list[int], data: np.ndarray, bounds: np.ndarray, weights: np.ndarray, spans: list[list[dict]]) -> None:
+        scores, letters, starts = word_scores(data, bounds, model)
+        firsts = np.searchsorted(starts, bounds)
+        labels = best_path(scores, firsts, penalty)
+        for row, a, b in zip(rows, firsts, firsts[1:], strict=False):
+            if a == b:
                 continue
-            mine = labels[firsts[k]:firsts[k + 1]]
-            weight = np.bincount(mine, np.maximum(letters[firsts[k]:firsts[k + 1]], 1e-9), len(model.languages))
-            lang.append(names[weight.argmax()])
-            score.append(float(weight.max() / weight.sum()))
+            mine = labels[a:b]
+            weights[row] += np.bincount(mine, np.maximum(letters[a:b], 1e-9), len(model.languages))
             cuts = np.flatnonzero(np.diff(mine)) + 1
-            spans.append([{"lang": names[mine[a]], "words": int(b - a)} for a, b in zip([0, *cuts], [*cuts, len(mine)], strict=True)])
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
-             pa.array(spans, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))], ["doc_id", "lang", "score", "spans"])
+            for first, last in zip([0, *cuts], [*cuts, len(mine)], strict=True):
+                name = model.languages[mine[first]]
+                if spans[row] and spans[row][-1]["lang"] == name:
+                    spans[row][-1]["words"] += int(last - first)
+                else:
+                    spans[row].append({"lang": name, "words": int(last - first)})
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         label, "doc_id long, lang string, score double, spans array<struct<lang: string, words: bigint>>")
