@@ -217,7 +217,9 @@ def test_harbour_tagging_is_a_broadcast_hash_join(spark):
 
 
 def test_fleet_filters_reach_the_ping_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # or the plan shortens its list of filters
     plan = _plan(fleet.load_fleet_pings(spark, data_dir("sf0.001")))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in plan.splitlines() if "pings.parquet" in line][0]
     assert "PushedFilters" in scan and "GreaterThanOrEqual(mid" in scan and "LessThanOrEqual(mid" in scan and "GreaterThanOrEqual(rectime" in scan
 
