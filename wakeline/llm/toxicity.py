@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 1500
 
 FEATURES = 1 << 18
 FOLDS = 3
-STEPS = 60
+STEPS = 200
 RATE = 0.3
 
 #: How many standard deviations a feature's share of the documents of a
