@@ -101,6 +101,8 @@ FURTHER = [
     ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the "
      "public domain worldwide.", ["cc0-waiver"], "CC0-1.0"),
     ("License: Unlicense", ["unlicense-notice"], "Unlicense"),
+    ("SPDX-License-Identifier: BSD-3-Clause", ["bsd3-notice"], "BSD-3-Clause"),
+    ("Released under the 2-Clause BSD License.", ["bsd2-notice"], "BSD-2-Clause"),
     ("This is free and unencumbered software released into the public domain.", ["unlicense-free"], "Unlicense"),
 ]
 
@@ -132,3 +134,20 @@ def test_licences(documents):
     got = {r.doc_id: r.licences for r in find_licences(docs).collect()}
     assert got == {k: licences for k, (_, licences) in enumerate(cases)}
     assert find_licences(documents([])).count() == 0
+
+
+def test_everyday_notices(documents):
+    holder = NAMES.replace("the copyright holder", "Example Widgets, Inc.")
+    assert holder != NAMES
+    cases = [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+        ("## License\n\nMIT License. See LICENSE for details", []), ("The code is released under the MIT license, see LICENSE.", ["MIT"]),
+        ("# SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]), ("// SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]), ("SPDX-License-Identifier: (MIT AND BSD-2-Clause) OR GPL-2.0-or-later",
+                                                                             ["BSD-2-Clause", "GPL-2.0", "MIT"]),
+        ("This project is licensed under the Apache License 2.0.", ["Apache-2.0"]), ("License: Apache-2.0", ["Apache-2.0"]),
+        (BSD + holder, ["BSD-3-Clause"]), ("It is licensed under the MIT License or so they say", []),
+    ]
+    got = [r.licences for r in find_licences(documents([(k, text) for k, (text, _) in enumerate(cases)])).orderBy("doc_id").collect()]
+    assert got == [licences for _, licences in cases]

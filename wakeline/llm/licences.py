@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def _notices(ids: list[str], titles: list[str]) -> list[str]:
     """The short sentences that name a licence, by its identifiers and its titles."""
-    openings = ["", "this work is ", "this project is ", "this software is ", "this program is ", "this library is "]
+    openings = ["", *[f"{this} {work} is " for this in ("this", "the") for work in ("work", "project", "software", "program", "library", "code", "package", "repository")]]
     return ([f"{label} {x}" for label in ("license", "spdx license identifier") for x in ids]
             + [f"{opening}{verb} under {title}" for opening in openings for verb in ("licensed", "released") for title in titles])
 
@@ -39,8 +39,7 @@ GPL, LGPL, AGPL = "general public license", "lesser general public license", "af
 #: Marks inside a sentence, as in "free software: you can", are such characters too.
 SENTENCES = {
     "rights": ["all rights reserved"],
-    "mit-notice": ["released under the mit license", "licensed under the mit license",
-                   "this project is licensed under the mit license", "license mit", "spdx license identifier mit"],
+    "mit-notice": _notices(["mit"], ["the mit license", "mit license", "mit", "the terms of the mit license"]),
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                   "documentation files the software to deal in the software without restriction including without limitation "
                   "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
@@ -48,12 +47,11 @@ SENTENCES = {
     "mit-keep": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
     "as-is": ["the software is provided as is without warranty of any kind express or implied including but not limited to the "
               "warranties of merchantability fitness for a particular purpose and noninfringement"],
-    "apache-notice": ["licensed under the apache license version 2.0", "licensed under the apache license version 2.0 the license",
-                      "released under the apache license version 2.0", "spdx license identifier apache 2.0"],
+    "apache-notice": _notices(["apache 2.0", "apache license 2.0"], [f"{the}{name}" for the in ("the ", "", "the terms of the ") for name in (
+        "apache license version 2.0", "apache license 2.0", "apache 2.0 license", "apache 2.0", "apache license version 2.0 the license")]),
     "apache-comply": ["you may not use this file except in compliance with the license"],
     "apache-copy": ["you may obtain a copy of the license at http www.apache.org licenses license 2.0"],
-    "gpl3-notice": ["this work is licensed under the gnu general public license version 3",
-                    "licensed under the gnu general public license version 3", "spdx license identifier gpl 3.0 only"],
+    "gpl3-notice": _gnu("gpl", GPL, "3"),
     "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
                  "license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied "
@@ -74,6 +72,8 @@ SENTENCES = {
                    "neighboring rights to this work"],
     "unlicense-notice": _notices(["unlicense", "the unlicense"], ["the unlicense"]),
     "unlicense-free": ["this is free and unencumbered software released into the public domain"],
+    "bsd3-notice": _notices(["bsd 3 clause"], ["the bsd 3 clause license", "the 3 clause bsd license", "bsd 3 clause"]),
+    "bsd2-notice": _notices(["bsd 2 clause"], ["the bsd 2 clause license", "the 2 clause bsd license", "bsd 2 clause"]),
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the "
                   "following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
@@ -81,10 +81,10 @@ SENTENCES = {
                    "disclaimer in the documentation and or other materials provided with the distribution"],
     "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
                   "derived from this software without specific prior written permission"],
-    "cc-by-nc-notice": ["licensed under cc by nc 4.0", "this work is licensed under cc by nc 4.0",
+    "cc-by-nc-notice": ["licensed under cc by nc 4.0", "spdx license identifier cc by nc 4.0", "license cc by nc 4.0", "this work is licensed under cc by nc 4.0",
                         "this work is licensed under a creative commons attribution noncommercial 4.0 international license"],
-    "cc-by-notice": ["licensed under cc by 4.0", "this work is licensed under a creative commons attribution 4.0 international license"],
-    "cc-by-sa-notice": ["licensed under cc by sa 4.0", "this work is licensed under a creative commons attribution sharealike 4.0 international license"],
+    "cc-by-notice": ["licensed under cc by 4.0", "spdx license identifier cc by 4.0", "license cc by 4.0", "this work is licensed under a creative commons attribution 4.0 international license"],
+    "cc-by-sa-notice": ["licensed under cc by sa 4.0", "spdx license identifier cc by sa 4.0", "license cc by sa 4.0", "this work is licensed under a creative commons attribution sharealike 4.0 international license"],
 }
 
 #: Licence by rule: the sentences that state it, in their order.
@@ -99,11 +99,25 @@ RULES = [
     ("Unlicense", ["unlicense-notice"]), ("Unlicense", ["unlicense-free"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd3-notice"]), ("BSD-2-Clause", ["bsd2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("All rights reserved", ["rights"]),
 ]
 
 
+#: What may follow the name of a licence in its sentence: where to find its text.
+FILE = r"(?:licen[cs]e|copying)(?:[. ](?:md|txt))?"
+TAIL = rf"see (?:the )?(?:file )?{FILE}(?: {FILE})?(?: file)?(?: for (?:more )?(?:details|information))?"
+
+#: Words that make one sentence of several spellings: a licence named after another in the same
+#: expression gets a sentence of its own, and whoever holds the copyright is "the copyright holder".
+SPELLINGS = [
+    (r"(?<=\nspdx license identifier[ \n][a-z0-9. ]{1,80}) (?:or|and) (?!later)", "\nspdx license identifier "),
+    (r"(?<=\nneither the name of) [a-z0-9.\s]{1,200}? nor the names of (?:its |the )?contributors".replace(" ", r"[ \n]"),
+     " the copyright holder nor the names of its contributors"),
+]
+
+
 def known_sentences(text: Column, known: dict[str, str]) -> Column:
     """The names that ``known`` gives the sentences of a text, in order.
 
@@ -115,8 +129,10 @@ def known_sentences(text: Column, known: dict[str, str]) -> Column:
     plain = F.regexp_replace(F.lower(text), r"(?<![.!?;:])[.!?;:]++(?=\s|$)", "\n")
     plain = F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9.\n]+", " "), r" ?\n[ \n]*+", "\n")
     plain = F.concat(F.lit("\n"), F.trim(plain), F.lit("\n"))
+    for pattern, spelling in SPELLINGS:
+        plain = F.regexp_replace(plain, pattern, spelling)
     longest_first = sorted(known, key=len, reverse=True)
-    pattern = r"(?<=\n)(?:" + "|".join(x.replace(".", r"\.").replace(" ", r"[ \n]") for x in longest_first) + r")(?=\n)"
+    pattern = r"(?<=\n)(?:" + "|".join(x.replace(".", r"\.").replace(" ", r"[ \n]") for x in longest_first) + rf")(?=(?:[ \n]{TAIL})?\n)"
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), lambda x: F.element_at(names, F.translate(x, "\n", " ")))
 
@@ -131,7 +147,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     known = {text: name for name, texts in SENTENCES.items() for text in texts}
     # Few texts hold a word that every known sentence needs one of.
-    likely = F.lower(F.col(text_column)).rlike("licen[sc]e|rights reserved|permi(?:tted|ssion)|copyright|warrant|redistribut|public domain|released under")
+    likely = F.lower(F.col(text_column)).rlike("licen[sc]e|rights reserved|permi(?:tted|ssion)|copyright|warrant|redistribut|public domain|released under|neither the name of")
     names = F.when(likely, known_sentences(F.col(text_column), known))
     found = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(names, F.array().cast("array<string>")).alias("sentences"))
