@@ -26,7 +26,8 @@ ODD = ["dedupe_pings", "filter_area", "cap_speed", "ping_cleaning_report", "tag_
        "segment_trips", "trip_summaries", "harbour_visits", "order_track", "flag_speed_outliers",
        "flag_speed_outliers_sequential", "vessel_trips", "build_fleet", "fleet_identity_gaps",
        "overlapping_assignments", "unmatched_fleet_pings", "build_trail", "vessel_directory", "map_layers",
-       "vessel_days_at_sea", "effort_grid", "reported_harbour_check", "vessel_encounters", "landing_trips", "catch_grid"]
+       "vessel_days_at_sea", "effort_grid", "reported_harbour_check", "vessel_encounters", "landing_trips", "catch_grid",
+       "fishing_grounds", "replay_frames"]
 
 
 def test_every_reference_query_has_a_job():

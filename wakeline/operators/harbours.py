@@ -86,7 +86,8 @@ def tag_harbour(pings: DataFrame, harbours: DataFrame, cell_deg: float = DEFAULT
     One row per (fix, containing polygon); a fix in no polygon, or without a
     position, gives one row with a null name. A fix on an edge is inside.
     """
-    cells = broadcast_if_at_most(harbour_cells(harbours, cell_deg))
+    # A boundary cell carries its edges, so detailed polygons count for more than their rows.
+    cells = broadcast_if_at_most(harbour_cells(harbours, cell_deg), size=F.lit(1) + F.size("_h_edges"))
     x, y = F.col("lon"), F.col("lat")
     exact = ((x >= F.col("_h_x0")) & (x <= F.col("_h_x1")) & (y >= F.col("_h_y0")) & (y <= F.col("_h_y1"))
              & point_in_polygon(x, y, F.col("_h_edges")))

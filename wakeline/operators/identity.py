@@ -15,7 +15,7 @@ without a vessel share a null ``vid`` and would form one giant partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import config
@@ -102,3 +102,30 @@ def rebase_and_drop_stale(trail: DataFrame, as_of=config.DEFAULT_AS_OF, days: in
     return (trail.join(per_vid, F.col("vid").eqNullSafe(F.col("_k_vid")), "inner")
             .withColumn("trip", F.when(F.col("vid").isNotNull(), F.col("trip") - F.col("_min_trip")))
             .select(*trail.columns))
+
+
+def unusable_links(assignments: DataFrame) -> DataFrame:
+    """Assignments that can match no fix, with the ``reason``."""
+    reason = (F.when(F.col("mid").isNull() | (F.col("mid") <= 0), "no transponder").when(F.col("d1").isNull(), "no start")
+              .when(F.col("d2").isNull(), "no end").when(F.col("d1") > F.col("d2"), "ends before it starts"))
+    return assignments.withColumn("reason", reason).filter("reason IS NOT NULL")
+
+
+def repair_links(assignments: DataFrame) -> DataFrame:
+    """One vessel per transponder at any time: ``mid, vid, d1, d2`` for each longest stretch with the same holder.
+
+    Of the usable links that cover a moment, the one that began last holds; of several, that of the smallest vessel
+    id. Time that none covers stays uncovered, and stretches never overlap.
+    """
+    links = (assignments.filter("mid > 0 AND d1 <= d2").select("mid", "vid", F.unix_micros("d1").alias("d1"), F.unix_micros("d2").alias("d2")).distinct())
+    # The holder can only change where a link begins or has just ended.
+    moments = links.select("mid", F.explode(F.array("d1", F.col("d2") + 1)).alias("at")).distinct()
+    by_time = Window.partitionBy("mid").orderBy("at")
+    covering = links.withColumnsRenamed({"d1": "from", "d2": "to"})
+    held = (moments.join(covering, "mid").filter(F.col("at").between(F.col("from"), F.col("to")))
+            .groupBy("mid", "at").agg(F.max_by("vid", F.struct("from", -F.col("vid"))).alias("vid")))
+    held = moments.join(held, ["mid", "at"], "left").withColumn("until", F.lead("at").over(by_time) - 1)
+    changed = ~F.col("vid").eqNullSafe(F.lag("vid").over(by_time))
+    runs = held.withColumn("run", F.sum(changed.cast("int")).over(by_time)).filter("vid IS NOT NULL")
+    return runs.groupBy("mid", "run", "vid").agg(F.min("at").alias("d1"), F.max("until").alias("d2")).select(
+        "mid", "vid", F.timestamp_micros("d1").alias("d1"), F.timestamp_micros("d2").alias("d2"))

@@ -217,3 +217,19 @@ def map_layers(selection: DataFrame) -> DataFrame:
     points = shape(trail_points(selection, keep_bounds=False), "point")
     last = shape(last_positions(selection).drop("geometry"), "last")
     return paths.unionByName(points).unionByName(last)
+
+
+#: What the map shows of a trail row.
+SHOWN = ("mid", "time", "lon", "lat", "speed", "heading", "vid", "vessel", "trip", "is_last")
+
+
+def trail_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """What the map shows in one version of the trail and not, or not as often, in the other.
+
+    One row per distinct combination of the shown columns: ``n_change`` is its number of rows in the
+    newer version less that in the older, never 0. Repeated rows count, and null equals null.
+    """
+    def counted(trail: DataFrame, sign: int) -> DataFrame:
+        return trail.withColumn("is_last", F.col("time") == F.col("max_time")).groupBy(*SHOWN).agg((sign * F.count(F.lit(1))).alias("n"))
+
+    return counted(newer, 1).unionByName(counted(older, -1)).groupBy(*SHOWN).agg(F.sum("n").alias("n_change")).filter("n_change != 0")

@@ -13,7 +13,7 @@ relation and Spark plans a shuffled join.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.session import work_dir
@@ -57,11 +57,11 @@ def bounded_broadcast_with(df: DataFrame, name: str, max_rows: int = BROADCAST_M
     return materialize(df, name), values
 
 
-def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a table that is cheap to count (a dimension read from files)."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, size: Column | None = None) -> DataFrame:
+    """Broadcast a table that is cheap to count (a dimension read from files).
+    ``size`` says how many ordinary rows a row counts for, if it holds an array."""
+    total = df.count() if size is None else df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if total <= max_rows else df
 
 
 # Dimension tables read straight from files (register, link table) carry no

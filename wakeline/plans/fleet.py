@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wakeline import config
 from wakeline.functions.timefn import age_days, lookback_cutoff
 from wakeline.operators import cleaning, fleet as fleet_ops
-from wakeline.operators.identity import join_valid_at
+from wakeline.operators.identity import join_valid_at, repair_links, unusable_links
 from wakeline.operators.sizing import bounded_broadcast
 from wakeline.schemas import PING_COLUMNS
+from wakeline.session import work_dir
 from wakeline.sources.reads import plan_reads
 from wakeline.sources.tables import TableSet, read_pings
 
@@ -54,6 +55,14 @@ def overlapping_assignments(spark: SparkSession, root: str) -> DataFrame:
     return fleet_ops.overlapping_assignments(TableSet(spark, root).assignments())
 
 
+def repair_assignments(spark: SparkSession, root: str, unusable: str | None = None) -> DataFrame:
+    """Transponder links with one vessel at any time. Links that can match no fix are written,
+    with the reason, to the folder ``unusable``."""
+    links = TableSet(spark, root).assignments()
+    unusable_links(links).write.mode("error").parquet(unusable or work_dir(spark, "unusable_assignments"))
+    return repair_links(links)
+
+
 def fetch_fleet_pings(tables: TableSet, fleet: DataFrame, as_of=config.DEFAULT_AS_OF,
                       months: int = config.LOOKBACK_MONTHS) -> DataFrame:
     """Raw fixes of the fleet's transponders recorded in the lookback.

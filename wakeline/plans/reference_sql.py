@@ -551,7 +551,33 @@ SELECT s.sid, floor(h.lon / 0.25) * 0.25e0 AS cell_lon, floor(h.lat / 0.125) * 0
        sum(h.us) / 7.2e9 AS hours, count(DISTINCT (h.mid, h.trip)) AS n_trips
 FROM halves h JOIN species s ON s.mid = h.mid AND s.trip = h.trip WHERE h.us > 0 GROUP BY 1, 2, 3"""
 
+FISHING_GROUNDS = "WITH RECURSIVE " + _with(*LEGS_AT_SEA, """
+ends AS (SELECT lon, lat, b - a AS us FROM legs UNION ALL SELECT lon2, lat2, b - a FROM legs),
+cells AS (SELECT CAST(floor(lon / 0.25) AS INTEGER) AS x, CAST(floor(lat / 0.125) AS INTEGER) AS y, sum(us) AS us
+          FROM ends GROUP BY 1, 2 HAVING sum(us) > 0),
+busy AS (SELECT * FROM cells c WHERE (SELECT coalesce(sum(us), 0) FROM cells d WHERE d.us > c.us) * 4 < (SELECT sum(us) FROM cells)),
+linked AS (SELECT x, y, x AS fx, y AS fy FROM busy
+           UNION SELECT b.x, b.y, l.fx, l.fy FROM linked l JOIN busy b ON abs(b.x - l.x) <= 1 AND abs(b.y - l.y) <= 1),
+named AS (SELECT x, y, min((fx, fy)) AS f FROM linked GROUP BY x, y)
+""").removeprefix("WITH ") + """
+SELECT x * 0.25e0 AS cell_lon, y * 0.125e0 AS cell_lat, us / 7.2e9 AS hours, f[1] * 0.25e0 AS ground_lon, f[2] * 0.125e0 AS ground_lat,
+       count(*) OVER (PARTITION BY f) AS n_cells, sum(us) OVER (PARTITION BY f) / 7.2e9 AS ground_hours
+FROM busy JOIN named USING (x, y)"""
+
+REPLAY_FRAMES = _with(*TRAIL, """
+steps AS (SELECT *, lead(time) OVER w AS time2, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2
+          FROM (SELECT DISTINCT vid, mid, vessel, time, rectime, lon, lat FROM trail WHERE vid IS NOT NULL)
+          WINDOW w AS (PARTITION BY vid, mid ORDER BY time, rectime, lon, lat)),
+hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-08-01 00:00:00+00', TIMESTAMPTZ '2024-11-12 00:00:00+00', INTERVAL 1 HOUR)) AS t)
+""") + """
+SELECT vid, mid, t AS frame_time, vessel,
+       CASE WHEN t = time THEN lon ELSE lon + (lon2 - lon) * (epoch_us(t) - epoch_us(time)) / (epoch_us(time2) - epoch_us(time)) END AS lon,
+       CASE WHEN t = time THEN lat ELSE lat + (lat2 - lat) * (epoch_us(t) - epoch_us(time)) / (epoch_us(time2) - epoch_us(time)) END AS lat
+FROM steps JOIN hours ON (t = time AND time2 IS DISTINCT FROM time) OR (t > time AND t < time2 AND time2 - time <= INTERVAL 6 HOUR)"""
+
 REFERENCE_SQL = {
+    "fishing_grounds": FISHING_GROUNDS,
+    "replay_frames": REPLAY_FRAMES,
     "vessel_encounters": VESSEL_ENCOUNTERS,
     "landing_trips": LANDING_TRIPS,
     "catch_grid": CATCH_GRID,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.operators import harbours as harbour_ops
-from wakeline.operators import effort, encounters, identity, outliers, trips
+from wakeline.operators import effort, encounters, grounds, identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
 from wakeline.operators.sizing import materialize
@@ -176,6 +176,11 @@ def effort_grid(spark: SparkSession, root: str) -> DataFrame:
     return effort.effort_grid(legs_at_sea(TableSet(spark, root)))
 
 
+def fishing_grounds(spark: SparkSession, root: str, share: float = 0.25) -> DataFrame:
+    """The main grounds at sea: neighbouring grid cells where transponders spend the most time."""
+    return grounds.fishing_grounds(legs_at_sea(TableSet(spark, root)), share)
+
+
 def vessel_encounters(spark: SparkSession, root: str, max_km: float = 1.0, max_minutes: float = 10.0) -> DataFrame:
     """Transponders that came close to each other at sea, by day."""
     fixes = materialize(zoned_without_spikes(TableSet(spark, root))[0].filter("harbour IS NULL").select("mid", "time", "lon", "lat"), "sea_fixes")

@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.geo import make_point
-from wakeline.functions.timefn import lookback_cutoff
+from wakeline.functions.timefn import lookback_cutoff, parse_as_of
 from wakeline.operators import harbours as harbour_ops
-from wakeline.operators import identity, layers, trips
+from wakeline.operators import identity, layers, replay, simplify, trips
 from wakeline.operators.fleet import valid_transponders
 from wakeline.operators.outliers import drop_outliers, flag_speed_outliers
 from wakeline.operators.sequence import Chunked, chunk_rows, resolve_rows_per_chunk, track_stats, whole_tracks
@@ -95,6 +95,8 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
     clean = chunked.df
 
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean, tables.harbours()))
+    if chunked.split:  # the steps on split tracks read their rows twice
+        zoned = materialize(zoned, "zoned_fixes")
     flagged = flag_speed_outliers(zoned, max_knots, split=chunked.split)
     segmented = trips.segment_trips(flagged, split=chunked.split)
     kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
@@ -188,3 +190,20 @@ def map_layers(spark: SparkSession, root: str, mids=None, max_trip: int = 0,
     # written files, so caching it is enough.
     selection = select_trail(spark, root, mids, max_trip, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     return layers.map_layers(selection)
+
+
+def simplified_paths(spark: SparkSession, root: str, max_km: float = 1.0, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Track lines per vessel and trip for the zoomed-out map, true to ``max_km``."""
+    return simplify.simplified_paths(vessel_trip_paths(spark, root, as_of), max_km)
+
+
+def replay_frames(spark: SparkSession, root: str, step_minutes: int = 60, max_gap_hours: float = 6.0, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Where each vessel of the trail was at every full hour."""
+    return replay.replay_frames(build_trail(spark, root, as_of), step_minutes, max_gap_hours)
+
+
+def snapshot_changes(spark: SparkSession, root: str, before="2024-11-09 00:00:00", as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """What changed on the map since the run of ``before``, which knew only the fixes recorded by then."""
+    tables = TableSet(spark, root)
+    known = tables.pings().filter(F.col("rectime") < F.lit(parse_as_of(before)))
+    return layers.trail_changes(run_trail(tables, before, pings=known).trail, run_trail(tables, as_of).trail)

@@ -58,10 +58,14 @@ def _run(query) -> None:
 
 
 def ingest_pings(stream: DataFrame, history: str, checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, files_per_date: int = 4):
     """Append a ping stream to ``history`` (Parquet partitioned by
-    ``rec_date``); NaN becomes null, text is kept as received."""
+    ``rec_date``); NaN becomes null, text is kept as received.
+
+    A batch adds at most ``files_per_date`` files to a date. Raise it if a batch holds more
+    rows of one date than so many tasks should write."""
     rows = nan_to_null(stream).withColumn("rec_date", utc_date(F.col("rectime")))
+    rows = rows.repartition("rec_date", F.pmod(F.xxhash64("mid", "time"), F.lit(files_per_date)))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("rec_date").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
