@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import config
+from wakeline.functions.timefn import parse_as_of
 from wakeline.operators import harbours as harbour_ops
-from wakeline.operators import effort, encounters, grounds, identity, outliers, trips
+from wakeline.operators import effort, encounters, forecast, grounds, identity, outliers, trips
 from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
 from wakeline.operators.sizing import materialize
@@ -187,6 +188,13 @@ def vessel_encounters(spark: SparkSession, root: str, max_km: float = 1.0, max_m
     return encounters.vessel_encounters(fixes, max_km, max_minutes)
 
 
+def arrival_forecast(spark: SparkSession, root: str, since="2024-10-15 00:00:00") -> DataFrame:
+    """When vessels at sea will reach harbour, learned from the voyages finished before ``since``."""
+    t = TableSet(spark, root)
+    c = chunked_track(t, zoned_clean_fixes(t))
+    return forecast.arrival_forecast(c.df, parse_as_of(since), c.split)
+
+
 def reported_harbour_check(spark: SparkSession, root: str) -> DataFrame:
     """The feed's harbour codes held against the harbour polygons, to find
     wrong or missing entries in the code list."""
