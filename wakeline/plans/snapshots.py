@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline import config
 from wakeline.operators import layers
 from wakeline.operators.sizing import materialize
-from wakeline.plans.trail import TRAIL_INPUTS, default_selection, run_trail
+from wakeline.plans.trail import TRAIL_INPUTS, default_selection, relink_changed, run_trail, trail_of
 from wakeline.session import work_dir
 from wakeline.sources import geojson
 from wakeline.sources.publish import Version, latest_version, publication_key, publish, read_part, version_key
@@ -36,6 +36,27 @@ def publish_trail_snapshot(tables: TableSet, snapshots: str, as_of=config.DEFAUL
     return publish(tables.spark, snapshots, version_key(as_of), parts, stop_before_manifest=stop_before_manifest)
 
 
+def update_trail_snapshot(tables: TableSet, snapshots: str, as_of=config.DEFAULT_AS_OF, pings: DataFrame | None = None) -> Version:
+    """Publish the same trail and directory as ``publish_trail_snapshot``, computing only the
+    transponders that changed since the newest version.
+
+    The version also holds what the next update starts from: the linked fixes (``linked``)
+    and a digest of what each transponder's depend on (``inputs``).
+    """
+    tables.check(TRAIL_INPUTS if pings is None else [t for t in TRAIL_INPUTS if t != "pings"])
+    newest = latest_version(tables.spark, snapshots)
+    before = None
+    if newest is not None and {"inputs", "linked"} <= newest.parts.keys():
+        before = read_part(tables.spark, newest, "inputs"), read_part(tables.spark, newest, "linked")
+    inputs, linked = relink_changed(tables, as_of, pings, before)
+    return publish(tables.spark, snapshots, version_key(as_of), {
+        "inputs": inputs,
+        "linked": linked,
+        "trail": lambda done: trail_of(done["linked"], as_of),
+        "directory": lambda done: layers.vessel_directory(done["trail"]),
+    })
+
+
 def read_snapshot(spark: SparkSession, snapshots: str, part: str = "trail") -> DataFrame:
     """A part of the newest complete snapshot version."""
     version = latest_version(spark, snapshots)

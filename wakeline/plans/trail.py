@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.geo import make_point
-from wakeline.functions.timefn import lookback_cutoff, parse_as_of
+from wakeline.functions.timefn import age_days, lookback_cutoff, parse_as_of
 from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import identity, layers, replay, simplify, trips
 from wakeline.operators.fleet import valid_transponders
@@ -72,24 +72,28 @@ def clean_with_extent(clean: DataFrame, rows_per_chunk: int | None = None) -> Ch
     return chunk_rows(rows, rows_per_chunk=rows_per_chunk, stats=stats)
 
 
-def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
-              keep_trips: int = config.KEEP_TRIPS, stale_days: int = config.STALE_DAYS,
-              max_knots: float = config.MAX_KNOTS, rows_per_chunk: int | None = None,
-              pings: DataFrame | None = None) -> TrailRun:
-    """Compute the trail for one run clock. ``pings`` replaces the ping table
-    (the streaming refresh passes its history)."""
-    fleet = bounded_broadcast(fleet_of(tables), "fleet")
+def lookback_fixes(tables: TableSet, fleet: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
+                   pings: DataFrame | None = None) -> DataFrame:
+    """Raw fixes of the fleet's transponders recorded in the lookback, from ``pings``
+    if given (the streaming refresh passes its history), else from the ping table."""
     if pings is None:
-        raw = fetch_fleet_pings(tables, fleet, as_of, months)
-    else:
-        cutoff = lookback_cutoff(as_of, months)
-        if "rec_date" in pings.columns:
-            # a history partitioned by the record date: the implied date
-            # filter lets Spark skip every partition before the lookback
-            pings = pings.filter(F.col("rec_date") >= F.lit(cutoff.date()))
-        raw = nan_to_null(pings.select(*PING_COLUMNS)
-                          .filter(F.col("rectime") >= F.lit(cutoff))
-                          .join(bounded_broadcast(valid_transponders(fleet), "transponders"), "mid", "left_semi"))
+        return fetch_fleet_pings(tables, fleet, as_of, months)
+    cutoff = lookback_cutoff(as_of, months)
+    if "rec_date" in pings.columns:
+        # a history partitioned by the record date: the implied date
+        # filter lets Spark skip every partition before the lookback
+        pings = pings.filter(F.col("rec_date") >= F.lit(cutoff.date()))
+    return nan_to_null(pings.select(*PING_COLUMNS)
+                       .filter(F.col("rectime") >= F.lit(cutoff))
+                       .join(bounded_broadcast(valid_transponders(fleet), "transponders"), "mid", "left_semi"))
+
+
+def link_tracks(tables: TableSet, fleet: DataFrame, raw: DataFrame, as_of=config.DEFAULT_AS_OF,
+                keep_trips: int = config.KEEP_TRIPS, max_knots: float = config.MAX_KNOTS,
+                rows_per_chunk: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The clean fixes of ``raw``, and those of them in recent trips with their vessel.
+
+    Every step works on one transponder at a time: its rows depend on no other's."""
     clean = materialize(clean_fixes(raw, as_of), "clean_fixes")
     chunked = clean_with_extent(clean, rows_per_chunk)
     clean = chunked.df
@@ -101,14 +105,63 @@ def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config
     segmented = trips.segment_trips(flagged, split=chunked.split)
     kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
     linked = identity.join_valid_at(kept, fleet, link_cols=("vid", "vessel", "is_foreign", "d1", "d2"))
-    linked = materialize(linked.select(
-        *PING_COLUMNS, "max_time", "min_time", "days", "trip", "vid", "vessel", "is_foreign", "d1", "d2"),
-        "trail_linked")
+    return clean, linked.select(
+        *PING_COLUMNS, "max_time", "min_time", "days", "trip", "vid", "vessel", "is_foreign", "d1", "d2")
 
+
+def trail_of(linked: DataFrame, as_of=config.DEFAULT_AS_OF, stale_days: int = config.STALE_DAYS) -> DataFrame:
+    """The trail from linked fixes: trips renumbered per vessel, stale vessels dropped."""
     trail = identity.rebase_and_drop_stale(linked, as_of, stale_days)
-    trail = trail.select(*[c for c in TRAIL_COLUMNS if c != "geometry"], make_point().alias("geometry"))
+    return trail.select(*[c for c in TRAIL_COLUMNS if c != "geometry"], make_point().alias("geometry"))
+
+
+def run_trail(tables: TableSet, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
+              keep_trips: int = config.KEEP_TRIPS, stale_days: int = config.STALE_DAYS,
+              max_knots: float = config.MAX_KNOTS, rows_per_chunk: int | None = None,
+              pings: DataFrame | None = None) -> TrailRun:
+    """Compute the trail for one run clock. ``pings`` replaces the ping table."""
+    fleet = bounded_broadcast(fleet_of(tables), "fleet")
+    raw = lookback_fixes(tables, fleet, as_of, months, pings)
+    clean, linked = link_tracks(tables, fleet, raw, as_of, keep_trips, max_knots, rows_per_chunk)
+    linked = materialize(linked, "trail_linked")
     clean_out = clean.select(*PING_COLUMNS, "in_harbour_reported", "min_time", "max_time", "days")
-    return TrailRun(fleet=fleet, clean=clean_out, linked=linked, trail=trail)
+    return TrailRun(fleet=fleet, clean=clean_out, linked=linked, trail=trail_of(linked, as_of, stale_days))
+
+
+def _digest(df: DataFrame, name: str) -> list:
+    """Aggregates that tell whether the rows of a group are the same, in any order: their
+    number, and the sums of both halves of their hashes."""
+    # A hash skips nulls, so where they stand is hashed too.
+    value = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    return [F.count(F.lit(1)).alias(f"{name}_rows"), F.sum(F.shiftright(value, 32)).alias(f"{name}_high"),
+            F.sum(value.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"{name}_low")]
+
+
+def track_inputs(raw: DataFrame, fleet: DataFrame, harbours: DataFrame) -> DataFrame:
+    """One row per transponder of ``raw`` that changes whenever anything does that its linked
+    fixes depend on: its fixes, its fleet rows or any harbour."""
+    places = harbours.agg(*_digest(harbours, "harbour")).first()
+    links = bounded_broadcast(fleet.groupBy("mid").agg(*_digest(fleet, "link")), "link_digests")
+    return raw.groupBy("mid").agg(*_digest(raw, "fix")).join(links, "mid").select(
+        "*", *[F.coalesce(F.lit(v), F.lit(0)).cast("long").alias(k) for k, v in places.asDict().items()])
+
+
+def relink_changed(tables: TableSet, as_of, pings: DataFrame | None, before: tuple[DataFrame, DataFrame] | None) -> tuple[DataFrame, DataFrame]:
+    """``track_inputs`` and linked fixes for a run clock. ``before`` holds both from an earlier
+    run, of any clock: only transponders whose inputs differ from then are computed anew."""
+    fleet = bounded_broadcast(fleet_of(tables), "fleet")
+    raw = lookback_fixes(tables, fleet, as_of, pings=pings)
+    inputs = materialize(track_inputs(raw, fleet, tables.harbours()), "track_inputs")
+    if before is None:
+        return inputs, link_tracks(tables, fleet, raw, as_of)[1]
+    old_inputs, old_linked = before
+    changed = bounded_broadcast(inputs.join(old_inputs, inputs.columns, "left_anti").select("mid"), "changed_tracks")
+    same = bounded_broadcast(inputs.join(old_inputs, inputs.columns, "left_semi").select("mid"), "unchanged_tracks")
+    # Of the linked columns, only the age in days follows the clock.
+    kept = old_linked.join(same, "mid", "left_semi").withColumn("days", age_days(F.col("time"), as_of))
+    if changed.isEmpty():
+        return inputs, kept
+    return inputs, link_tracks(tables, fleet, raw.join(changed, "mid", "left_semi"), as_of)[1].unionByName(kept)
 
 
 def build_trail(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:

@@ -4,9 +4,11 @@ A new departure renumbers every older trip, so the trail is not an
 append-only result and cannot be a streaming aggregation. The refresh
 therefore (1) ingests the feed into a replay-safe ping history
 (:func:`wakeline.streaming.pings.ingest_pings`), and (2) once the stream has
-drained, recomputes the trail over the history for the run clock and
-publishes trail and directory as one snapshot version, manifest last. Step 2
-runs even when nothing new arrived, because the cutoffs move with the clock.
+drained, brings the trail up to date with the history and the run clock and
+publishes trail and directory as one snapshot version, manifest last. Only
+transponders with other fixes, links or harbours than in the newest version are
+computed anew. Step 2 runs even when nothing new arrived, because the cutoffs
+move with the clock.
 
 ``live_map_layers`` watches the snapshot manifests as a file stream; for each
 micro-batch it takes the newest version among the new manifests and, if it
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from wakeline import config
 from wakeline.operators import layers
 from wakeline.operators.sizing import materialize
-from wakeline.plans.snapshots import publish_trail_snapshot
+from wakeline.plans.snapshots import update_trail_snapshot
 from wakeline.plans.trail import default_selection
 from wakeline.session import work_dir
 from wakeline.sources.publish import MANIFESTS, latest_version, parse_manifest, publish, read_part
@@ -37,7 +39,7 @@ def refresh_from_stream(tables: TableSet, stream: DataFrame, history: str, check
     trail over everything received. Returns the published trail."""
     _run(ingest_pings(stream, history, checkpoint))
     pings = read_history(tables.spark, history)
-    version = publish_trail_snapshot(tables, snapshots, as_of, pings=pings)
+    version = update_trail_snapshot(tables, snapshots, as_of, pings=pings)
     return read_part(tables.spark, version, "trail")
 
 
