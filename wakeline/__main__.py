@@ -9,12 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from wakeline.plans import feed, fleet, snapshots, tracks, trail
+from wakeline.operators.sizing import temporary_tables
+from wakeline.plans import feed, fleet, landings, snapshots, tracks, trail
 from wakeline.session import build_session
 from wakeline.streaming import pings as ping_streams
 from wakeline.streaming import refresh
 
-JOB_MODULES = (feed, tracks, fleet, trail, snapshots, ping_streams, refresh)
+JOB_MODULES = (feed, tracks, fleet, landings, trail, snapshots, ping_streams, refresh)
 
 
 def jobs() -> dict:
@@ -49,7 +50,8 @@ def main(argv=None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     fn = registry[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-    fn(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
+    with temporary_tables(spark):
+        fn(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

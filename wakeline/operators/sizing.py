@@ -5,6 +5,9 @@ checkpoint folder and reads it back. That cuts the lineage at a point where a
 plan branches, so a lost executor only recomputes from the written files, and
 the expensive upstream work runs once.
 
+``temporary_tables`` is a block at whose end the tables written within it are
+deleted. Use it around work whose results are completely written elsewhere.
+
 ``bounded_broadcast`` broadcasts a table only after counting it: at or under
 ``max_rows`` it is marked for a broadcast join, above that it stays a normal
 relation and Spark plans a shuffled join.
@@ -12,8 +15,12 @@ relation and Spark plans a shuffled join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.session import work_dir
@@ -24,10 +31,31 @@ from wakeline.session import work_dir
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# The folders written in the innermost open block of this thread; null outside of any.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that ``materialize`` makes within the block when it ends, also by an
+    error. DataFrames that read them are of no use after that. Other threads' tables stay."""
+    folders: list[str] = []
+    outer = _written.set(folders)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint root and read it back."""
     spark = df.sparkSession
     path = work_dir(spark, name)
+    if (folders := _written.get()) is not None:
+        folders.append(path)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.operators import layers
-from wakeline.operators.sizing import materialize
+from wakeline.operators.sizing import materialize, temporary_tables
 from wakeline.plans.trail import TRAIL_INPUTS, default_selection, relink_changed, run_trail, trail_of
 from wakeline.session import work_dir
 from wakeline.sources import geojson
@@ -28,12 +28,12 @@ def publish_trail_snapshot(tables: TableSet, snapshots: str, as_of=config.DEFAUL
     """Compute the trail for ``as_of`` and publish it with its directory as
     one snapshot version. Inputs are checked before anything is written."""
     tables.check(TRAIL_INPUTS if pings is None else [t for t in TRAIL_INPUTS if t != "pings"])
-    run = run_trail(tables, as_of, pings=pings)
-    parts = {
-        "trail": run.trail,
-        "directory": lambda done: layers.vessel_directory(done["trail"]),
-    }
-    return publish(tables.spark, snapshots, version_key(as_of), parts, stop_before_manifest=stop_before_manifest)
+    with temporary_tables(tables.spark):
+        parts = {
+            "trail": run_trail(tables, as_of, pings=pings).trail,
+            "directory": lambda done: layers.vessel_directory(done["trail"]),
+        }
+        return publish(tables.spark, snapshots, version_key(as_of), parts, stop_before_manifest=stop_before_manifest)
 
 
 def update_trail_snapshot(tables: TableSet, snapshots: str, as_of=config.DEFAULT_AS_OF, pings: DataFrame | None = None) -> Version:
@@ -48,13 +48,14 @@ def update_trail_snapshot(tables: TableSet, snapshots: str, as_of=config.DEFAULT
     before = None
     if newest is not None and {"inputs", "linked"} <= newest.parts.keys():
         before = read_part(tables.spark, newest, "inputs"), read_part(tables.spark, newest, "linked")
-    inputs, linked = relink_changed(tables, as_of, pings, before)
-    return publish(tables.spark, snapshots, version_key(as_of), {
-        "inputs": inputs,
-        "linked": linked,
-        "trail": lambda done: trail_of(done["linked"], as_of),
-        "directory": lambda done: layers.vessel_directory(done["trail"]),
-    })
+    with temporary_tables(tables.spark):
+        inputs, linked = relink_changed(tables, as_of, pings, before)
+        return publish(tables.spark, snapshots, version_key(as_of), {
+            "inputs": inputs,
+            "linked": linked,
+            "trail": lambda done: trail_of(done["linked"], as_of),
+            "directory": lambda done: layers.vessel_directory(done["trail"]),
+        })
 
 
 def read_snapshot(spark: SparkSession, snapshots: str, part: str = "trail") -> DataFrame:
