@@ -16,10 +16,14 @@ high-rate reporter in one task. Instead every transponder's track is cut into
 * ``running_sum`` adds a running or suffix sum the same way: a window inside
   each chunk plus the totals of the earlier or later chunks.
 
-When no transponder spans several chunks (``split=False``) the patching and
-the carried totals are skipped: the chunk window is then the transponder
-window. Otherwise the chunked rows are written once, because each step reads
-them twice. The key may be any column, a struct of columns included.
+Edges and totals are small tables, computed from the rows of the tracks that
+span several chunks and broadcast. So one long track costs a second reading of
+its own rows, not of all others'. When no track does (``split=False``) the chunk
+window is the transponder window and nothing is patched.
+
+``by_chunk`` brings the rows of each chunk together. All steps here, and grouping
+by whole rows, keep to that division, so tracks prepared this way are shuffled once
+however many steps follow. The key may be any column, a struct of columns included.
 
 Rows of a transponder must be totally ordered by ``order`` up to rows that are
 equal in every column that is compared.
@@ -33,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.sizing import bounded_broadcast_with, materialize
+from wakeline.operators.sizing import bounded_broadcast, bounded_broadcast_with, materialize
 
 CHUNK = "_chunk"
 DAY_US = 86_400_000_000
@@ -86,10 +90,11 @@ def chunk_table(stats: DataFrame, key: str = "mid", rows_per_chunk: int = DEFAUL
 
 @dataclass(frozen=True)
 class Chunked:
-    """Rows with a ``_chunk`` column, and whether any key spans several chunks."""
+    """Rows with a ``_chunk`` column, and which keys span several chunks: ``False`` for
+    none, or a table of them. The steps below also take ``True``, for any key."""
 
     df: DataFrame
-    split: bool
+    split: bool | DataFrame
 
 
 def whole_tracks(df: DataFrame) -> Chunked:
@@ -98,12 +103,15 @@ def whole_tracks(df: DataFrame) -> Chunked:
 
 
 def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
-               rows_per_chunk: int | None = None, stats: DataFrame | None = None) -> Chunked:
+               rows_per_chunk: int | None = None, stats: DataFrame | None = None, write: bool = True) -> Chunked:
     """Add ``_chunk``: the index of the time range of the row within its key.
 
     ``stats`` (see ``track_stats``) may come from a cheaper superset of the
     rows, such as the raw feed before cleaning: chunks only need to grow with
     time and hold about ``rows_per_chunk`` rows.
+
+    If a key spans several chunks, later steps read its rows again. They are written
+    for that, unless ``write=False`` says that computing them anew costs little.
     """
     if stats is None:
         stats = track_stats(df, key, time_col)
@@ -117,7 +125,19 @@ def chunk_rows(df: DataFrame, key: str = "mid", time_col: str = "time",
     out = (df.withColumn("_day", _day(time_col)).join(table, [key, "_day"], "left")
            .withColumn(CHUNK, chunk)
            .drop("_day", "_chunk_from", "_chunk_t0", "_chunk_width"))
-    return Chunked(materialize(out, "chunked"), True)
+    return Chunked(materialize(out, "chunked") if write else out, bounded_broadcast(table.select(key).distinct(), "split_tracks"))
+
+
+def by_chunk(chunked: Chunked, key: str = "mid") -> Chunked:
+    """The same rows with each chunk's brought together."""
+    # A constant chunk number is no part of a window's division, so it is left out here too.
+    together = [key] if chunked.split is False else [key, CHUNK]
+    return Chunked(chunked.df.repartition(*together), chunked.split)
+
+
+def of_split_keys(df: DataFrame, key: str, split: bool | DataFrame) -> DataFrame:
+    """The rows of the keys that span several chunks."""
+    return df if isinstance(split, bool) else df.join(split, key, "left_semi")
 
 
 def _sort(order: Sequence[str]) -> list[Column]:
@@ -132,7 +152,7 @@ def _order_key(order: Sequence[str], payload: Column) -> Column:
 
 def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
                     key: str = "mid", prev: str = "_prev", next_: str = "_next",
-                    split: bool = True) -> DataFrame:
+                    split: bool | DataFrame = True) -> DataFrame:
     """Add structs ``prev`` and ``next_`` of the ``payload`` columns of the row
     before and after each row of its key, in ``order``; null at the ends.
 
@@ -142,31 +162,37 @@ def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
     body = F.struct(*[F.col(c) for c in payload])
     w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
     local = df.withColumn(prev, F.lag(body).over(w)).withColumn(next_, F.lead(body).over(w))
-    if not split:
+    if split is False:
         return local
 
     okey = _order_key(order, body)
-    edges = df.groupBy(key, CHUNK).agg(F.min(okey).alias("_lo"), F.max(okey).alias("_hi"))
+    edges = of_split_keys(df, key, split).groupBy(key, CHUNK).agg(F.min(okey).alias("_lo"), F.max(okey).alias("_hi"))
     ew = Window.partitionBy(key).orderBy(CHUNK)
     edges = edges.select(
         key, CHUNK,
         F.lag(F.col("_hi.p")).over(ew).alias("_edge_prev"),
         F.lead(F.col("_lo.p")).over(ew).alias("_edge_next"),
     )
+    edges = bounded_broadcast(edges, "chunk_edges")
     return (local.join(edges, [key, CHUNK], "left")
             .withColumn(prev, F.coalesce(F.col(prev), F.col("_edge_prev")))
             .withColumn(next_, F.coalesce(F.col(next_), F.col("_edge_next")))
             .drop("_edge_prev", "_edge_next"))
 
 
-def _reverse(order: Sequence[str]) -> list[Column]:
-    # The exact reverse of _sort: descending with nulls last.
-    return [F.col(c).desc_nulls_last() for c in order]
+def one_per_fix(df: DataFrame, order: Sequence[str], key: str = "mid", **values: Column) -> DataFrame:
+    """One row for all rows of a key that are equal in every ``order`` column, with
+    aggregates of them as ``values``. The rows need a ``_chunk``."""
+    w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
+    here = F.struct(*order)
+    alike = w.rangeBetween(Window.currentRow, Window.currentRow)
+    return (df.withColumns({"_again": F.lag(here).over(w).eqNullSafe(here), **{k: v.over(alike) for k, v in values.items()}})
+            .filter(~F.col("_again")).drop("_again"))
 
 
 def running_sum(df: DataFrame, value: Column, order: Sequence[str], out: str,
                 key: str = "mid", following: bool = False, peers: bool = False,
-                split: bool = True) -> DataFrame:
+                split: bool | DataFrame = True) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the key up to and
     including this row (or, with ``following``, from this row to the end).
 
@@ -174,21 +200,25 @@ def running_sum(df: DataFrame, value: Column, order: Sequence[str], out: str,
     ``order`` columns, so rows that tie completely get the same result
     whichever way a sort happens to place them.
 
-    Sums always run from the start of a frame (a suffix sum runs over the
-    reversed order): Spark updates such frames row by row, whereas a frame
-    ending at the last row would be re-aggregated for every row.
+    Sums always run from the start of a frame, in the same order as the other steps so
+    that rows are sorted once; a suffix sum is the chunk's total without the sum so far.
+    Spark updates such frames row by row, whereas a frame ending at the last row would be
+    re-aggregated for every row.
     """
-    w = Window.partitionBy(key, CHUNK).orderBy(*(_reverse(order) if following else _sort(order)))
-    frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
-             else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = df.withColumn("_v", value).withColumn(out, F.sum("_v").over(frame))
-    if not split:
+    w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
+    start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    upto = F.sum("_v").over(w.rangeBetween(start, here) if peers else w.rowsBetween(start, here))
+    if following:
+        own = F.sum("_v").over(w.rangeBetween(here, here)) if peers else F.col("_v")
+        upto = F.sum("_v").over(w.rowsBetween(start, end)) - upto + own
+    local = df.withColumn("_v", value).withColumn(out, upto)
+    if split is False:
         return local.drop("_v")
 
-    totals = local.groupBy(key, CHUNK).agg(F.sum("_v").alias("_tot"))
+    totals = of_split_keys(df.withColumn("_v", value), key, split).groupBy(key, CHUNK).agg(F.sum("_v").alias("_tot"))
     tw = Window.partitionBy(key).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK).asc())
     tframe = tw.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, CHUNK, F.coalesce(F.sum("_tot").over(tframe), F.lit(0)).alias("_carry"))
-    return (local.join(totals, [key, CHUNK], "left")
-            .withColumn(out, F.col(out) + F.col("_carry"))
+    return (local.join(bounded_broadcast(totals, "chunk_totals"), [key, CHUNK], "left")
+            .withColumn(out, F.col(out) + F.coalesce("_carry", F.lit(0)))
             .drop("_v", "_carry"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.geo import haversine_m
-from wakeline.operators.sequence import CHUNK, chunk_rows, running_sum, with_neighbours
+from wakeline.operators.sequence import CHUNK, chunk_rows, one_per_fix, running_sum, with_neighbours
 from wakeline.operators.sizing import materialize
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 
@@ -31,7 +31,7 @@ ROW_ORDER = TRACK_ORDER + ("harbour",)
 
 
 def chunked(df: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
-            split: bool | None = None) -> tuple[DataFrame, bool]:
+            split: bool | DataFrame | None = None) -> tuple[DataFrame, bool | DataFrame]:
     """``df`` with track chunks, and whether any transponder spans several.
 
     Rows that already carry ``_chunk`` keep it; without a ``split`` flag they
@@ -51,12 +51,12 @@ def _event(before_in, after_in):
             .when(before_in & after_in, "in"))
 
 
-def _with_in_neighbours(df: DataFrame, split: bool) -> DataFrame:
+def _with_in_neighbours(df: DataFrame, split: bool | DataFrame) -> DataFrame:
     return with_neighbours(df.withColumn("_in", F.col("harbour").isNotNull()), ROW_ORDER, ["_in"], split=split)
 
 
 def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
-                stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+                stats: DataFrame | None = None, split: bool | DataFrame | None = None) -> DataFrame:
     """Add ``event``, the harbour transition from the row before to this row:
     ``outto`` (in, then out), ``atsea`` (out, out), ``into`` (out, in) or
     ``in`` (in, in). A transponder's first row takes its second row's event; a
@@ -71,15 +71,13 @@ def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk
 
 
 def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
-                  stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+                  stats: DataFrame | None = None, split: bool | DataFrame | None = None) -> DataFrame:
     """Add ``trip`` (BIGINT) to harbour-tagged rows; one row per input row."""
     df, split = chunked(tagged, rows_per_chunk, stats, split)
     df = _with_in_neighbours(df, split)
     boundary = (F.col("_in") & F.coalesce(F.col("_prev._in"), F.lit(False))
                 & F.col("_next").isNotNull() & ~F.coalesce(F.col("_next._in"), F.lit(True)))
     df = df.withColumn("_boundary", boundary.cast("long")).drop("_prev", "_next")
-    if split:
-        df = materialize(df, "boundaries")
     # Completely equal rows (a fix inside two same-named polygons, or rows
     # made equal by speed capping) may sort either way round; counting
     # boundaries over peers too gives them the same trip.
@@ -94,7 +92,7 @@ def keep_recent_trips(trips: DataFrame, n: int = config.KEEP_TRIPS) -> DataFrame
 
 
 def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
-                   split: bool | None = None) -> DataFrame:
+                   split: bool | DataFrame | None = None) -> DataFrame:
     """One row per (mid, trip): start and end time, number of fixes, distance
     sailed between consecutive fixes (km), top speed and the harbour where the
     trip ends (the least name of its last fix, null if that fix is at sea).
@@ -102,10 +100,7 @@ def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None, stats: D
     Rows of one fix (a fix inside overlapping polygons) count as one fix.
     """
     df, split = chunked(trips, rows_per_chunk, stats, split)
-    fixes = (df.groupBy(*PING_COLUMNS, "trip", CHUNK)
-             .agg(F.min("harbour").alias("harbour")))
-    if split:
-        fixes = materialize(fixes, "trip_fixes")
+    fixes = one_per_fix(df, TRACK_ORDER, harbour=F.min("harbour"))
     fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "trip"], split=split)
     same_trip = F.col("_prev").isNotNull() & (F.col("_prev.trip") == F.col("trip"))
     leg_km = F.when(same_trip, haversine_m(F.col("_prev.lon"), F.col("_prev.lat"), F.col("lon"), F.col("lat"),
@@ -122,7 +117,7 @@ def trip_summaries(trips: DataFrame, rows_per_chunk: int | None = None, stats: D
 
 
 def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats: DataFrame | None = None,
-                   split: bool | None = None) -> DataFrame:
+                   split: bool | DataFrame | None = None) -> DataFrame:
     """Harbour visits: each maximal run of a transponder's consecutive fixes
     that are all inside the same named harbour.
 
@@ -137,11 +132,8 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
     transponder is ever gathered into one task.
     """
     df, split = chunked(tagged, rows_per_chunk, stats, split)
-    fixes = (df.groupBy(*PING_COLUMNS, CHUNK)
-             .agg(F.array_sort(F.collect_set("harbour")).alias("_hs")))
+    fixes = one_per_fix(df, TRACK_ORDER, _hs=F.collect_set("harbour")).drop("harbour")
     fixes = running_sum(fixes, F.lit(1).cast("long"), TRACK_ORDER, "_seq", split=split)
-    if split:
-        fixes = materialize(fixes, "numbered_fixes")
     fixes = with_neighbours(fixes, TRACK_ORDER, ["_hs"], split=split)
     per_h = fixes.select(
         "mid", "time", "_seq",
@@ -152,6 +144,8 @@ def harbour_visits(tagged: DataFrame, rows_per_chunk: int | None = None, stats:
     marks = (per_h.select(F.struct("mid", "harbour").alias("_visit_key"), "time", "_seq",
                           (~prev_has).alias("_start"), (~next_has).alias("_end"))
              .filter(F.col("_start") | F.col("_end")))
+    # Few rows, but found by reading all fixes: written, as they are counted before they are numbered.
+    marks = materialize(marks, "visit_marks")
     m = chunk_rows(marks, key="_visit_key", rows_per_chunk=rows_per_chunk)
     numbered = running_sum(m.df, F.col("_start").cast("long"), ("_seq",), "_k", key="_visit_key", split=m.split)
     first, last = F.col("_start"), F.col("_end")

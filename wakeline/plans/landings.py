@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import effort, trips
 from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import landings as landing_ops
-from wakeline.operators.cleaning import clean_pings
 from wakeline.operators.outliers import drop_outliers, flag_speed_outliers
-from wakeline.operators.sizing import materialize
-from wakeline.plans.tracks import chunked_track, segmented
+from wakeline.plans.tracks import clean_tracks, segmented
 from wakeline.sources.tables import TableSet
 
 
@@ -24,11 +22,11 @@ def landing_trips(spark: SparkSession, root: str) -> DataFrame:
 def catch_grid(spark: SparkSession, root: str) -> DataFrame:
     """Catch map: hours at sea per species and grid cell, of the trips that landed it."""
     t = TableSet(spark, root)
-    c = chunked_track(t, clean_pings(t.pings()))
+    c = clean_tracks(t)
     flagged = flag_speed_outliers(c.df, split=c.split)
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(flagged, t.harbours()))
     # Trips are numbered over all fixes; only legs leave out the spikes.
-    rows = materialize(trips.segment_trips(zoned, split=c.split, keep_chunk=True), "catch_rows")
+    rows = trips.segment_trips(zoned, split=c.split, keep_chunk=True)
     landed = landing_ops.landing_trips(t.stations(), landing_ops.trip_arrivals(rows, c.split), t.assignments())
     return landing_ops.catch_grid(landed, t.catches(), effort.legs_at_sea(drop_outliers(rows), c.split, "trip"))
 

@@ -14,8 +14,8 @@ from wakeline import config
 from wakeline.functions.timefn import parse_as_of
 from wakeline.operators import harbours as harbour_ops
 from wakeline.operators import effort, encounters, forecast, grounds, identity, outliers, trips
-from wakeline.operators.cleaning import clean_pings
-from wakeline.operators.sequence import CHUNK, Chunked, chunk_rows, running_sum, track_stats
+from wakeline.operators.cleaning import clean_pings, dedupe_pings, filter_area
+from wakeline.operators.sequence import CHUNK, Chunked, by_chunk, chunk_rows, running_sum, track_stats
 from wakeline.operators.sizing import materialize
 from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
 from wakeline.sources.tables import TableSet, harbour_polygon_report, route_report
@@ -45,31 +45,40 @@ def harbour_zone(spark: SparkSession, root: str, east_of: float | None = config.
     return harbour_ops.harbour_zone(harbour_ops.tag_harbour(t.pings(), t.harbours()), east_of, label)
 
 
-def zoned_clean_fixes(tables: TableSet) -> DataFrame:
-    """Clean fixes tagged with harbours and the eastern override."""
-    return harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean_pings(tables.pings()), tables.harbours()))
-
-
 def feed_track_stats(tables: TableSet) -> DataFrame:
     """Per transponder row count and time extent of the raw feed, the basis of
     track chunking (reads only ``mid`` and ``time``)."""
     return track_stats(tables.pings().select("mid", "time"))
 
 
-def chunked_track(tables: TableSet, rows: DataFrame) -> Chunked:
-    """``rows`` (derived from the feed) cut into track chunks."""
-    return chunk_rows(rows, stats=feed_track_stats(tables))
+def clean_tracks(tables: TableSet) -> Chunked:
+    """Clean fixes with track chunks. Each chunk's rows are brought together before repeats
+    are removed, so neither that nor the steps on tracks shuffle them again."""
+    inside = filter_area(tables.pings().select(*PING_COLUMNS))
+    c = by_chunk(chunk_rows(inside, stats=feed_track_stats(tables), write=False))
+    return Chunked(dedupe_pings(c.df), c.split)
+
+
+def zoned_tracks(tables: TableSet) -> Chunked:
+    """Clean fixes with track chunks, tagged with harbours and the eastern override."""
+    c = clean_tracks(tables)
+    return Chunked(harbour_ops.harbour_zone(harbour_ops.tag_harbour(c.df, tables.harbours())), c.split)
+
+
+def zoned_clean_fixes(tables: TableSet) -> DataFrame:
+    """Clean fixes tagged with harbours and the eastern override."""
+    return zoned_tracks(tables).df.drop(CHUNK)
 
 
 def trip_events(spark: SparkSession, root: str) -> DataFrame:
     """Clean fixes labelled with their harbour transition event."""
     t = TableSet(spark, root)
-    c = chunked_track(t, zoned_clean_fixes(t))
+    c = zoned_tracks(t)
     return trips.trip_events(c.df, split=c.split)
 
 
-def segmented(tables: TableSet, keep_chunk: bool = False) -> tuple[DataFrame, bool]:
-    c = chunked_track(tables, zoned_clean_fixes(tables))
+def segmented(tables: TableSet, keep_chunk: bool = False) -> tuple[DataFrame, bool | DataFrame]:
+    c = zoned_tracks(tables)
     return trips.segment_trips(c.df, split=c.split, keep_chunk=keep_chunk), c.split
 
 
@@ -98,7 +107,7 @@ def harbour_routes(spark: SparkSession, root: str) -> DataFrame:
 def harbour_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each unbroken run of a transponder's fixes inside one named harbour."""
     t = TableSet(spark, root)
-    c = chunked_track(t, zoned_clean_fixes(t))
+    c = zoned_tracks(t)
     return trips.harbour_visits(c.df, split=c.split)
 
 
@@ -121,7 +130,7 @@ def order_track(spark: SparkSession, root: str, descending: bool = False) -> Dat
     """Clean fixes numbered per transponder in track order (``seq`` from 1),
     or from the newest with ``descending``."""
     t = TableSet(spark, root)
-    c = chunked_track(t, clean_pings(t.pings()))
+    c = clean_tracks(t)
     numbered = running_sum(c.df, F.lit(1).cast("long"), TRACK_ORDER, "seq", following=descending, split=c.split)
     return numbered.select(*PING_COLUMNS, F.col("seq").cast("long").alias("seq"))
 
@@ -129,14 +138,14 @@ def order_track(spark: SparkSession, root: str, descending: bool = False) -> Dat
 def flag_speed_outliers(spark: SparkSession, root: str, max_knots: float = config.MAX_KNOTS) -> DataFrame:
     """Clean fixes flagged by the speed-spike rule."""
     t = TableSet(spark, root)
-    c = chunked_track(t, clean_pings(t.pings()))
+    c = clean_tracks(t)
     return outliers.flag_speed_outliers(c.df, max_knots, split=c.split).drop(CHUNK)
 
 
 def flag_speed_outliers_sequential(spark: SparkSession, root: str, max_knots: float = config.MAX_KNOTS) -> DataFrame:
     """Clean fixes flagged by the sequential last-accepted-fix rule."""
     t = TableSet(spark, root)
-    c = chunked_track(t, clean_pings(t.pings()))
+    c = clean_tracks(t)
     return outliers.flag_speed_outliers_sequential(c.df, max_knots, split=c.split).drop(CHUNK)
 
 
@@ -154,9 +163,9 @@ def vessel_trips(spark: SparkSession, root: str) -> DataFrame:
     return rebased.select(*PING_COLUMNS, "harbour", "vid", "d1", "d2", "trip")
 
 
-def zoned_without_spikes(tables: TableSet) -> tuple[DataFrame, bool]:
+def zoned_without_spikes(tables: TableSet) -> tuple[DataFrame, bool | DataFrame]:
     """Clean fixes without speed spikes, tagged with harbours and the eastern override, with track chunks."""
-    c = chunked_track(tables, clean_pings(tables.pings()))
+    c = clean_tracks(tables)
     kept = outliers.drop_outliers(outliers.flag_speed_outliers(c.df, split=c.split))
     return harbour_ops.harbour_zone(harbour_ops.tag_harbour(kept, tables.harbours())), c.split
 
@@ -191,7 +200,7 @@ def vessel_encounters(spark: SparkSession, root: str, max_km: float = 1.0, max_m
 def arrival_forecast(spark: SparkSession, root: str, since="2024-10-15 00:00:00") -> DataFrame:
     """When vessels at sea will reach harbour, learned from the voyages finished before ``since``."""
     t = TableSet(spark, root)
-    c = chunked_track(t, zoned_clean_fixes(t))
+    c = zoned_tracks(t)
     return forecast.arrival_forecast(c.df, parse_as_of(since), c.split)
 
 
