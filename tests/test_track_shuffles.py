@@ -7,9 +7,14 @@ from conftest import data_dir
 
 from wakeline.plans import tracks
 
+#: How often each job shuffles rows: the fixes once for each time it reads them, the rest are sums and links.
+SHUFFLES = [
+    (tracks.trip_summaries, 1),
+    (tracks.harbour_routes, 6),
+]
 
-@pytest.mark.parametrize("name", ["trip_summaries"])
-def test_fixes_are_shuffled_once(spark, name):
-    job = getattr(tracks, name)(spark, data_dir("sf0.001"))
-    plan = job._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+@pytest.mark.parametrize("job, shuffles", SHUFFLES)
+def test_fixes_are_shuffled_once(spark, job, shuffles):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles, plan
