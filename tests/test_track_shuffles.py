@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from conftest import data_dir
 
-from wakeline.plans import tracks
+from wakeline.plans import landings, tracks
 
 #: How often each job shuffles rows: the fixes once for each time it reads them, the rest are sums and links.
 SHUFFLES = [
     (tracks.trip_summaries, 1),
     (tracks.harbour_routes, 6),
+    (landings.catch_grid, 6),
 ]
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from wakeline import config
 from wakeline.functions.geo import haversine_m
 from wakeline.functions.timefn import utc_date
-from wakeline.operators.sequence import CHUNK, DAY_US, with_neighbours
-from wakeline.operators.sizing import materialize
-from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
+from wakeline.operators.sequence import DAY_US, one_per_fix, with_neighbours
+from wakeline.schemas import TRACK_ORDER
 
 HOUR_US = 3_600_000_000
 
@@ -24,16 +23,14 @@ HOUR_US = 3_600_000_000
 CELL_LON, CELL_LAT = 0.25, 0.125
 
 
-def legs_at_sea(tagged: DataFrame, split: bool, *keep: str) -> DataFrame:
+def legs_at_sea(tagged: DataFrame, split: bool | DataFrame, *keep: str) -> DataFrame:
     """Legs at sea of harbour-tagged fixes with track chunks: ``mid``, the
     ``start`` and ``end`` fix (lon, lat, time), ``us`` and ``km``.
 
     Rows of one fix (a fix inside overlapping polygons) count as one fix. ``keep``
     names further columns, the same in all rows of a fix, that its end carries.
     """
-    fixes = tagged.groupBy(*PING_COLUMNS, *keep, CHUNK).agg(F.max(F.col("harbour").isNotNull()).alias("inside"))
-    if split:
-        fixes = materialize(fixes, "effort_fixes")
+    fixes = one_per_fix(tagged, TRACK_ORDER, inside=F.max(F.col("harbour").isNotNull()))
     fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "time", "inside", *keep], split=split)
     start, end = F.struct("lon", "lat", "time"), F.col("_next")
     metres = haversine_m(F.col("lon"), F.col("lat"), end["lon"], end["lat"], radius_m=config.EARTH_RADIUS_M)
