@@ -12,6 +12,7 @@ SHUFFLES = [
     (tracks.trip_summaries, 1),
     (tracks.harbour_routes, 6),
     (landings.catch_grid, 6),
+    (landings.landing_trips, 3),
 ]
 
 

@@ -17,14 +17,12 @@ from wakeline.operators.sizing import materialize
 from wakeline.operators.trips import ROW_ORDER
 
 
-def trip_arrivals(trips: DataFrame, split: bool) -> DataFrame:
+def trip_arrivals(trips: DataFrame, split: bool | DataFrame) -> DataFrame:
     """Start, arrival and end of every trip that reached harbour: ``mid``, ``trip``, ``start_time``, ``arrival``, ``end_time``.
 
     ``trips`` are segmented rows with track chunks. A trip arrives with the first row after
     its last row at sea. Trips never at sea, or still there, are left out.
     """
-    if split:
-        trips = materialize(trips, "trip_rows")
     rows = with_neighbours(trips, ROW_ORDER, ["harbour", "trip"], split=split)
     place = F.struct(*ROW_ORDER)
     at_sea = F.col("harbour").isNull()
