@@ -13,6 +13,7 @@ SHUFFLES = [
     (tracks.harbour_routes, 6),
     (landings.catch_grid, 6),
     (landings.landing_trips, 3),
+    (tracks.harbour_visits, 1),
 ]
 
 
