@@ -14,6 +14,7 @@ SHUFFLES = [
     (landings.catch_grid, 6),
     (landings.landing_trips, 3),
     (tracks.harbour_visits, 1),
+    (tracks.vessel_harbour_visits, 1),
 ]
 
 
