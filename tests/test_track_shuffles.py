@@ -15,6 +15,7 @@ SHUFFLES = [
     (landings.landing_trips, 3),
     (tracks.harbour_visits, 1),
     (tracks.vessel_harbour_visits, 1),
+    (tracks.flag_speed_outliers_sequential, 1),
 ]
 
 

@@ -34,14 +34,14 @@ from pyspark.sql import types as T
 
 from wakeline import config
 from wakeline.functions.geo import too_fast
-from wakeline.operators.sequence import CHUNK, chunk_rows, with_neighbours
-from wakeline.operators.sizing import materialize
+from wakeline.operators.sequence import CHUNK, chunk_rows, of_split_keys, with_neighbours
+from wakeline.operators.sizing import bounded_broadcast, materialize
 from wakeline.schemas import TRACK_ORDER
 
 
 def flag_speed_outliers(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
                         rows_per_chunk: int | None = None, name: str = "is_outlier",
-                        stats: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+                        stats: DataFrame | None = None, split: bool | DataFrame | None = None) -> DataFrame:
     """Add ``is_outlier`` by the spike rule.
 
     Completely equal rows are neighbours at zero distance and time, so none
@@ -132,7 +132,7 @@ def _chunk_runner(limit: float, radius_m: float, want: str, chunk_col: str = CHU
 def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
                                    rows_per_chunk: int | None = None,
                                    name: str = "is_outlier", stats: DataFrame | None = None,
-                                   split: bool | None = None) -> DataFrame:
+                                   split: bool | DataFrame | None = None) -> DataFrame:
     """Add ``is_outlier`` by the sequential rule. Input rows must be distinct.
 
     When no track is split, every chunk starts a track and one pass is final.
@@ -150,10 +150,10 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     numbered = df.withColumn("_pos", F.row_number().over(w).cast("long"))
     entry_cols = [F.lit(None).cast("double").alias("_e_lon"), F.lit(None).cast("double").alias("_e_lat"),
                   F.lit(None).cast("long").alias("_e_us")]
-    if split:
-        numbered = materialize(numbered, "sequential_rows")
-        entries = _settle_entries(numbered, limit)
-        source = numbered.join(entries, ["mid", CHUNK], "left")
+    if split is not False:
+        points = of_split_keys(numbered, "mid", split).select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
+        entries = _settle_entries(materialize(points, "sequential_points"), limit)
+        source = numbered.join(bounded_broadcast(entries, "chunk_entries"), ["mid", CHUNK], "left")
     else:
         # every chunk opens its track, so no entry fix is needed
         source = numbered.select("*", *entry_cols)
@@ -163,15 +163,13 @@ def flag_speed_outliers_sequential(pings: DataFrame, max_knots: float = config.M
     return out if had_chunk else out.drop(CHUNK)
 
 
-def _settle_entries(rows: DataFrame, limit: float) -> DataFrame:
+def _settle_entries(pts: DataFrame, limit: float) -> DataFrame:
     """Per chunk, the last fix accepted before it, found by guessing the
     previous chunk's last fix and rerunning the chunks whose guess was wrong
     until all hold.
 
     Every round settles at least one more chunk of each track, so this ends."""
-    pts = rows.select("mid", CHUNK, "_pos", "lon", "lat", F.unix_micros("time").alias("_us"))
-    chunks = rows.groupBy("mid", CHUNK).agg(
-        F.max(F.struct("_pos", "lon", "lat", F.unix_micros("time").alias("us"))).alias("_last"))
+    chunks = pts.groupBy("mid", CHUNK).agg(F.max(F.struct("_pos", "lon", "lat", F.col("_us").alias("us"))).alias("_last"))
     cw = Window.partitionBy("mid").orderBy(CHUNK)
     entries = materialize(chunks.select(
         "mid", CHUNK,
