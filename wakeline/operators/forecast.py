@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_m
 from wakeline.operators.effort import HOUR_US
-from wakeline.operators.sequence import running_sum
+from wakeline.operators.sequence import one_per_fix, running_sum
 from wakeline.operators.sizing import materialize
-from wakeline.schemas import PING_COLUMNS, TRACK_ORDER
+from wakeline.schemas import TRACK_ORDER
 
 #: The pace is measured from the last fix of an earlier slot of so many hours.
 SLOT_HOURS = 3
@@ -73,7 +73,7 @@ def learn_hours_left(progress: DataFrame) -> DataFrame:
     return counts.rollup("pace", "out").agg(F.percentile("hours", F.lit(0.5), F.col("n")).alias("hours"))
 
 
-def arrival_forecast(tagged: DataFrame, since, split: bool) -> DataFrame:
+def arrival_forecast(tagged: DataFrame, since, split: bool | DataFrame) -> DataFrame:
     """The hours until the next fix in harbour, forecast for each fix at sea from ``since`` on.
 
     ``tagged`` are harbour-tagged fixes with track chunks. Only fixes of before ``since`` that were
@@ -81,13 +81,11 @@ def arrival_forecast(tagged: DataFrame, since, split: bool) -> DataFrame:
     median of its pace, or else that of all; without any finished voyage a vessel is taken to be halfway.
     """
     since = F.lit(since)
-    fixes = tagged.groupBy(*PING_COLUMNS, "_chunk").agg(F.max(F.col("harbour").isNotNull()).alias("inside"))
+    fixes = one_per_fix(tagged, TRACK_ORDER, inside=F.max(F.col("harbour").isNotNull()))
     known = (F.col("time") < since) & (F.col("rectime") < since)
-    if split:
-        fixes = materialize(fixes, "forecast_fixes")
     fixes = running_sum(fixes, F.col("inside").cast("long"), TRACK_ORDER, "voyage", split=split)
     fixes = running_sum(fixes, (F.col("inside") & known).cast("long"), TRACK_ORDER, "known_voyage", split=split)
-    fixes = materialize(fixes, "voyages")
+    fixes = materialize(fixes.select("mid", "time", "rectime", "lon", "lat", "inside", "voyage", "known_voyage"), "voyages")
 
     history = fixes.filter(known).withColumn("voyage", F.col("known_voyage"))
     learned = materialize(learn_hours_left(voyage_progress(history)), "hours_left")
