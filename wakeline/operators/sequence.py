@@ -36,6 +36,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.operators.sizing import bounded_broadcast, bounded_broadcast_with, materialize
 
@@ -56,6 +57,11 @@ def resolve_rows_per_chunk(spark, rows_per_chunk: int | None = None) -> int:
     return int(spark.conf.get(ROWS_PER_CHUNK_SETTING, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
+# Up to so many split tracks are named in a filter. It applies where the files are read,
+# so the rows of other tracks are not shuffled; a join comes after the shuffle.
+MAX_LISTED_KEYS = 1000
+
+
 def _day(time_col: str) -> Column:
     return F.floor(F.unix_micros(time_col) / F.lit(DAY_US))
 
@@ -137,7 +143,13 @@ def by_chunk(chunked: Chunked, key: str = "mid") -> Chunked:
 
 def of_split_keys(df: DataFrame, key: str, split: bool | DataFrame) -> DataFrame:
     """The rows of the keys that span several chunks."""
-    return df if isinstance(split, bool) else df.join(split, key, "left_semi")
+    if isinstance(split, bool):
+        return df
+    if isinstance(split.schema[key].dataType, T.LongType):
+        keys = [r[0] for r in split.take(MAX_LISTED_KEYS + 1)]
+        if len(keys) <= MAX_LISTED_KEYS:
+            return df.filter(F.col(key).isin(keys))
+    return df.join(split, key, "left_semi")
 
 
 def _sort(order: Sequence[str]) -> list[Column]:
