@@ -69,7 +69,7 @@ def clean_with_extent(clean: DataFrame, rows_per_chunk: int | None = None) -> Ch
     rows = clean.join(extents.drop("_n"), "mid", "left")
     if (seen["longest"] or 0) <= rows_per_chunk:
         return whole_tracks(rows)
-    return chunk_rows(rows, rows_per_chunk=rows_per_chunk, stats=stats)
+    return chunk_rows(rows, rows_per_chunk=rows_per_chunk, stats=stats, write=False)
 
 
 def lookback_fixes(tables: TableSet, fleet: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.LOOKBACK_MONTHS,
@@ -99,8 +99,6 @@ def link_tracks(tables: TableSet, fleet: DataFrame, raw: DataFrame, as_of=config
     clean = chunked.df
 
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean, tables.harbours()))
-    if chunked.split:  # the steps on split tracks read their rows twice
-        zoned = materialize(zoned, "zoned_fixes")
     flagged = flag_speed_outliers(zoned, max_knots, split=chunked.split)
     segmented = trips.segment_trips(flagged, split=chunked.split)
     kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
