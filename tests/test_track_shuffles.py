@@ -10,7 +10,7 @@ from wakeline.plans import landings, tracks
 #: How often each job shuffles rows: the fixes once for each time it reads them, the rest are sums and links.
 SHUFFLES = [
     (tracks.trip_summaries, 1),
-    (tracks.harbour_routes, 6),
+    (tracks.harbour_routes, 2),
     (landings.catch_grid, 6),
     (landings.landing_trips, 3),
     (tracks.harbour_visits, 1),

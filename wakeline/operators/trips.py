@@ -174,8 +174,10 @@ def harbour_routes(summaries: DataFrame) -> DataFrame:
     A trip departs from the harbour where the transponder's previous (older)
     trip ended and arrives where it ends itself; trips with either end
     unknown (at sea, or the oldest trip seen) are left out. Both sides of the
-    self-join are per-trip summaries, one row per (mid, trip).
+    self-join are per-trip summaries, one row per (mid, trip), written first so
+    that the fixes behind them are followed once.
     """
+    summaries = materialize(summaries.select("mid", "trip", "end_harbour", "distance_km"), "route_trips")
     arrive = summaries.select("mid", "trip", F.col("end_harbour").alias("to_harbour"), "distance_km")
     depart = summaries.select("mid", (F.col("trip") - 1).alias("trip"), F.col("end_harbour").alias("from_harbour"))
     pairs = arrive.join(depart, ["mid", "trip"]).filter(
