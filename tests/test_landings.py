@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
 from conftest import data_dir
 from pyspark.sql import types as T
@@ -136,6 +137,21 @@ def test_no_vessel_beats_the_suggested_one(spark):
             assert not any(m >= r.n_matched and n <= r.n_missed and (m, n) != (r.n_matched, r.n_missed) for m, n in scores.values())
 
 
+def test_suggestions_keep_no_row_for_each_pair(spark):
+    plan = suggest_transponder_links(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    groups = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert groups and not [g for g in groups if "mid#" in g and "vid#" in g], groups
+
+
+def test_suggestions_over_more_days_than_a_word_holds(spark):
+    day = [DAY.date() + dt.timedelta(days=k) for k in range(200)]
+    located = [(1, dt.datetime.combine(d, dt.time(12)), "A" if k % 3 == 0 else None) for k, d in enumerate(day[10:190])]
+    landed = [(7, d) for d in day[::2]] + [(5, d) for d in day[10::3]] + [(4, d) for d in day]
+    out = suggest_links(spark.createDataFrame(located, "mid long, time timestamp, harbour string"),
+                        spark.createDataFrame([], "mid long, vid long"), spark.createDataFrame(landed, "vid long, datel date"))
+    assert [tuple(r) for r in out.collect()] == [(1, 5, 60, 0)]
+
+
 def test_suggestions_for_all_tables(spark):
     found = suggest_transponder_links(spark, data_dir("odd")).collect()
     assert found and len({r.mid for r in found}) == len(found)

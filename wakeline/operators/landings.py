@@ -7,13 +7,13 @@ that a landing finds it by an equal day instead of a range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.timefn import utc_date
 from wakeline.operators.effort import HOUR_US, leg_ends
 from wakeline.operators.sequence import with_neighbours
-from wakeline.operators.sizing import materialize
+from wakeline.operators.sizing import bounded_broadcast, materialize
 from wakeline.operators.trips import ROW_ORDER
 
 
@@ -56,22 +56,52 @@ def catch_grid(landed: DataFrame, catches: DataFrame, legs: DataFrame) -> DataFr
         (F.sum("us") / (2 * HOUR_US)).alias("hours"), F.count(F.lit(1)).alias("n_trips"))
 
 
+def _day_bits(name: str, words: range, condition: Column | None = None) -> list[Column]:
+    """Aggregates that hold the numbered days of a group as bits, 64 in each column."""
+    bit = F.expr("shiftleft(1L, CAST(number % 64 AS INT))")
+    held = F.lit(True) if condition is None else condition
+    return [F.bit_or(F.when((F.floor(F.col("number") / 64) == w) & held, bit).otherwise(F.lit(0).cast("long"))).alias(f"{name}{w}")
+            for w in words]
+
+
+def _common_days(a: str, b: str, words: range) -> Column:
+    return sum((F.bit_count(F.col(f"{a}{w}").bitwiseAND(F.col(f"{b}{w}"))) for w in words), F.lit(0)).cast("long")
+
+
 def suggest_links(located: DataFrame, assignments: DataFrame, stations: DataFrame) -> DataFrame:
     """A vessel for each transponder without any assignment, by landing days spent in harbour.
 
     ``located`` are harbour-tagged fixes. Of a vessel's landing days within the transponder's track,
     ``n_matched`` are days that it spent in harbour and ``n_missed`` are not. The vessel with most
     matches is proposed; of several, one with the fewest misses. Transponders without a match are left out.
+
+    Each transponder is held against each vessel, by days kept as bits. Only the best score of a
+    transponder is remembered, so memory does not grow with the number of pairs.
     """
     days = (located.join(assignments.select("mid").distinct(), "mid", "left_anti")
             .groupBy("mid", utc_date(F.col("time")).alias("day")).agg(F.max(F.col("harbour").isNotNull()).alias("inside")))
     days = materialize(days, "unlinked_days")
     extent = days.groupBy("mid").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    landed = stations.filter("vid IS NOT NULL").select("vid", F.col("datel").alias("day")).distinct()
-    matched = days.filter("inside").join(landed, "day").groupBy("mid", "vid").agg(F.count(F.lit(1)).alias("n_matched"))
-    per_vessel = landed.groupBy("vid").agg(F.collect_list("day").alias("days"))
-    within = F.size(F.filter("days", lambda d: d.between(F.col("first"), F.col("last"))))
-    scored = (matched.join(extent, "mid").join(per_vessel, "vid")
-              .select("mid", "vid", "n_matched", (within - F.col("n_matched")).cast("long").alias("n_missed")))
-    best = F.max_by(F.struct("vid", "n_matched", "n_missed"), F.struct("n_matched", -F.col("n_missed"), -F.col("vid")))
-    return scored.groupBy("mid").agg(best.alias("best")).select("mid", "best.*")
+    seen = extent.agg(F.min("first"), F.max("last")).first()
+    landed = (stations.filter("vid IS NOT NULL").select("vid", F.col("datel").alias("day"))
+              .filter(F.col("day").between(*[F.lit(d).cast("date") for d in seen])).distinct())
+    # One row for each day with a landing: few, however many landings there are.
+    calendar = bounded_broadcast(landed.select("day").distinct().select(
+        "day", (F.row_number().over(Window.orderBy("day")) - 1).alias("number")), "landing_days")
+    words = range(calendar.count() // 64 + 1)
+
+    vessels = bounded_broadcast(landed.join(calendar, "day").groupBy("vid").agg(*_day_bits("landed", words)), "landing_vessels")
+    inside = days.filter("inside").select("mid", "day", "inside")
+    tasks = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tracks = (extent.join(calendar, F.col("day").between(F.col("first"), F.col("last"))).join(inside, ["mid", "day"], "left")
+              .groupBy("mid").agg(*_day_bits("within", words), *_day_bits("inside", words, F.col("inside").isNotNull())))
+
+    def scored(of: DataFrame) -> DataFrame:
+        n_matched = _common_days("inside", "landed", words)
+        # The tables are small and the comparisons many: a fixed number of partitions keeps them spread.
+        pairs = of.repartition(tasks).crossJoin(vessels).withColumns({"n_matched": n_matched, "n_missed": _common_days("within", "landed", words) - n_matched})
+        return pairs.filter("n_matched > 0").withColumn("score", F.shiftleft("n_matched", 32) - F.col("n_missed"))
+
+    best = scored(tracks).groupBy("mid").agg(F.max("score").alias("best"))
+    return (scored(tracks.join(best, "mid")).filter("score = best").groupBy("mid")
+            .agg(F.min("vid").alias("vid"), F.min("n_matched").alias("n_matched"), F.min("n_missed").alias("n_missed")))
