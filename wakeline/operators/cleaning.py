catch_grid: hold fewer and narrower copies of a track in each task

Symptom: Tasks that number trips and find legs at sea spilled to disk once a track had many fixes.
Evidence: Over 2.4 million fixes, with six tasks sharing a 1 GB heap and chunks of 100,000 fixes, 26.1 MB were spilled to disk (394 MB in memory) and the largest task held 128 MB. Each task kept two hash tables of whole rows to drop repeats, two windows for each pair of neighbours, and a third sort of all rows to find arrivals.
Fix: Repeats are dropped in track order, one window finds both neighbours, arrivals are grouped from the rows where a trip starts, ends or changes between sea and harbour, and a place number stands for the columns that only break ties.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1404 s, shuffle 3.22 -> 3.20 GB, spill 0.02 -> 0.00 GB, read 5.71 -> 5.71 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 1258 -> 688 MB; at 6 GB of input CPU 4865 -> 4280 s, shuffle 20.23 -> 20.08 GB, spill 1.24 -> 0.03 GB, read 34.23 -> 34.23 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1787 -> 847 MB; with hot keys, at 1 GB of input CPU 1217 -> 1220 s, shuffle 4.01 -> 3.97 GB, spill 0.25 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1258 -> 713 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline import config
 from wakeline.functions.timefn import age_days, lookback_cutoff
+from wakeline.operators.sequence import CHUNK, one_per_fix
 from wakeline.operators.sizing import bounded_broadcast
 from wakeline.schemas import PING_COLUMNS
 
@@ -20,8 +21,15 @@ from wakeline.schemas import PING_COLUMNS
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column (null equals null,
     NaN equals NaN). Rows equal in ``mid`` and ``time`` but different
-    elsewhere, such as a re-received fix with a later ``rectime``, all stay."""
-    return pings.distinct()
+    elsewhere, such as a re-received fix with a later ``rectime``, all stay.
+
+    Rows with track chunks are compared with the row before in track order. The steps on
+    tracks need that order anyway, so no task holds a second copy of its rows."""
+    if CHUNK not in pings.columns:
+        return pings.distinct()
+    # Adding zero turns -0.0, which counts as equal, into 0.0 as distinct() does.
+    same_zero = {c: F.col(c) + 0.0 for c, kind in pings.dtypes if kind == "double"}
+    return one_per_fix(pings.withColumns(same_zero), [c for c in pings.columns if c not in ("mid", CHUNK)])
 
 
 def in_area(lon: Column, lat: Column, lon_range=config.AREA_LON, lat_range=config.AREA_LAT) -> Column:

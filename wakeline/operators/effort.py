@@ -8,6 +8,8 @@ microseconds, so sums are exact in any order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,15 @@ HOUR_US = 3_600_000_000
 CELL_LON, CELL_LAT = 0.25, 0.125
 
 
-def legs_at_sea(tagged: DataFrame, split: bool | DataFrame, *keep: str) -> DataFrame:
+def legs_at_sea(tagged: DataFrame, split: bool | DataFrame, *keep: str, order: Sequence[str] = TRACK_ORDER) -> DataFrame:
     """Legs at sea of harbour-tagged fixes with track chunks: ``mid``, the
     ``start`` and ``end`` fix (lon, lat, time), ``us`` and ``km``.
 
     Rows of one fix (a fix inside overlapping polygons) count as one fix. ``keep``
     names further columns, the same in all rows of a fix, that its end carries.
     """
-    fixes = one_per_fix(tagged, TRACK_ORDER, inside=F.max(F.col("harbour").isNotNull()))
-    fixes = with_neighbours(fixes, TRACK_ORDER, ["lon", "lat", "time", "inside", *keep], split=split)
+    fixes = one_per_fix(tagged, order, inside=F.max(F.col("harbour").isNotNull()))
+    fixes = with_neighbours(fixes, order, ["lon", "lat", "time", "inside", *keep], split=split)
     start, end = F.struct("lon", "lat", "time"), F.col("_next")
     metres = haversine_m(F.col("lon"), F.col("lat"), end["lon"], end["lat"], radius_m=config.EARTH_RADIUS_M)
     return fixes.filter(end.isNotNull() & ~(F.col("inside") & end["inside"])).select(

@@ -7,6 +7,8 @@ that a landing finds it by an equal day instead of a range.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,22 @@ from wakeline.operators.sizing import bounded_broadcast, materialize
 from wakeline.operators.trips import ROW_ORDER
 
 
-def trip_arrivals(trips: DataFrame, split: bool | DataFrame) -> DataFrame:
+def trip_arrivals(trips: DataFrame, split: bool | DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Start, arrival and end of every trip that reached harbour: ``mid``, ``trip``, ``start_time``, ``arrival``, ``end_time``.
 
     ``trips`` are segmented rows with track chunks. A trip arrives with the first row after
     its last row at sea. Trips never at sea, or still there, are left out.
     """
-    rows = with_neighbours(trips, ROW_ORDER, ["harbour", "trip"], split=split)
-    place = F.struct(*ROW_ORDER)
+    rows = with_neighbours(trips, order, ["time", "harbour", "trip"], split=split)
+    place = F.struct(*order)
     at_sea = F.col("harbour").isNull()
-    comes_in = ~at_sea & F.col("_prev").isNotNull() & F.col("_prev.harbour").isNull() & (F.col("_prev.trip") == F.col("trip"))
-    found = rows.groupBy("mid", "trip").agg(
+    follows = F.col("_prev").isNotNull() & (F.col("_prev.trip") == F.col("trip"))
+    goes_on = F.col("_next").isNotNull() & (F.col("_next.trip") == F.col("trip"))
+    comes_in = ~at_sea & follows & F.col("_prev.harbour").isNull()
+    # A trip's rows stand together, so its ends and its changes between sea and harbour say it all.
+    first_time = ~follows | F.col("_prev.time").isNull()
+    telling = rows.filter(first_time | ~goes_on | comes_in | (at_sea & F.col("_next.harbour").isNotNull()))
+    found = telling.groupBy("mid", "trip").agg(
         F.min("time").alias("start_time"), F.max("time").alias("end_time"),
         F.max(F.when(at_sea, place)).alias("sea"), F.max(F.when(comes_in, place)).alias("in"))
     return found.filter(F.col("in") > F.col("sea")).select("mid", "trip", "start_time", F.col("in.time").alias("arrival"), "end_time")

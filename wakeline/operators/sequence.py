@@ -173,7 +173,8 @@ def with_neighbours(df: DataFrame, order: Sequence[str], payload: Sequence[str],
     """
     body = F.struct(*[F.col(c) for c in payload])
     w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
-    local = df.withColumn(prev, F.lag(body).over(w)).withColumn(next_, F.lead(body).over(w))
+    # Added together, so that one window step holds the chunk, not one for each.
+    local = df.withColumns({prev: F.lag(body).over(w), next_: F.lead(body).over(w)})
     if split is False:
         return local
 
@@ -196,10 +197,19 @@ def one_per_fix(df: DataFrame, order: Sequence[str], key: str = "mid", **values:
     """One row for all rows of a key that are equal in every ``order`` column, with
     aggregates of them as ``values``. The rows need a ``_chunk``."""
     w = Window.partitionBy(key, CHUNK).orderBy(*_sort(order))
-    here = F.struct(*order)
     alike = w.rangeBetween(Window.currentRow, Window.currentRow)
-    return (df.withColumns({"_again": F.lag(here).over(w).eqNullSafe(here), **{k: v.over(alike) for k, v in values.items()}})
-            .filter(~F.col("_again")).drop("_again"))
+    # Equal rows share a rank, that of the first of them. No row has to carry a copy of another.
+    first = F.row_number().over(w) == F.rank().over(w)
+    return df.withColumns({"_first": first, **{k: v.over(alike) for k, v in values.items()}}).filter("_first").drop("_first")
+
+
+def with_place(df: DataFrame, order: Sequence[str], out: str, key: str = "mid") -> DataFrame:
+    """Add ``out``: the number of the row within its chunk, in ``order``.
+
+    The time and this number order the rows of a key as ``order`` does, so later steps need not
+    hold the columns that only break ties. No two rows may be equal in every ``order`` column.
+    """
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(key, CHUNK).orderBy(*_sort(order))))
 
 
 def running_sum(df: DataFrame, value: Column, order: Sequence[str], out: str,

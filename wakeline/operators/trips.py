@@ -18,6 +18,8 @@ transponder with a huge track is split over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def _event(before_in, after_in):
             .when(before_in & after_in, "in"))
 
 
-def _with_in_neighbours(df: DataFrame, split: bool | DataFrame) -> DataFrame:
-    return with_neighbours(df.withColumn("_in", F.col("harbour").isNotNull()), ROW_ORDER, ["_in"], split=split)
+def _with_in_neighbours(df: DataFrame, split: bool | DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
+    return with_neighbours(df.withColumn("_in", F.col("harbour").isNotNull()), order, ["_in"], split=split)
 
 
 def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
@@ -71,17 +73,18 @@ def trip_events(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk
 
 
 def segment_trips(tagged: DataFrame, rows_per_chunk: int | None = None, keep_chunk: bool = False,
-                  stats: DataFrame | None = None, split: bool | DataFrame | None = None) -> DataFrame:
+                  stats: DataFrame | None = None, split: bool | DataFrame | None = None,
+                  order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Add ``trip`` (BIGINT) to harbour-tagged rows; one row per input row."""
     df, split = chunked(tagged, rows_per_chunk, stats, split)
-    df = _with_in_neighbours(df, split)
+    df = _with_in_neighbours(df, split, order)
     boundary = (F.col("_in") & F.coalesce(F.col("_prev._in"), F.lit(False))
                 & F.col("_next").isNotNull() & ~F.coalesce(F.col("_next._in"), F.lit(True)))
     df = df.withColumn("_boundary", boundary.cast("long")).drop("_prev", "_next")
     # Completely equal rows (a fix inside two same-named polygons, or rows
     # made equal by speed capping) may sort either way round; counting
     # boundaries over peers too gives them the same trip.
-    out = running_sum(df, F.col("_boundary"), ROW_ORDER, "trip", following=True, peers=True, split=split)
+    out = running_sum(df, F.col("_boundary"), order, "trip", following=True, peers=True, split=split)
     out = out.withColumn("trip", F.col("trip").cast("long")).drop("_in", "_boundary")
     return out if keep_chunk else out.drop(CHUNK)
 
