@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import dedupe_pings
 from wakeline.operators.landings import trip_arrivals
+from wakeline.operators.outliers import flag_speed_outliers
 from wakeline.operators.sequence import CHUNK, with_neighbours, with_place
 from wakeline.operators.trips import ROW_ORDER, segment_trips
 from wakeline.schemas import PINGS, TRACK_ORDER
@@ -34,6 +35,12 @@ def test_both_neighbours_come_from_one_window(spark):
     assert plan(df).count("Window [") == 1
 
 
+def test_spikes_and_trips_share_one_sort(spark):
+    tagged = track(spark, [fix(0)]).withColumn("harbour", F.lit(None).cast("string"))
+    df = segment_trips(flag_speed_outliers(tagged, split=False, order=ROW_ORDER), split=False)
+    assert plan(df).count("Sort [") == 1
+
+
 def test_repeats_in_a_track_are_those_of_distinct(spark):
     """Made-up fixes: null, NaN, both zeros, repeated ones and ones that differ in one column."""
     nan = float("nan")

@@ -23,6 +23,7 @@ whole into one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -41,18 +42,20 @@ from wakeline.schemas import TRACK_ORDER
 
 def flag_speed_outliers(pings: DataFrame, max_knots: float = config.MAX_KNOTS,
                         rows_per_chunk: int | None = None, name: str = "is_outlier",
-                        stats: DataFrame | None = None, split: bool | DataFrame | None = None) -> DataFrame:
+                        stats: DataFrame | None = None, split: bool | DataFrame | None = None,
+                        order: Sequence[str] = TRACK_ORDER) -> DataFrame:
     """Add ``is_outlier`` by the spike rule.
 
     Completely equal rows are neighbours at zero distance and time, so none
-    of them is a spike, whichever way they sort.
+    of them is a spike, whichever way they sort. So ``order`` may have further
+    columns at its end, to sort once for this step and the next.
     """
     if CHUNK in pings.columns:
         df, split = pings, True if split is None else split
     else:
         c = chunk_rows(pings, stats=stats, **({} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}))
         df, split = c.df, c.split
-    df = with_neighbours(df, TRACK_ORDER, ["lon", "lat", "time"], split=split)
+    df = with_neighbours(df, order, ["lon", "lat", "time"], split=split)
     p, n = F.col("_prev"), F.col("_next")
     here = (F.col("lon"), F.col("lat"), F.col("time"))
     incoming = too_fast(p["lon"], p["lat"], p["time"], *here, max_knots)

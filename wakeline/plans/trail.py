@@ -99,7 +99,8 @@ def link_tracks(tables: TableSet, fleet: DataFrame, raw: DataFrame, as_of=config
     clean = chunked.df
 
     zoned = harbour_ops.harbour_zone(harbour_ops.tag_harbour(clean, tables.harbours()))
-    flagged = flag_speed_outliers(zoned, max_knots, split=chunked.split)
+    # In the order that trips are numbered in, so that tracks are sorted once.
+    flagged = flag_speed_outliers(zoned, max_knots, split=chunked.split, order=trips.ROW_ORDER)
     segmented = trips.segment_trips(flagged, split=chunked.split)
     kept = trips.keep_recent_trips(drop_outliers(segmented), keep_trips)
     linked = identity.join_valid_at(kept, fleet, link_cols=("vid", "vessel", "is_foreign", "d1", "d2"))
