@@ -193,8 +193,10 @@ def fishing_grounds(spark: SparkSession, root: str, share: float = 0.25) -> Data
 
 def vessel_encounters(spark: SparkSession, root: str, max_km: float = 1.0, max_minutes: float = 10.0) -> DataFrame:
     """Transponders that came close to each other at sea, by day."""
-    fixes = materialize(zoned_without_spikes(TableSet(spark, root))[0].filter("harbour IS NULL").select("mid", "time", "lon", "lat"), "sea_fixes")
-    return encounters.vessel_encounters(fixes, max_km, max_minutes)
+    at_sea = zoned_without_spikes(TableSet(spark, root))[0].filter("harbour IS NULL")
+    # Each chunk's rows are together, so with its number among the columns repeats are found without a shuffle.
+    fixes = at_sea.select("mid", CHUNK, "time", "lon", "lat").distinct().drop(CHUNK)
+    return encounters.vessel_encounters(materialize(fixes, "sea_fixes"), max_km, max_minutes)
 
 
 def arrival_forecast(spark: SparkSession, root: str, since="2024-10-15 00:00:00") -> DataFrame:
